@@ -1,0 +1,69 @@
+"""A stored table with one row per key, updated by writing only the rows that change."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wreckon.operators.ranking import latest_per_key
+from wreckon.sources.store import Commit, Draft, ResultStore
+
+_COMMIT = "_commit"
+
+
+class KeyedTable:
+    """A full snapshot and the change sets published after it; keys are never null.
+
+    An update costs as much as its changes, not as much as the table. Once ``max_change_sets``
+    have piled up, the next update writes a new snapshot, which keeps reads short.
+    """
+
+    def __init__(self, store: ResultStore, name: str, keys: Sequence[str], max_change_sets: int = 16):
+        self.store = store
+        self.name = name
+        self.keys = list(keys)
+        self.max_change_sets = max_change_sets
+        self._changes = f"{name}_changes"
+
+    def _history(self) -> tuple[Commit | None, list[Commit]]:
+        """The commit with the last snapshot, and the later commits that changed the table."""
+        later: list[Commit] = []
+        for commit in reversed(self.store.commits):
+            if self.name in commit.schemas:
+                return commit, later
+            if self._changes in commit.schemas:
+                later.insert(0, commit)
+        return None, later
+
+    def exists(self) -> bool:
+        """Whether a first version has been published."""
+        return self._history()[0] is not None
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        snapshot, later = self._history()
+        if snapshot is None:
+            raise LookupError(f"No table {self.name!r} in {self.store.folder.path}")
+        rows = snapshot.read(self.name)
+        if not later:
+            return rows
+        changes = self.store.read_appended(self._changes, later)
+        if len(later) > 1:
+            changes = latest_per_key(changes, self.keys, [_COMMIT])
+        return self._overlay(rows, changes.drop(_COMMIT))
+
+    def upsert(self, draft: Draft, changes: DataFrame) -> None:
+        """Replace or insert ``changes``, one row per key, when ``draft`` is published."""
+        snapshot, later = self._history()
+        if snapshot is None:
+            draft.write(self.name, changes)
+            return
+        written = draft.write(self._changes, changes.withColumn(_COMMIT, F.lit(draft.number)))
+        if len(later) >= self.max_change_sets:
+            draft.write(self.name, self._overlay(self.read(), written.drop(_COMMIT)))
+
+    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = rows.join(changes.select(*self.keys), self.keys, "left_anti")
+        return untouched.select(*rows.columns).unionByName(changes)
