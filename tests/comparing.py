@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 TABLES = ("accidents", "accident_files", "accident_feed", "dashboard_filters", "model_trees")
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """The result of ``sql`` with the folder's tables as views."""
+    """The result of ``sql`` with the folder's tables as views.
+
+    The tables are read through Arrow. DuckDB's own reader trusts Parquet statistics, which leave out
+    NaN, and then takes ``isnan`` of a NaN to be false.
+    """
     with duckdb.connect() as connection:
         for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+            connection.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
         return pa.table(connection.sql(sql))
 
 

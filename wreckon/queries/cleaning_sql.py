@@ -49,8 +49,9 @@ WITH {REPORTS}
 SELECT column_name, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min_value,
     quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75,
     max(v) AS max_value
-FROM ({each("SELECT '{0}' AS column_name, {0}::DOUBLE AS v FROM reports", NUMERIC, " UNION ALL ")})
-GROUP BY column_name"""
+FROM (SELECT unnest({NUMERIC}) AS column_name)
+LEFT JOIN ({each("SELECT '{0}' AS column_name, {0}::DOUBLE AS v FROM reports", NUMERIC, " UNION ALL ")})
+USING (column_name) GROUP BY column_name"""
 
 PARSE_TIMESTAMPS = f"""
 WITH {PARSED}

@@ -101,9 +101,12 @@ class ResultStore:
         return self.commits[-1]
 
     @contextmanager
-    def publish(self) -> Iterator[Draft]:
-        """Collect tables in a draft, and publish them together if the block ends without error."""
-        draft = Draft(self.folder, self.next_number)
+    def publish(self, number: int = 0) -> Iterator[Draft]:
+        """Collect tables in a draft, and publish them together if the block ends without error.
+
+        The commit gets the next free number, or ``number`` if that is higher.
+        """
+        draft = Draft(self.folder, max(number, self.next_number))
         yield draft
         manifest = {table: schema.jsonValue() for table, schema in draft.schemas.items()}
         self.folder.create(f"{draft.name}/{_MANIFEST}", json.dumps(manifest))

@@ -14,7 +14,7 @@ from wreckon.operators.imputation import fill_missing, fit_fill_values
 from wreckon.operators.versions import ACCIDENT, VERSION, unidentified
 from wreckon.plans.dashboard import PREPARED
 from wreckon.plans.ingest import REJECTED
-from wreckon.runtime import in_parallel, materialize
+from wreckon.runtime import in_parallel, materialize, small_frame
 from wreckon.schema import REPORT_COLUMNS
 from wreckon.sources.csv_records import cut_records, read_lines
 from wreckon.sources.csv_reports import accepted_reports, rejected_records
@@ -77,8 +77,9 @@ def clean_arrivals(messages: DataFrame, history: DataFrame, store: ResultStore)
     """Add each distinct report to ``cleaned_reports`` once, filled with values fitted on ``history``."""
 
     def fit() -> DataFrame:
-        values = fit_fill_values(drop_unused(parse_times(history)))
-        return store.spark.range(1).select(*[F.lit(v).alias(name) for name, v in values.items() if v is not None])
+        kept = drop_unused(parse_times(history))
+        values = fit_fill_values(kept)
+        return small_frame(store.spark, [values.values()], fill_missing(kept, values).select(*values).schema)
 
     fill_values = fitted_once(store, "fill_values", fit).first().asDict()
     cleaned = fill_missing(parse_times(drop_unused(messages.drop(*VERSION))), fill_values)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from wreckon.operators.columns import nan_to_null
+from wreckon.runtime import small_frame
 from wreckon.schema import FEED_TYPES, ddl
 from wreckon.sources.keyed_table import KeyedTable
 from wreckon.sources.store import Draft, ResultStore
@@ -73,8 +74,8 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 class StreamJob:
     """A stream, how each of its micro-batches is written to a store, and how the result is read.
 
-    Batch ``n`` becomes commit ``n`` of the store, and the stream's checkpoint lies in the store too.
-    Starting the same job on the same store resumes it.
+    Batch ``n`` becomes commit ``n + 1`` of the store, and the stream's checkpoint lies in the store
+    too. Starting the same job on the same store resumes it.
     """
 
     stream: DataFrame
@@ -83,12 +84,12 @@ class StreamJob:
     result: Callable[[], DataFrame]
     output_mode: str = "append"
 
-    def _publish(self, batch: DataFrame, number: int) -> None:
-        if number < self.store.next_number:
+    def _publish(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id + 1 < self.store.next_number:
             # Published just before a stop. The batch is only run so that its state is saved.
             batch.write.format("noop").mode("append").save()
             return
-        with self.store.publish() as commit:
+        with self.store.publish(batch_id + 1) as commit:
             self.write(commit, batch)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
@@ -101,6 +102,10 @@ class StreamJob:
     def catch_up(self) -> DataFrame:
         """Process all the input present now, and return the stored result."""
         self.start().awaitTermination()
+        if not self.store.commits:
+            # Nothing has arrived yet. Commit 0 gives readers empty tables instead of none.
+            with self.store.publish() as commit:
+                self.write(commit, small_frame(self.store.spark, [], self.stream.schema))
         return self.result()
 
 
