@@ -9,6 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
+# Enough rows to outweigh the cost of a NumPy call, and few enough to stay in the processor's cache.
+BATCH_ROWS = 20_000
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need not install it."""

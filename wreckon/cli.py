@@ -32,6 +32,7 @@ from wreckon.plans.maps import run_maps
 from wreckon.plans.merge import AccidentTable, RunningCounts
 from wreckon.plans.study import run_study
 from wreckon.runtime import build_session
+from wreckon.sources.csv_reports import ORIGIN
 from wreckon.sources.store import ResultStore
 from wreckon.streaming.figures import count_by_day, match_arrivals, track_selections
 from wreckon.streaming.models import monitor_model, score_arrivals
@@ -88,7 +89,8 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def _reports(store: ResultStore, args: Namespace) -> DataFrame:
-    return first_reports(_read(store.spark, args.reports, REPORTS), getattr(args, "first_rows", None))
+    reports = _read(store.spark, args.reports, REPORTS).drop(*ORIGIN)
+    return first_reports(reports, getattr(args, "first_rows", None))
 
 
 def _boosting(args: Namespace) -> BoostingSettings:

@@ -1,0 +1,134 @@
+"""A random forest, grown one level of all trees per Spark job.
+
+Each job counts the classes in every open leaf by feature bin, shuffles the counts by tree and group
+of leaves, and chooses each group's splits where its counts meet. Only the chosen splits come back.
+MLlib's forest follows the same plan and gives the same quality, which the tests check. It holds a
+JVM object per node and 1.6 KB per row, though, and takes several times as long at this depth.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from wreckon.arrays import from_binary, ship_with_tasks
+from wreckon.ml.binning import MAX_BINS, Bins, fit_bins, read_blocks, training_blocks
+from wreckon.ml.forest_trees import ForestTree, choice_type, choose_splits, count_classes
+from wreckon.ml.inputs import LABELS
+from wreckon.schema import DEFAULT_SEED
+
+# The forest travels to every task, so its size is capped: this many nodes take 370 MB.
+MAX_NODES = 1 << 24
+
+_GROUP_LEAVES = 512
+_GROUP = ("tree", "first_leaf")
+_GROUP_SCHEMA = "tree bigint, first_leaf bigint, data binary"
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """Trees draw rows with replacement and try the square root of the feature count at each split."""
+
+    trees: int = 200
+    max_depth: int = 15
+    seed: int = DEFAULT_SEED
+    max_bins: int = 32
+
+    def __post_init__(self):
+        if not (self.trees > 0 and self.max_depth > 0 and self.trees << (self.max_depth + 1) <= MAX_NODES):
+            raise ValueError(f"A forest needs trees with splits, and may have at most {MAX_NODES} nodes.")
+        if not 0 < self.max_bins <= MAX_BINS:
+            raise ValueError(f"max_bins must be above 0 and at most {MAX_BINS}.")
+
+
+def _group_rows(groups: list[tuple[int, int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    if groups:
+        trees, first_leaves, arrays = zip(*groups)
+        yield pa.record_batch([trees, first_leaves, [array.tobytes() for array in arrays]], [*_GROUP, "data"])
+
+
+def _read_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Scalar]]:
+    for batch in batches:
+        yield from zip(*(batch[name].to_pylist() for name in _GROUP), batch["data"])
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Trees on the features' ``bins``, whose leaves' class shares are averaged."""
+
+    bins: Bins
+    trees: tuple[ForestTree, ...]
+    seed: int
+
+    def probabilities(self, batch: pa.RecordBatch) -> np.ndarray:
+        """Each class's probability for each row."""
+        bins, rows = self.bins.apply(batch), np.arange(batch.num_rows)
+        votes = np.zeros((batch.num_rows, len(LABELS)))
+        for tree in self.trees:
+            votes += tree.shares.take(tree.leaves_reached(bins, rows), axis=0)
+        return votes.T / votes.sum(axis=1)
+
+    def _features_tried(self, number: int, first_leaf: int, open_leaves: int) -> np.ndarray:
+        """The features that each leaf of a group tries now; every task draws the same."""
+        features = len(self.bins.features)
+        chance = np.random.default_rng([self.seed, number, self.trees[number].levels + 1, first_leaf])
+        order = chance.random((min(_GROUP_LEAVES, open_leaves - first_leaf), features)).argsort(axis=1)
+        return order[:, : round(math.sqrt(features))]
+
+    def _count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A partition's non-zero counts for each group of open leaves, as positions and amounts."""
+        blocks, sizes = list(read_blocks(batches)), self.bins.sizes
+        for number, tree in enumerate(self.trees):
+            leaves = len(tree.open_leaves())
+            tried = {at: self._features_tried(number, at, leaves) for at in range(0, leaves, _GROUP_LEAVES)}
+            if not tried:
+                continue
+            draw = int(np.random.default_rng([self.seed, number]).integers(2**63))
+            counts, groups = count_classes(tree, draw, np.vstack(list(tried.values())), sizes, blocks), []
+            for first_leaf, features in tried.items():
+                own, counts = np.split(counts, [sizes[features].sum() * len(LABELS)])
+                seen = np.flatnonzero(own != 0)
+                groups.append((number, first_leaf, np.stack([seen, own[seen]], dtype=np.int32)))
+            yield from _group_rows(groups)
+
+    def _choose(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up each group's counts as they stream by, and choose its splits."""
+        groups, sizes = [], self.bins.sizes
+        for (number, first_leaf), parts in groupby(_read_groups(batches), key=lambda part: part[:2]):
+            tried = self._features_tried(number, first_leaf, len(self.trees[number].open_leaves()))
+            counts = np.zeros(sizes[tried].sum() * len(LABELS), dtype=np.int64)
+            for *_, data in parts:
+                np.add.at(counts, *from_binary(data, np.int32).reshape(2, -1).astype(np.int64))
+            groups.append((number, first_leaf, choose_splits(counts, tried, sizes)))
+        yield from _group_rows(groups)
+
+    def grow(self, blocks: DataFrame, tasks: int) -> None:
+        """Add one level to every tree."""
+        counts = blocks.mapInArrow(self._count, _GROUP_SCHEMA)
+        together = counts.repartition(tasks, *_GROUP).sortWithinPartitions(*_GROUP)
+        chosen = together.mapInArrow(self._choose, _GROUP_SCHEMA).toArrow()
+        in_order = sorted(_read_groups(chosen.to_batches()), key=lambda group: group[:2])
+        for number, groups in groupby(in_order, key=lambda group: group[0]):
+            choices = [from_binary(data, choice_type(len(LABELS))) for *_, data in groups]
+            self.trees[number].split(np.concatenate(choices))
+
+
+def fit_forest(rows: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest:
+    """Fit a forest to stored rows of ``row_id``, ``label`` and features."""
+    bins = fit_bins(rows, settings.max_bins)
+    forest = Forest(bins, tuple(ForestTree.root(len(LABELS)) for _ in range(settings.trees)), settings.seed)
+    if bins.rows:
+        blocks, tasks = training_blocks(rows, bins, settings.seed)
+        for _ in range(settings.max_depth):
+            if any(len(tree.open_leaves()) for tree in forest.trees):
+                forest.grow(blocks, max(tasks, rows.sparkSession.sparkContext.defaultParallelism))
+    return forest
+
+
+ship_with_tasks(__name__)

@@ -1,4 +1,4 @@
-"""Applying a boosted model to feature rows, a batch at a time and without a shuffle.
+"""Applying a tree model to feature rows, a batch at a time and without a shuffle.
 
 Hundreds of trees as one SQL expression would outgrow what Spark can compile, so the trees are
 evaluated on Arrow batches. This works on streams too.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import groupby
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wreckon.arrays import column_matrix, larger_batches, with_arrays
+from wreckon.arrays import BATCH_ROWS, column_matrix, larger_batches, with_arrays
 from wreckon.ml.inputs import FEATURES, PROBABILITIES
 from wreckon.ml.trees import BoostedModel, add_leaf_values, log_softmax
 from wreckon.schema import ddl
 
-# Enough rows to outweigh the cost of a NumPy call, and few enough to stay in the processor's cache.
-BATCH_ROWS = 20_000
+
+class Classifier(Protocol):
+    """A fitted model that is small enough to send to tasks."""
+
+    def probabilities(self, batch: pa.RecordBatch) -> np.ndarray:
+        """One row per class, with its probability for each row of the batch."""
 
 
 def non_features(rows: DataFrame) -> list[str]:
@@ -34,15 +39,15 @@ def extended_schema(rows: DataFrame, keep: list[str], added: dict[str, str]) ->
     return StructType([*rows.select(*keep).schema, *StructType.fromDDL(ddl(added))]).toNullable()
 
 
-def predict(rows: DataFrame, model: BoostedModel) -> DataFrame:
+def predict(rows: DataFrame, model: Classifier) -> DataFrame:
     """Replace the features by ``prediction``, the lowest likeliest class, and ``p0`` to ``p3``."""
     keep = non_features(rows)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in larger_batches(batches, BATCH_ROWS):
-            margins = model.margins(column_matrix(batch, model.features))
-            chances = dict(zip(PROBABILITIES, np.exp(log_softmax(margins))))
-            yield with_arrays(batch, keep, {"prediction": margins.argmax(axis=0).astype(np.int32), **chances})
+            chances = model.probabilities(batch)
+            prediction = chances.argmax(axis=0).astype(np.int32)
+            yield with_arrays(batch, keep, {"prediction": prediction, **dict(zip(PROBABILITIES, chances))})
 
     added = {"prediction": "int", **dict.fromkeys(PROBABILITIES, "double")}
     return rows.mapInArrow(score, extended_schema(rows, keep, added))

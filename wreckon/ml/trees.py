@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-from wreckon.arrays import ship_with_tasks
+from wreckon.arrays import column_matrix, ship_with_tasks
 
 LEAF = -1
 
@@ -78,5 +79,9 @@ class BoostedModel:
         """Each class's summed leaf values for each report."""
         return add_leaf_values(np.zeros((self.classes, x.shape[1])), self.trees, x)
 
+    def probabilities(self, batch: pa.RecordBatch) -> np.ndarray:
+        """Each class's probability for each row."""
+        return np.exp(log_softmax(self.margins(column_matrix(batch, self.features))))
+
 
 ship_with_tasks(__name__)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from wreckon.functions.numbers import total
 from wreckon.functions.reports import Box
 from wreckon.functions.times import parse_time
-from wreckon.operators.columns import data_columns, named
-from wreckon.operators.imputation import fill_missing, fit_fill_values
+from wreckon.operators.columns import count_nulls, data_columns, named
+from wreckon.operators.imputation import FillValues, fill_missing, fit_fill_values
 from wreckon.schema import ROW_ID, TIME_COLUMNS, UNUSED_COLUMNS
 
 
@@ -24,9 +26,8 @@ def parse_times(reports: DataFrame, columns: Sequence[str] = TIME_COLUMNS) -> Da
 def audit_times(reports: DataFrame) -> DataFrame:
     """Each report's parsed times, with ``n_invalid`` counting the texts that are not a valid time."""
     columns = [name for name in TIME_COLUMNS if name in reports.columns]
-    present = sum((named(name).isNotNull().cast("int") for name in columns), F.lit(0))
-    parsed = parse_times(reports.select(ROW_ID, *columns, present.alias("n_texts")))
-    return parsed.select(ROW_ID, *columns, (F.col("n_texts") - present).alias("n_invalid"))
+    parsed = parse_times(reports.select(ROW_ID, *columns, count_nulls(columns).alias("n_absent")))
+    return parsed.select(ROW_ID, *columns, (count_nulls(columns) - F.col("n_absent")).alias("n_invalid"))
 
 
 def drop_unused(reports: DataFrame) -> DataFrame:
@@ -60,23 +61,59 @@ def copy_groups(reports: DataFrame) -> DataFrame:
     return first_ids.join(groups.select(ROW_ID, "last_row_id", "copies"), ROW_ID)
 
 
-def cleaning_stages(
-    reports: DataFrame, box: Box | None = None, unfilled: Collection[str] = ()
-) -> dict[str, DataFrame]:
-    """The table after each cleaning stage, by stage name and in order.
+def fit_cleaning(reports: DataFrame, unfilled: Collection[str] = ()) -> FillValues:
+    """The fill values of the columns that cleaning keeps, from all rows, repeats included.
 
-    Fill values come from all rows, repeats and rows outside ``box`` included. Filling coordinates
-    puts all unlocated reports on one point; name them in ``unfilled`` to leave them missing.
+    Filling coordinates puts all unlocated reports on one point. Name them, or any other column, in
+    ``unfilled`` to leave them missing.
     """
-    parsed = parse_times(reports)
-    dropped = drop_unused(parsed)
-    kept = filled = fill_missing(dropped, fit_fill_values(dropped, unfilled))
-    stages = {"loaded": reports, "parsed": parsed, "dropped": dropped, "filled": filled}
-    if box is not None:
-        kept = stages["bounded"] = within_box(filled, box)
-    return {**stages, "deduplicated": merge_repeats(kept)}
+    return fit_fill_values(drop_unused(parse_times(reports)).drop(*unfilled))
+
+
+def clean_each(reports: DataFrame, fill_values: FillValues) -> DataFrame:
+    """The cleaning steps that look at one row at a time: parse, drop and fill."""
+    return fill_missing(parse_times(drop_unused(reports)), fill_values)
 
 
 def clean(reports: DataFrame, box: Box | None = None, unfilled: Collection[str] = ()) -> DataFrame:
-    """The reports after the last of the ``cleaning_stages``."""
-    return cleaning_stages(reports, box, unfilled)["deduplicated"]
+    """Parse, drop and fill; keep what then lies in ``box``, if one is given; merge repeats."""
+    filled = clean_each(reports, fit_cleaning(reports, unfilled))
+    return merge_repeats(filled if box is None else within_box(filled, box))
+
+
+def audit_cleaning(reports: DataFrame, box: Box) -> DataFrame:
+    """The rows, columns and null cells left after each stage of ``clean``.
+
+    Each row carries its null counts along through the stages, so that one run serves them all.
+    """
+    row_steps = {
+        "loaded": lambda rows: rows,
+        "parsed": parse_times,
+        "dropped": drop_unused,
+        "filled": partial(fill_missing, values=fit_cleaning(reports)),
+    }
+    rows, widths = reports, {}
+    for stage, step in row_steps.items():
+        rows = step(rows)
+        columns = [name for name in data_columns(rows) if not name.startswith("_nulls_")]
+        rows, widths[stage] = rows.withColumn(f"_nulls_{stage}", count_nulls(columns)), len(columns)
+    sums = [F.sum(f"_nulls_{stage}").alias(f"_nulls_{stage}") for stage in row_steps]
+    groups = rows.groupBy(*map(named, columns)).agg(F.count("*").alias("_copies"), *sums)
+
+    def in_box(amount: Column) -> Column:
+        return total(F.when(box.holds_report(), amount))
+
+    figures = {stage: (total("_copies"), total(f"_nulls_{stage}")) for stage in row_steps}
+    figures["bounded"] = in_box(F.col("_copies")), in_box(F.col("_nulls_filled"))
+    figures["deduplicated"] = in_box(F.lit(1)), in_box(count_nulls(columns))
+    stages = [
+        F.struct(
+            F.lit(stage).alias("stage"),
+            F.lit(number).alias("stage_no"),
+            n_rows.alias("n_rows"),
+            F.lit(widths.get(stage, len(columns))).alias("n_columns"),
+            null_cells.alias("null_cells"),
+        )
+        for number, (stage, (n_rows, null_cells)) in enumerate(figures.items())
+    ]
+    return groups.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +11,24 @@ from pyspark.sql.types import DataType, DoubleType, FloatType
 from wreckon.schema import ROW_ID
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL text, even if it has dots, brackets or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name, even if the name has dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def all_present(*names: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this test reaches the Parquet scan."""
-    return reduce(operator.and_, [named(name).isNotNull() for name in names])
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+
+
+def count_nulls(names: Sequence[str]) -> Column:
+    """How many of the columns are null in a row."""
+    return F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in names) or "0")
 
 
 def data_columns(frame: DataFrame, *kinds: type[DataType]) -> list[str]:
@@ -35,21 +43,22 @@ def data_columns(frame: DataFrame, *kinds: type[DataType]) -> list[str]:
 def nan_to_null(frame: DataFrame) -> DataFrame:
     """Turn NaN into null, the one marker for a missing value that operators expect."""
     floats = data_columns(frame, DoubleType, FloatType)
-    return frame.withColumns({name: F.nanvl(named(name), F.lit(None)) for name in floats})
+    return frame.withColumns({name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in floats})
 
 
 def stack_values(
     frame: DataFrame, columns: Sequence[str], kind: str, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The non-null cells of ``columns`` as rows of ``column_name`` and ``value`` of type ``kind``."""
-    alike = frame.select(*keep, *[named(name).cast(kind).alias(name) for name in columns])
+    alike = frame.selectExpr(*keep, *[f"CAST({name} AS {kind}) AS {name}" for name in map(quoted, columns)])
     return alike.unpivot(list(keep), None, "column_name", "value").where(F.col("value").isNotNull())
 
 
 def per_column(frame: DataFrame, measures: dict[str, dict[str, Column]]) -> DataFrame:
     """One row per ``column_name`` with its aggregates, all computed in a single pass.
 
-    ``measures`` gives, for each column name, the same set of named aggregate expressions.
+    ``measures`` gives, for each column name, the same set of named aggregate expressions. Spark
+    stops generating code beyond 100 aggregate buffers; for more, group ``stack_values`` instead.
     """
     rows = [
         F.struct(F.lit(name).alias("column_name"), *[c.alias(m) for m, c in aggregates.items()])

@@ -3,7 +3,7 @@
 Spark's exact ``percentile`` holds all distinct values of a group in one task. Here the values are
 only ever counted: one pass counts them in ordered buckets and finds the bucket that holds each
 wanted rank, and further passes split just those buckets until the rank is pinned to one value.
-Readings with few decimals take one pass, coordinates two, and no input more than four.
+Readings and coordinates take one or two passes, and arbitrary doubles rarely more than three.
 """
 
 from __future__ import annotations
@@ -18,12 +18,15 @@ from wreckon.runtime import materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
-_LEADING_BITS = 13
+_LEADING_BITS = 10
 _SUBDIVISIONS = 1 << 18
 _HUGE = 1e290
+_SEARCH = ("_coarse", "n", "rank")
 
+Ranks = Callable[[Column], Column]
 
-def _coarse_bucket(value: Column) -> Column:
+
+def coarse_bucket(value: Column) -> Column:
     """The value rounded to its leading bits (Veltkamp's splitting): ordered buckets at any scale."""
     tame = F.greatest(F.least(value.cast("double"), F.lit(_HUGE)), F.lit(-_HUGE))
     stretched = tame * float(2 ** (53 - _LEADING_BITS) + 1)
@@ -51,27 +54,28 @@ def _narrow(buckets: DataFrame, search: Sequence[str], position: Column) -> Data
     return materialize(holding.select(*search, offset.alias("_offset"), low, high, value.alias("value")))
 
 
-def order_statistics(
-    values: DataFrame, keys: Sequence[str], ranks: Callable[[Column], Column]
-) -> DataFrame:
-    """The values at given positions of each group's sorted, non-null ``value`` column.
-
-    ``ranks`` turns the size of a group into an array of positions, from 0, and may use the key
-    columns. The result has the keys, the group size ``n``, ``rank`` and ``value``.
-    """
+def locate_ranks(values: DataFrame, keys: Sequence[str], ranks: Ranks) -> DataFrame:
+    """The first pass of ``order_statistics``: each rank's ``_coarse`` bucket and ``_offset`` in it."""
     value = F.col("value")
-    values = values.select(*keys, value).where(value.isNotNull())
     wanted = F.filter(F.array_distinct(ranks(F.col("n"))), _in_bucket)
     buckets = (
-        _count_buckets(values, keys, _coarse_bucket(value))
+        _count_buckets(values.where(value.isNotNull()), keys, coarse_bucket(value))
         .withColumn("n", F.sum("_size").over(Window.partitionBy(*keys)))
         .withColumn("rank", F.explode(wanted))
         .withColumnRenamed("_bucket", "_coarse")
     )
-    search = [*keys, "_coarse", "n", "rank"]
-    passes = [_narrow(buckets, search, F.col("rank"))]
+    return _narrow(buckets, [*keys, *_SEARCH], F.col("rank"))
 
-    coarse_values = values.withColumn("_coarse", _coarse_bucket(value))
+
+def order_statistics(values: DataFrame, keys: Sequence[str], ranks: Ranks) -> DataFrame:
+    """The values at given positions of each group's sorted, non-null ``value`` column.
+
+    ``ranks`` turns the size of a group into an array of positions, from 0, and may use the key
+    columns. The result has the keys, the group size ``n``, ``rank`` and ``value``.
+    """
+    value, search = F.col("value"), [*keys, *_SEARCH]
+    passes = [locate_ranks(values, keys, ranks)]
+    coarse_values = values.select(*keys, value).withColumn("_coarse", coarse_bucket(value))
     share = (value - F.col("_low")) / (F.col("_high") - F.col("_low"))
     while not (unsettled := passes[-1].where(value.isNull()).drop("value")).isEmpty():
         near = coarse_values.join(unsettled, [*keys, "_coarse"])

@@ -1,17 +1,17 @@
 """Prefixes and repeatable samples of an exact size.
 
-Both find a cut-off value by counting and then filter on it, so no rows are sorted or gathered in
-one place and the size may be as large as the table.
+Both find a cut-off by counting and then filter on it. Sorting with a limit would instead send that
+many rows from every partition to a single task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wreckon.operators.quantiles import order_statistics
+from wreckon.operators.quantiles import Ranks, coarse_bucket, locate_ranks, order_statistics
 from wreckon.operators.ranking import number_rows
 from wreckon.schema import DEFAULT_SEED, ROW_ID
 
@@ -27,20 +27,19 @@ def lottery_ticket(purpose: str, seed: int = DEFAULT_SEED) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), F.col(ROW_ID).cast("bigint"))
 
 
-def _last_taken(size: Column):
+def _last_taken(size: Column) -> Ranks:
     return lambda n: F.array(F.least(size.cast("bigint"), n) - 1)
 
 
-def smallest_rows(rows: DataFrame, key: Column, size: int) -> DataFrame:
-    """The ``size`` rows with the smallest unique numeric ``key``, or all if there are fewer."""
-    found = order_statistics(rows.select(key.alias("value")), [], _last_taken(F.lit(size)))
-    cut_off = found.select("value").collect()
-    return rows.where(key <= cut_off[0].value if cut_off else F.lit(False))
-
-
 def first_reports(reports: DataFrame, size: int | None = WORKING_SET_ROWS) -> DataFrame:
-    """The first ``size`` reports in load order; ``None`` keeps them all."""
-    return reports if size is None else smallest_rows(reports, F.col(ROW_ID), size)
+    """The first ``size`` reports in load order; ``None`` keeps them all.
+
+    The result is a plain range of ``row_id``, for which Parquet skips all other row groups.
+    """
+    if size is None:
+        return reports
+    last = order_statistics(reports.select(F.col(ROW_ID).alias("value")), [], _last_taken(F.lit(size))).first()
+    return reports.where(F.col(ROW_ID) <= last.value if last else F.lit(False))
 
 
 def numbered_prefix(reports: DataFrame, size: int | None = WORKING_SET_ROWS) -> DataFrame:
@@ -53,17 +52,25 @@ def preview(reports: DataFrame, size: int = PREVIEW_ROWS) -> DataFrame:
     return reports.orderBy(ROW_ID).limit(size)
 
 
-def sample_exact(rows: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """``size`` rows drawn uniformly without replacement, the same however the input is divided."""
-    return smallest_rows(rows, lottery_ticket("sample", seed), size)
-
-
-def sample_per_group(
-    rows: DataFrame, keys: Sequence[str], size: str, seed: int = DEFAULT_SEED
+def sample_exact(
+    rows: DataFrame, size: Column | int, seed: int = DEFAULT_SEED, within: Sequence[str] = ()
 ) -> DataFrame:
-    """As ``sample_exact`` within each group; the column ``size`` holds the group's sample size."""
-    ticket = lottery_ticket("sample", seed)
-    tickets = rows.select(*keys, size, ticket.alias("value"))
-    cut_offs = order_statistics(tickets, [*keys, size], _last_taken(F.col(size)))
-    cut_offs = cut_offs.select(*keys, F.col("value").alias("_cut_off"))
-    return rows.join(cut_offs, list(keys)).where(ticket <= F.col("_cut_off")).drop("_cut_off")
+    """``size`` rows of each group, drawn uniformly without replacement, or all if there are fewer.
+
+    The draw is the same however the input is ordered or divided. ``size`` may depend on the columns
+    ``within``. The rows with the lowest tickets win: one scan finds the bucket of tickets in which
+    the sample ends, and a second keeps the buckets before it and the first rows of that one.
+    """
+    ticket = F.shiftrightunsigned(lottery_ticket("sample", seed), 1)
+    ends = locate_ranks(rows.select(*within, ticket.alias("value")), within, _last_taken(F.lit(size)))
+    ends = ends.select(*within, F.struct("_coarse", "_offset").alias("_end"))
+    bounded = rows.join(ends, list(within)) if within else rows.withColumn("_end", ends.scalar())
+    bucket, last_bucket = F.col("_bucket"), F.col("_end._coarse")
+    offset = F.row_number().over(Window.partitionBy(*within, bucket).orderBy(ticket, ROW_ID)) - 1
+    return (
+        bounded.withColumn("_bucket", coarse_bucket(ticket))
+        .where(bucket <= last_bucket)
+        .withColumn("_drawn", (bucket < last_bucket) | (offset <= F.col("_end._offset")))
+        .where("_drawn")
+        .select(*rows.columns)
+    )

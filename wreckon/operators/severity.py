@@ -9,6 +9,7 @@ from wreckon.functions.reports import is_severe
 from wreckon.operators.columns import all_present, per_column
 from wreckon.operators.quantiles import QUARTILES, exact_quantiles
 from wreckon.operators.ranking import top_ranked
+from wreckon.runtime import materialize
 from wreckon.schema import ROAD_FLAGS
 
 TOP_CONDITIONS = 10
@@ -80,7 +81,7 @@ def road_feature_risk(reports: DataFrame) -> DataFrame:
 def duration_spread(reports: DataFrame) -> DataFrame:
     """Mean, exact quartiles and maximum of ``duration_min`` by severity and time of day."""
     keys = ["severity", "time_of_day"]
-    durations = reports.select(*keys, F.col("duration_min").alias("value")).dropna()
+    durations = materialize(reports.select(*keys, F.col("duration_min").alias("value"))).dropna()
     quartiles = {f"{name}_minutes": p for name, p in QUARTILES.items()}
     summary = durations.groupBy(*keys).agg(
         F.count("*").alias("n"),

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from wreckon.runtime import in_parallel
 from wreckon.sources.csv_records import CsvRecords, cut_records, read_lines
-from wreckon.sources.csv_reports import accepted_reports, rejected_records
+from wreckon.sources.csv_reports import rejected_records, reports_in_load_order
 from wreckon.sources.store import Commit, ResultStore
 
 REPORTS = "reports"
@@ -21,5 +22,9 @@ def run_ingest(csv_path: str, store: ResultStore) -> Commit:
     """Publish ``reports`` and ``rejected_records``, both with each record's file and number."""
     csv = read_csv(store.spark, csv_path)
     with store.publish() as run:
-        run.write_all({REPORTS: accepted_reports(csv), REJECTED: rejected_records(csv)})
+        in_parallel(
+            store.spark,
+            lambda: run.write(REPORTS, reports_in_load_order(csv)),
+            lambda: run.write(REJECTED, rejected_records(csv)),
+        )
     return run

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
 from wreckon.functions.reports import MAINLAND, coordinate_status
-from wreckon.operators.cleaning import audit_times, cleaning_stages, copy_groups, drop_unused, parse_times
+from wreckon.operators.cleaning import audit_cleaning, audit_times, copy_groups, drop_unused, parse_times
 from wreckon.operators.columns import data_columns
 from wreckon.operators.features import with_derived_features
 from wreckon.operators.imputation import impute
-from wreckon.operators.profiling import column_types, describe_numbers, missing_shares, stage_shapes
+from wreckon.operators.profiling import column_types, describe_numbers, missing_shares
 from wreckon.operators.sketches import approximate_quartiles, frequent_values
 from wreckon.plans.cleaning import CLEANED, run_cleaning
 from wreckon.schema import LAT, LNG, ROW_ID
@@ -86,7 +86,7 @@ def clean_accidents_in_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, columns and missing cells left after each stage of cleaning within the mainland."""
-    return stage_shapes(cleaning_stages(read_accidents(spark, data_dir), MAINLAND))
+    return audit_cleaning(read_accidents(spark, data_dir), MAINLAND)
 
 
 def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:

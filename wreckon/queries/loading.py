@@ -10,10 +10,10 @@ from wreckon.operators.selections import CELL
 from wreckon.plans.dashboard import PREPARED, run_preparation
 from wreckon.plans.ingest import REPORTS, read_csv, run_ingest
 from wreckon.plans.merge import AccidentTable, RunningCounts
-from wreckon.runtime import scratch_path, use_all_cores
+from wreckon.runtime import scratch_path
 from wreckon.schema import REPORT_COLUMNS, ROW_ID
-from wreckon.sources.csv_records import land_files
 from wreckon.sources.csv_reports import audit_files, infer_columns
+from wreckon.sources.deliveries import land_files
 from wreckon.sources.store import ResultStore
 from wreckon.sources.tables import read_accidents, read_feed, read_table
 
@@ -21,14 +21,14 @@ from wreckon.sources.tables import read_accidents, read_feed, read_table
 def delivery_folder(spark: SparkSession, data_dir: str) -> str:
     """Put the files of the ``accident_files`` table in a scratch folder, and return its path."""
     folder = scratch_path(spark, "deliveries")
-    land_files(use_all_cores(read_table(spark, data_dir, "accident_files")), folder)
+    land_files(read_table(spark, data_dir, "accident_files"), folder)
     return folder
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed records of the delivered files as typed reports; the others are quarantined."""
     run = run_ingest(delivery_folder(spark, data_dir), ResultStore.scratch(spark, "ingest"))
-    return run.read(REPORTS).drop("file_path")
+    return run.read(REPORTS).drop(ROW_ID, "file_path")
 
 
 def csv_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:

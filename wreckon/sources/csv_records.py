@@ -16,19 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wreckon.runtime import materialize
+from wreckon.sources.deliveries import file_id
 
 SPLIT = ["file_path", "split_start"]
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_FILE_ID_FOLDER = r"/file_id=(-?\d+)/[^/]*\z"
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
-def land_files(deliveries: DataFrame, folder: str) -> None:
-    """Write each row's ``csv_text`` as a file under ``folder/file_id=<id>/``."""
-    deliveries.select("file_id", "csv_text").write.mode("append").partitionBy("file_id").text(folder)
-
-
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of all files under ``path``, as a batch or a stream, with the split that each is from."""
     lines = reader.text(path, lineSep="\n", recursiveFileLookup=True)
@@ -63,7 +58,7 @@ def split_fields(record: Column) -> Column:
 class CsvRecords:
     """CSV files, cut up but not yet interpreted.
 
-    ``files`` has ``file_path``, ``file_id`` (null unless the file lies in a ``file_id=`` folder),
+    ``files`` has ``file_path``, ``file_id`` (null unless ``land_files`` wrote the file),
     ``header`` and ``n_records``. ``splits`` lists the splits of each file. ``records`` has the split,
     ``record_no`` from 1, and the record's ``text``.
     """
@@ -75,7 +70,7 @@ class CsvRecords:
     def with_file_columns(self, *columns: Column | str) -> DataFrame:
         """The records with columns of their file. Joining by split keeps a huge file spread out."""
         per_split = self.splits.join(self.files.select("file_path", *columns), "file_path")
-        return self.records.join(per_split, SPLIT)
+        return self.records.join(materialize(per_split), SPLIT)
 
 
 def _count_within_splits(lines: DataFrame) -> DataFrame:
@@ -132,8 +127,7 @@ def cut_records(lines: DataFrame) -> CsvRecords:
     records = _join_lines(lines.join(splits, SPLIT))
 
     header = split_fields(F.ltrim("text", F.lit(_BYTE_ORDER_MARK))).alias("header")
-    file_id = F.regexp_extract("file_path", _FILE_ID_FOLDER, 1).try_cast("bigint").alias("file_id")
-    headers = records.where(F.col("record_no") == 0).select("file_path", file_id, header)
+    headers = records.where(F.col("record_no") == 0).select("file_path", header)
     sizes = splits.groupBy("file_path").agg((F.sum("n_begun") - 1).alias("n_records"))
-    files = materialize(headers.join(sizes, "file_path"))
+    files = materialize(headers.join(sizes, "file_path").withColumn("file_id", file_id(F.col("file_path"))))
     return CsvRecords(files, splits.select(*SPLIT), records.where(F.col("record_no") > 0))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -32,12 +33,15 @@ NULL_TOKENS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+# Where in the delivery a report comes from.
+ORIGIN = ("file_path", "file_id", "record_no")
+
 _DIGITS = r"\A\d++\z"
 _INTEGER = r"\A[+-]?\d++\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
-def _unless_null_token(field: Column) -> Column:
+def _as_text(field: Column) -> Column:
     return F.when(~field.isin(*NULL_TOKENS), field)
 
 
@@ -45,89 +49,106 @@ def _as_flag(field: Column) -> Column:
     return F.when(F.lower(field) == "false", False).when(F.lower(field) == "true", True)
 
 
-def _typed(field: Column, kind: str) -> Column:
-    """A field as a value of type ``kind``; null if it is a null token or does not fit."""
-    if kind == "string":
-        return _unless_null_token(field)
-    if kind == "boolean":
-        return _as_flag(field)
-    if kind == "int":
-        return F.when(field.rlike(_DIGITS), field.try_cast(kind))
-    number = field.try_cast(kind)
+def _as_integer(field: Column) -> Column:
+    return F.when(field.rlike(_DIGITS), field.try_cast("int"))
+
+
+def _as_double(field: Column) -> Column:
+    number = field.try_cast("double")
     return F.when(field.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
-def _column_positions() -> Column:
-    """For each report column, its position in a file's ``header``, from 0; -1 if it is absent."""
-    aliases = F.create_map(*[F.lit(name) for pair in HEADER_ALIASES.items() for name in pair])
-    columns = F.transform("header", lambda name: F.coalesce(aliases[F.lower(name)], F.lower(name)))
-    return F.transform(F.lit(list(REPORT_COLUMNS)), lambda name: (F.array_position(columns, name) - 1).cast("int"))
+# Each reader gives null for a null token and for a field that does not fit its type.
+_READERS = {"string": _as_text, "boolean": _as_flag, "int": _as_integer, "double": _as_double}
+_COLUMNS_OF = {kind: [name for name in REPORT_COLUMNS if REPORT_TYPES[name] == kind] for kind in _READERS}
+
+
+def _header_columns() -> Column:
+    """A file's header with each known name replaced by that of its report column."""
+    aliases = F.map_from_arrays(F.lit(list(HEADER_ALIASES)), F.lit(list(HEADER_ALIASES.values())))
+    return F.transform("header", lambda name: F.coalesce(aliases[F.lower(name)], F.lower(name)))
+
+
+def _known_columns() -> Column:
+    return F.array_intersect(_header_columns(), F.lit(list(REPORT_COLUMNS)))
 
 
 def _bound_records(csv: CsvRecords, *file_columns: str) -> DataFrame:
-    """The records with their ``surplus`` of fields, and each report column's field as text."""
-    layout = [F.size("header").alias("width"), _column_positions().alias("positions")]
-    records = csv.with_file_columns("file_id", *file_columns, *layout).withColumns(
-        {"surplus": field_count(F.col("text")) - F.col("width"), "fields": split_fields(F.col("text"))}
-    )
-    return records.withColumns(
-        {name: F.get("fields", F.col("positions")[number]) for number, name in enumerate(REPORT_COLUMNS)}
-    )
+    """The records with their ``fields``, their ``surplus`` of fields, and their file's layout.
+
+    The layout lists, per type, where each report column lies in the header, or -1 if it is absent.
+    """
+    header = _header_columns()
+
+    def position(name: Column) -> Column:
+        return (F.array_position(header, name) - 1).cast("int")
+
+    layout = [F.transform(F.lit(names), position).alias(f"{kind}_at") for kind, names in _COLUMNS_OF.items()]
+    records = csv.with_file_columns("file_id", *file_columns, F.size("header").alias("width"), *layout)
+    text = F.col("text")
+    return records.withColumns({"surplus": field_count(text) - F.col("width"), "fields": split_fields(text)})
+
+
+def _for_each_field(kind: str, rule: Callable[[Column], Column]) -> Column:
+    """``rule`` applied to the field of each report column of one type.
+
+    A loop per type, because 46 separate rules make one method too long for the JVM to compile.
+    """
+    return F.transform(f"{kind}_at", lambda position: rule(F.get("fields", position)))
 
 
 def _accepted(records: DataFrame, *leading: Column | str) -> DataFrame:
-    typed = [_typed(F.col(name), kind).alias(name) for name, kind in REPORT_TYPES.items()]
-    return records.where(F.col("surplus") <= 0).select(*leading, *typed)
+    by_type = {f"{kind}s": _for_each_field(kind, reader) for kind, reader in _READERS.items()}
+    typed = [F.expr(f"{kind}s[{_COLUMNS_OF[kind].index(name)}] AS {name}") for name, kind in REPORT_TYPES.items()]
+    return records.where(F.col("surplus") <= 0).withColumns(by_type).select(*leading, *typed)
 
 
 def accepted_reports(csv: CsvRecords) -> DataFrame:
-    """The typed report of each record with no more fields than its header.
+    """The ``ORIGIN`` and typed report of each record with no more fields than its header.
 
     Fields bind by header name. Unknown names are ignored; absent columns and the missing fields of
     a short record are null.
     """
-    return _accepted(_bound_records(csv), "file_path", "file_id", "record_no")
+    return _accepted(_bound_records(csv), *ORIGIN)
 
 
 def reports_in_load_order(csv: CsvRecords) -> DataFrame:
-    """The accepted reports with a ``row_id`` that follows file id, file path and record number."""
+    """The ``accepted_reports`` with a ``row_id`` that follows file id, file path and record number."""
     files = running_total(csv.files, ["file_id", "file_path"], F.col("n_records"), "n_earlier")
     records = _bound_records(replace(csv, files=files), "n_earlier")
-    return _accepted(records, (F.col("n_earlier") + F.col("record_no")).alias(ROW_ID))
+    return _accepted(records, (F.col("n_earlier") + F.col("record_no")).alias(ROW_ID), *ORIGIN)
 
 
 def absent_columns(csv: CsvRecords) -> list[str]:
     """The report columns that no file has."""
-    positions = csv.files.select(F.posexplode(_column_positions()).alias("number", "position"))
-    present = {row.number for row in positions.where("position >= 0").select("number").distinct().collect()}
-    return [name for number, name in enumerate(REPORT_COLUMNS) if number not in present]
+    present = {name for (name,) in csv.files.select(F.explode(_known_columns())).distinct().collect()}
+    return [name for name in REPORT_COLUMNS if name not in present]
 
 
 def rejected_records(csv: CsvRecords) -> DataFrame:
     """The records with more fields than their header, as written, for quarantine."""
     records = csv.with_file_columns("file_id", F.size("header").alias("n_header_fields"))
     records = records.withColumn("n_fields", field_count(F.col("text")))
-    return records.where(F.col("n_fields") > F.col("n_header_fields")).select(
-        "file_path", "file_id", "record_no", "n_fields", "n_header_fields", "text"
-    )
+    too_long = records.where(F.col("n_fields") > F.col("n_header_fields"))
+    return too_long.select(*ORIGIN, "n_fields", "n_header_fields", "text")
 
 
 def audit_files(csv: CsvRecords) -> DataFrame:
     """Per file: missing and unknown columns, malformed records, and values of the wrong type."""
+
+    def misfits(kind: str) -> Column:
+        verdicts = _for_each_field(kind, lambda field: _READERS[kind](field).isNull() & ~field.isin(*NULL_TOKENS))
+        return F.size(F.filter(verdicts, lambda is_misfit: is_misfit))
+
     surplus = F.col("surplus")
-    misfits = [
-        (_typed(F.col(name), kind).isNull() & _unless_null_token(F.col(name)).isNotNull()).cast("int")
-        for name, kind in REPORT_TYPES.items()
-        if kind != "string"
-    ]
     findings = {
         "accepted_records": F.count_if(surplus <= 0),
         "rejected_records": F.count_if(surplus > 0),
         "padded_records": F.count_if(surplus < 0),
-        "bad_values": F.sum(F.when(surplus <= 0, sum(misfits))),
+        "bad_values": F.sum(F.when(surplus <= 0, misfits("boolean") + misfits("int") + misfits("double"))),
     }
     counts = _bound_records(csv).groupBy("file_path").agg(*[c.alias(name) for name, c in findings.items()])
-    known = F.size(F.array_remove(_column_positions(), -1))
+    known = F.size(_known_columns())
     files = csv.files.select(
         "file_path",
         "file_id",
@@ -140,27 +161,15 @@ def audit_files(csv: CsvRecords) -> DataFrame:
 
 def infer_columns(csv: CsvRecords) -> DataFrame:
     """Each header name as written, with the narrowest type that fits all its values in all files."""
-    field = F.col("field")
+    field, kinds = F.col("field"), F.bit_or("kinds")
     boolean, integer, decimal, text = 1, 2, 4, 8
     kind = (
         F.when(field.isin(*NULL_TOKENS), 0)
-        .when(_as_flag(field).isNotNull(), boolean)
+        .when(F.lower(field).isin("true", "false"), boolean)
         .when(~field.rlike(_DECIMAL), text)
         .when(field.rlike(_INTEGER), integer)
         .otherwise(decimal)
     )
-    records = csv.with_file_columns(F.size("header").alias("width"))
-    records = records.withColumn("lacking", F.col("width") - field_count(F.col("text")))
-    padded = F.concat(split_fields(F.col("text")), F.array_repeat(F.lit(""), "lacking"))
-    per_file = (
-        records.where(F.col("lacking") >= 0)
-        .select("file_path", F.posexplode(padded).alias("position", "field"))
-        .withColumn("kind", kind)
-        .groupBy("file_path", "position")
-        .agg(F.count("*").alias("fields"), F.count_if(F.col("kind") > 0).alias("values"), F.bit_or("kind").alias("kinds"))
-    )
-    headers = csv.files.select("file_path", F.posexplode("header").alias("position", "header_name"))
-    kinds = F.bit_or("kinds")
     narrowest = (
         F.when(kinds == 0, "empty")
         .when(kinds == boolean, "boolean")
@@ -168,9 +177,13 @@ def infer_columns(csv: CsvRecords) -> DataFrame:
         .when(kinds.isin(decimal, decimal | integer), "double")
         .otherwise("string")
     )
-    return headers.join(per_file, ["file_path", "position"], "left").fillna(0).groupBy("header_name").agg(
+    records = csv.with_file_columns("header").where(field_count(F.col("text")) <= F.size("header"))
+    cells = F.arrays_zip(F.col("header").alias("header_name"), split_fields(F.col("text")).alias("field"))
+    tallies = records.select(F.inline(cells)).fillna({"field": ""}).groupBy("header_name", kind.alias("kinds")).count()
+    names = csv.files.select(F.explode("header").alias("header_name"), F.lit(1).alias("files"))
+    return tallies.unionByName(names, allowMissingColumns=True).fillna(0).groupBy("header_name").agg(
         narrowest.alias("inferred_type"),
-        F.count("*").alias("n_files"),
-        F.sum("fields").alias("n_records"),
-        F.sum("values").alias("n_values"),
+        F.sum("files").alias("n_files"),
+        F.sum("count").alias("n_records"),
+        F.sum(F.when(F.col("kinds") > 0, F.col("count")).otherwise(0)).alias("n_values"),
     )

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from wreckon.functions.reports import is_severe
-from wreckon.operators.cleaning import drop_unused, parse_times
+from wreckon.operators.cleaning import clean_each, fit_cleaning
 from wreckon.operators.columns import data_columns
 from wreckon.operators.features import prepare_for_dashboard
-from wreckon.operators.imputation import fill_missing, fit_fill_values
 from wreckon.operators.versions import ACCIDENT, VERSION, unidentified
 from wreckon.plans.dashboard import PREPARED
 from wreckon.plans.ingest import REJECTED
@@ -77,12 +76,11 @@ def clean_arrivals(messages: DataFrame, history: DataFrame, store: ResultStore)
     """Add each distinct report to ``cleaned_reports`` once, filled with values fitted on ``history``."""
 
     def fit() -> DataFrame:
-        kept = drop_unused(parse_times(history))
-        values = fit_fill_values(kept)
-        return small_frame(store.spark, [values.values()], fill_missing(kept, values).select(*values).schema)
+        values = fit_cleaning(history)
+        return small_frame(store.spark, [values.values()], clean_each(history, values).select(*values).schema)
 
     fill_values = fitted_once(store, "fill_values", fit).first().asDict()
-    cleaned = fill_missing(parse_times(drop_unused(messages.drop(*VERSION))), fill_values)
+    cleaned = clean_each(messages.drop(*VERSION), fill_values)
     # State compares keys by their bytes; adding zero turns -0.0 into 0.0.
     cleaned = cleaned.withColumns({name: F.col(name) + 0.0 for name in data_columns(cleaned, DoubleType)})
     return appending(cleaned.dropDuplicates(), store, "cleaned_reports")
