@@ -18,7 +18,7 @@ from wreckon.arrays import column_matrix, ship_with_tasks, with_arrays
 from wreckon.geo.cells import region_mask
 from wreckon.runtime import materialize
 
-TASK_EDGES = 200_000
+TASK_EDGES = 500_000
 
 # Regions are 256 cells wide at first and 16 times wider in each pass; the last holds the globe.
 _REGION_BITS = (8, 12, 16, 21)

@@ -78,10 +78,10 @@ def _bound_records(csv: CsvRecords, *file_columns: str) -> DataFrame:
 
     The layout lists, per type, where each report column lies in the header, or -1 if it is absent.
     """
-    header = _header_columns()
+    csv = replace(csv, files=csv.files.withColumn("header", _header_columns()))
 
     def position(name: Column) -> Column:
-        return (F.array_position(header, name) - 1).cast("int")
+        return (F.array_position("header", name) - 1).cast("int")
 
     layout = [F.transform(F.lit(names), position).alias(f"{kind}_at") for kind, names in _COLUMNS_OF.items()]
     records = csv.with_file_columns("file_id", *file_columns, F.size("header").alias("width"), *layout)
