@@ -26,7 +26,7 @@ def spark(tmp_path_factory):
         },
     )
     if session.conf.get(CHECKPOINT_SETTING, None) is None:
-        session.conf.set(CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("checkpoints")))
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -56,9 +56,11 @@ def settings(spark):
 
     def change(values: dict[str, str]) -> None:
         for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        spark.conf.unset(name)
+        if value is not None:
+            spark.conf.set(name, value)

@@ -21,7 +21,7 @@ from wreckon.ml.trees import BoostedModel
 from wreckon.operators.columns import nan_to_null
 from wreckon.operators.sampling import first_reports
 from wreckon.operators.selections import Selection, selection_table
-from wreckon.plans import training
+from wreckon.plans import merge, training
 from wreckon.plans.analysis import run_analysis
 from wreckon.plans.cleaning import run_cleaning
 from wreckon.plans.dashboard import PREPARED, run_dashboard, run_preparation
@@ -29,7 +29,6 @@ from wreckon.plans.explanation import run_explanation, run_scoring
 from wreckon.plans.exploration import run_exploration
 from wreckon.plans.ingest import REPORTS, run_ingest
 from wreckon.plans.maps import run_maps
-from wreckon.plans.merge import AccidentTable, RunningCounts
 from wreckon.plans.study import run_study
 from wreckon.runtime import build_session
 from wreckon.sources.csv_reports import ORIGIN
@@ -50,7 +49,7 @@ _OPTIONS = {
     "feed": {"help": "a folder of Parquet files with new and corrected reports"},
     "model": {"help": "a Parquet table of trees, or the store that 'train' wrote"},
     "store": {"help": "the output folder"},
-    "table": {"nargs": "?", "help": "a table of the last run"},
+    "table": {"nargs": "?", "help": "a table of the store"},
     "--first-rows": {"type": int, "help": "use only this many reports, the first in load order"},
     "--mainland": {"action": "store_true", "help": "keep only reports inside the mainland box"},
     "--map-points": {"type": int, "default": MAP_POINTS, "help": "size of the heat-map sample"},
@@ -101,7 +100,7 @@ def _model(store: ResultStore, args: Namespace) -> tuple[BoostedModel, Sequence[
     """A saved model, and the category values that it was trained with in the order of their codes."""
     model = load_model(_read(store.spark, args.model, training.TREES))
     source = ResultStore(store.spark, args.model)
-    if not source.commits or training.CODES not in source.latest.schemas:
+    if training.CODES not in source.tables():
         return model, DAY_AND_NIGHT
     return model, [row[CATEGORY] for row in source.read(training.CODES).orderBy("code").collect()]
 
@@ -193,21 +192,17 @@ def _dashboard(store: ResultStore, args: Namespace) -> None:
 @_command("merge", "reports", "feed", "store")
 def _merge(store: ResultStore, args: Namespace) -> None:
     """Merge the feed into the stored accident table, which the first run loads from the reports."""
-    table = AccidentTable(store)
-    if not table.accidents.exists():
-        table.load(_reports(store, args))
-    table.merge(nan_to_null(store.spark.read.parquet(args.feed)))
+    if merge.ACCIDENTS not in store.tables():
+        merge.load_accidents(_reports(store, args), store)
+    merge.merge_messages(nan_to_null(store.spark.read.parquet(args.feed)), store)
 
 
 @_command("refresh-counts", "reports", "feed", "store")
 def _refresh_counts(store: ResultStore, args: Namespace) -> None:
     """Update stored counts by year, state and severity, which the first run takes from the reports."""
-    counts = RunningCounts(store)
-    if not counts.members.exists():
-        with store.publish() as run:
-            counts.load(run, _reports(store, args))
-    with store.publish() as run:
-        counts.update(run, store.spark.read.parquet(args.feed))
+    if merge.COUNTS not in store.tables():
+        merge.load_counts(_reports(store, args), store)
+    merge.refresh_counts(store.spark.read.parquet(args.feed), store)
 
 
 @_command("stream-ingest", "csv", "store", "--every")
@@ -263,10 +258,9 @@ def _stream_monitor(store: ResultStore, args: Namespace) -> StreamJob:
 
 @_command("show", "store", "table", "--rows", "--to-csv")
 def _show(store: ResultStore, args: Namespace) -> None:
-    """List the tables of a store's last run, or print or export one."""
+    """List the tables of a store, or print or export one."""
     if args.table is None:
-        for table in sorted(store.latest.schemas):
-            print(f"{table:24} {store.latest.path(table)}")
+        print(f"{store.folder.path}/{store.latest.name}", *sorted(store.tables()), sep="\n  ")
     elif args.to_csv:
         untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
         store.read(args.table).write.csv(args.to_csv, header=True, escape='"', **untrimmed)

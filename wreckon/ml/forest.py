@@ -74,6 +74,10 @@ class Forest:
             votes += tree.shares.take(tree.leaves_reached(bins, rows), axis=0)
         return votes.T / votes.sum(axis=1)
 
+    def row_draw(self, number: int) -> int:
+        """The draw that picks the rows of one tree."""
+        return int(np.random.default_rng([self.seed, number]).integers(2**63))
+
     def _features_tried(self, number: int, first_leaf: int, open_leaves: int) -> np.ndarray:
         """The features that each leaf of a group tries now; every task draws the same."""
         features = len(self.bins.features)
@@ -89,8 +93,8 @@ class Forest:
             tried = {at: self._features_tried(number, at, leaves) for at in range(0, leaves, _GROUP_LEAVES)}
             if not tried:
                 continue
-            draw = int(np.random.default_rng([self.seed, number]).integers(2**63))
-            counts, groups = count_classes(tree, draw, np.vstack(list(tried.values())), sizes, blocks), []
+            counts = count_classes(tree, self.row_draw(number), np.vstack(list(tried.values())), sizes, blocks)
+            groups = []
             for first_leaf, features in tried.items():
                 own, counts = np.split(counts, [sizes[features].sum() * len(LABELS)])
                 seen = np.flatnonzero(own != 0)

@@ -11,7 +11,7 @@ import numpy as np
 from wreckon.arrays import ship_with_tasks
 from wreckon.ml.binning import MAX_BINS, Block
 
-# A row's lot decides how often a tree draws it, by these cumulative Poisson(1) probabilities.
+# The chances that a row is drawn at most 0, 1, 2, ... times.
 _POISSON = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
 
 
@@ -61,6 +61,11 @@ class ForestTree:
         self.levels += 1
 
 
+def times_drawn(lots: np.ndarray) -> np.ndarray:
+    """How often a tree draws each row. In a draw with replacement, that number is Poisson(1)."""
+    return np.searchsorted(_POISSON, lots, "right").astype(np.int32)
+
+
 def count_classes(
     tree: ForestTree, draw: int, tried: np.ndarray, bin_counts: np.ndarray, blocks: Sequence[Block]
 ) -> np.ndarray:
@@ -75,7 +80,7 @@ def count_classes(
         rows = np.flatnonzero(lots >= _POISSON[0])
         leaf = position.take(tree.leaves_reached(block.bins, rows))
         rows, leaf = rows[leaf >= 0], leaf[leaf >= 0]
-        times, labels = np.searchsorted(_POISSON, lots.take(rows), "right").astype(np.int32), block.labels.take(rows)
+        times, labels = times_drawn(lots.take(rows)), block.labels.take(rows)
         for features, first_bins in zip(tried.T * len(lots), first_bin.T):
             bins = first_bins.take(leaf) + block.bins.ravel().take(features.take(leaf) + rows)
             np.add.at(counts, bins * classes + labels, times)

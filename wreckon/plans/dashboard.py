@@ -14,6 +14,7 @@ from wreckon.sources.store import Commit, ResultStore
 
 PREPARED = "prepared_reports"
 PANELS = "panels"
+HEADLINES = "headline_figures"
 
 
 def run_preparation(reports: DataFrame, store: ResultStore) -> Commit:
@@ -33,7 +34,7 @@ def run_dashboard(prepared: DataFrame, selections: DataFrame, store: ResultStore
         in_parallel(
             store.spark,
             lambda: run.write(PANELS, dashboard_panels(prepared, selections)),
-            lambda: run.write("headline_figures", headline_figures(city_cells(prepared), selections)),
+            lambda: run.write(HEADLINES, headline_figures(city_cells(prepared), selections)),
             lambda: run.write("histograms", round_width_histograms(prepared, selections)),
             lambda: run.write("map_points", selection_map_samples(prepared, selections)),
         )

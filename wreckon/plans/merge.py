@@ -13,78 +13,70 @@ from pyspark.sql import functions as F
 
 from wreckon.operators.features import with_calendar
 from wreckon.operators.selections import CELL
-from wreckon.operators.versions import (
-    ACCIDENT,
-    VERSION,
-    count_changes,
-    last_loaded,
-    newer_versions,
-    unidentified,
-)
+from wreckon.operators.versions import ACCIDENT, VERSION, count_changes, last_loaded, newer_versions, unidentified
 from wreckon.runtime import in_parallel, materialize
 from wreckon.schema import ROW_ID
-from wreckon.sources.keyed_table import KeyedTable
-from wreckon.sources.store import Draft, ResultStore
+from wreckon.sources.store import Commit, Draft, ResultStore
 
+ACCIDENTS = "accidents"
+STRAY_REPORTS = "quarantined_reports"
+STRAY_MESSAGES = "quarantined_messages"
 COUNTS = "counts"
+COUNTED = "counted_accidents"
 
 
-class AccidentTable:
-    """The newest report of each accident, whose ``outcome`` is ``kept``, ``updated`` or ``inserted``.
+def load_accidents(reports: DataFrame, store: ResultStore) -> Commit:
+    """Publish ``accidents``, the last loaded report of each, and quarantine reports without an id."""
+    starting = last_loaded(reports).withColumn("outcome", F.lit("kept"))
+    with store.publish() as run:
+        run.write_all({ACCIDENTS: starting, STRAY_REPORTS: unidentified(reports)})
+    return run
 
-    Rows without an accident id go to ``quarantined_reports`` and ``quarantined_messages``.
-    """
 
-    def __init__(self, store: ResultStore):
-        self.store = store
-        self.accidents = KeyedTable(store, "accidents", [ACCIDENT])
-        self.quarantine = KeyedTable(store, "quarantined_messages", ["message_id"])
-
-    def load(self, reports: DataFrame) -> None:
-        """Publish the starting table: the last loaded report of each accident."""
-        starting = last_loaded(reports).withColumn("outcome", F.lit("kept"))
-        with self.store.publish() as run:
-            run.write_all({self.accidents.name: starting, "quarantined_reports": unidentified(reports)})
-
-    def merge(self, messages: DataFrame) -> None:
-        """Publish, all at once, the messages that are newer than the stored report of their accident."""
-        was_loaded = F.col("replaced.outcome").isin("kept", "updated")
-        changes = newer_versions(self.accidents.read(), messages, remember=["outcome"])
-        changes = changes.withColumn("outcome", F.when(was_loaded, "updated").otherwise("inserted"))
-        with self.store.publish() as run:
-            in_parallel(
-                self.store.spark,
-                lambda: self.accidents.upsert(run, changes.drop("replaced")),
-                lambda: self.quarantine.upsert(run, unidentified(messages).distinct()),
-            )
-
-
-class RunningCounts:
-    """Accidents counted by ``group``, nulls included, with each accident in its newest version.
-
-    Beside ``counts``, a narrow table keeps the group that each accident is counted in, so that a
-    correction can be taken back out of it without counting the other accidents again.
-    """
+def merge_messages(messages: DataFrame, store: ResultStore) -> Commit:
+    """Upsert the messages that are newer than their stored report; quarantine those without an id.
 
-    def __init__(self, store: ResultStore, group: Sequence[str] = CELL):
-        self.store, self.group = store, list(group)
-        self.members = KeyedTable(store, "counted_accidents", [ACCIDENT])
-
-    def load(self, run: Draft, reports: DataFrame) -> DataFrame:
-        """Write the starting counts, of the last loaded report of each accident, and return them."""
-        members = last_loaded(with_calendar(reports).select(ROW_ID, ACCIDENT, *self.group))
-        members = run.write(self.members.name, members)
-        return run.write(COUNTS, members.groupBy(*self.group).agg(F.count("*").alias("n")))
-
-    def update(self, run: Draft, messages: DataFrame) -> DataFrame:
-        """Write the counts as they are after ``messages``, and return them."""
-        messages = with_calendar(messages).select(ACCIDENT, *VERSION, *self.group)
-        is_first = not self.members.exists()
-        stored = messages.where(F.lit(False)) if is_first else self.members.read()
-        changes = materialize(newer_versions(stored, messages, remember=self.group))
-        moves = count_changes(changes, self.group)
-        if not is_first:
-            moves = moves.unionByName(self.store.read(COUNTS))
-        counts = moves.groupBy(*self.group).agg(F.sum("n").alias("n")).where(F.col("n") > 0)
-        self.members.upsert(run, changes.drop("replaced"))
-        return run.write(COUNTS, counts)
+    An accident's ``outcome`` becomes ``updated`` if it was among the loaded reports, else ``inserted``.
+    """
+    was_loaded = F.col("replaced.outcome").isin("kept", "updated")
+    changes = newer_versions(store.read(ACCIDENTS), messages, remember=["outcome"])
+    changes = changes.withColumn("outcome", F.when(was_loaded, "updated").otherwise("inserted"))
+    with store.publish() as run:
+        run.keep(STRAY_REPORTS)
+        in_parallel(
+            store.spark,
+            lambda: run.upsert(ACCIDENTS, changes.drop("replaced"), [ACCIDENT]),
+            lambda: run.upsert(STRAY_MESSAGES, unidentified(messages).distinct(), ["message_id"]),
+        )
+    return run
+
+
+def load_counts(reports: DataFrame, store: ResultStore) -> Commit:
+    """Publish ``counts`` of accidents by year, state and severity, nulls included.
+
+    The narrow table ``counted_accidents`` keeps the group that each accident is counted in, so that
+    a correction can be taken back out of it without counting the other accidents again.
+    """
+    with store.publish() as run:
+        counted = run.write(COUNTED, last_loaded(with_calendar(reports).select(ROW_ID, ACCIDENT, *CELL)))
+        run.write(COUNTS, counted.groupBy(*CELL).agg(F.count("*").alias("n")))
+    return run
+
+
+def write_counts(run: Draft, messages: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Write the store's ``counts`` by ``group`` as they are after ``messages``, and return them."""
+    store, is_first = run.store, COUNTED not in run.store.tables()
+    messages = with_calendar(messages).select(ACCIDENT, *VERSION, *group)
+    stored = messages.where(F.lit(False)) if is_first else store.read(COUNTED)
+    changes = materialize(newer_versions(stored, messages, remember=group))
+    run.upsert(COUNTED, changes.drop("replaced"), [ACCIDENT])
+    moves = count_changes(changes, group)
+    counts = moves if is_first else moves.unionByName(store.read(COUNTS)).groupBy(*group).agg(F.sum("n").alias("n"))
+    return run.write(COUNTS, counts.where(F.col("n") > 0))
+
+
+def refresh_counts(messages: DataFrame, store: ResultStore) -> Commit:
+    """Bring the counts of ``load_counts`` up to date from the accidents that ``messages`` change."""
+    with store.publish() as run:
+        write_counts(run, messages, CELL)
+    return run

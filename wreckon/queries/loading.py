@@ -9,7 +9,7 @@ from wreckon.operators.sampling import numbered_prefix, preview
 from wreckon.operators.selections import CELL
 from wreckon.plans.dashboard import PREPARED, run_preparation
 from wreckon.plans.ingest import REPORTS, read_csv, run_ingest
-from wreckon.plans.merge import AccidentTable, RunningCounts
+from wreckon.plans.merge import ACCIDENTS, COUNTS, load_accidents, load_counts, merge_messages, refresh_counts
 from wreckon.runtime import scratch_path
 from wreckon.schema import REPORT_COLUMNS, ROW_ID
 from wreckon.sources.csv_reports import audit_files, infer_columns
@@ -58,18 +58,14 @@ def prepared_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accident's report once the feed is merged in, marked as kept, updated or inserted."""
-    table = AccidentTable(ResultStore.scratch(spark, "accidents"))
-    table.load(read_accidents(spark, data_dir))
-    table.merge(read_feed(spark, data_dir))
-    return table.accidents.read().select(*REPORT_COLUMNS, "outcome")
+    store = ResultStore.scratch(spark, "accidents")
+    load_accidents(read_accidents(spark, data_dir), store)
+    return merge_messages(read_feed(spark, data_dir), store).read(ACCIDENTS).select(*REPORT_COLUMNS, "outcome")
 
 
 def refresh_dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored counts by year, state and severity, before and after the feed's changes are applied."""
     store = ResultStore.scratch(spark, "counts")
-    counts = RunningCounts(store)
-    with store.publish() as run:
-        before = counts.load(run, read_accidents(spark, data_dir)).withColumnRenamed("n", "n_before")
-    with store.publish() as run:
-        after = counts.update(run, read_feed(spark, data_dir)).withColumnRenamed("n", "n_after")
+    before = load_counts(read_accidents(spark, data_dir), store).read(COUNTS).withColumnRenamed("n", "n_before")
+    after = refresh_counts(read_feed(spark, data_dir), store).read(COUNTS).withColumnRenamed("n", "n_after")
     return before.join(after, list(CELL), "full").where(all_present(*CELL)).fillna(0, ["n_before", "n_after"])

@@ -1,4 +1,4 @@
-"""Result stores: output folders whose named Parquet tables appear all at once or not at all.
+"""Result stores: output folders whose named Parquet tables change all at once or not at all.
 
 Each run or micro-batch writes into a folder of its own, and then creates one empty marker::
 
@@ -6,8 +6,8 @@ Each run or micro-batch writes into a folder of its own, and then creates one em
     <store>/_commits/00000007-3fa2c1d0
 
 Readers follow the markers, so a stopped run is never seen and a finished one replaces the one
-before it. Nothing is overwritten, renamed or deleted, which makes this safe on object stores.
-A store has one writer at a time.
+before it. Nothing is overwritten or deleted, and no rename has to be atomic, so this is safe on
+object stores. A store has one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,61 +17,115 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wreckon.runtime import in_parallel, scratch_path
+from wreckon.operators.ranking import latest_per_key
+from wreckon.runtime import in_parallel, materialize, scratch_path
 from wreckon.sources.folders import Folder
 
+# After this many upserts in a row, the next one writes the whole table again to keep reads short.
+MAX_CHANGE_SETS = 16
+
 _MARKERS = "_commits"
 _MANIFEST = "_tables.json"
+_CHANGED_IN = "_changed_in"
+
+
+class TableState(NamedTuple):
+    """Where a table's rows lie as of one commit.
+
+    ``base`` names the commit that holds the whole table, and ``changes`` the later commits whose
+    rows replace those with the same ``keys``. Without a base, every commit adds rows to the table.
+    """
+
+    schema: dict
+    base: str | None
+    keys: Sequence[str] = ()
+    changes: Sequence[str] = ()
+
+
+def _overlay(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    untouched = rows.join(changes.select(*keys), list(keys), "left_anti")
+    return untouched.select(*rows.columns).unionByName(changes)
 
 
 class Commit:
-    """The tables that one run or micro-batch published."""
+    """The tables of a store as one run or micro-batch left them."""
 
-    def __init__(self, folder: Folder, name: str):
-        self.folder = folder
+    def __init__(self, store: ResultStore, name: str):
+        self.store = store
         self.name = name
         self.number = int(name.partition("-")[0])
 
     @cached_property
-    def schemas(self) -> dict[str, StructType]:
-        """The schema of each table, by table name."""
-        manifest = json.loads(self.folder.read(f"{self.name}/{_MANIFEST}"))
-        return {table: StructType.fromJson(schema) for table, schema in manifest.items()}
+    def tables(self) -> dict[str, TableState]:
+        """The state of each table, by name."""
+        manifest = json.loads(self.store.folder.read(f"{self.name}/{_MANIFEST}"))
+        return {table: TableState(**state) for table, state in manifest.items()}
 
-    def path(self, table: str) -> str:
-        """Where a table's Parquet files lie."""
-        return f"{self.folder.path}/{self.name}/{table}"
+    def _scan(self, schema: StructType, commits: Sequence[str], tables: Sequence[str]) -> DataFrame:
+        paths = [f"{self.store.folder.path}/{commit}/{table}" for commit in commits for table in tables]
+        return self.store.spark.read.schema(schema).parquet(*paths).to(schema)
 
     def read(self, table: str, *alike: str) -> DataFrame:
-        """A table with its columns in written order, and the rows of any tables ``alike`` in schema."""
-        if table not in self.schemas:
-            raise LookupError(f"No table {table!r}; there are: {', '.join(sorted(self.schemas))}")
-        schema = self.schemas[table]
-        paths = [self.path(name) for name in (table, *alike)]
-        return self.folder.spark.read.schema(schema).parquet(*paths).to(schema)
+        """The rows of a table, and those of any tables ``alike`` that were written with it."""
+        if table not in self.tables:
+            raise LookupError(f"No table {table!r}; there are: {', '.join(sorted(self.tables))}")
+        state = self.tables[table]
+        earlier = (commit.name for commit in self.store.commits if commit.number < self.number)
+        commits = [state.base] if state.base else [*earlier, self.name]
+        rows = self._scan(StructType.fromJson(state.schema), commits, [table, *alike])
+        if not state.changes:
+            return rows
+        changes = self._scan(StructType.fromJson(state.schema).add(_CHANGED_IN, "integer"), state.changes, [table])
+        if len(state.changes) > 1:
+            changes = latest_per_key(changes, state.keys, [_CHANGED_IN])
+        return _overlay(rows, changes.drop(_CHANGED_IN), state.keys)
 
 
 class Draft(Commit):
     """A commit that is being written and that readers of the store cannot see yet."""
 
-    def __init__(self, folder: Folder, number: int):
-        super().__init__(folder, f"{number:08d}-{uuid.uuid4().hex[:8]}")
-        self.schemas = {}
+    def __init__(self, store: ResultStore, number: int):
+        super().__init__(store, f"{number:08d}-{uuid.uuid4().hex[:8]}")
+        self.tables = {}
+
+    def _save(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict:
+        rows.write.parquet(f"{self.store.folder.path}/{self.name}/{table}", partitionBy=list(partition_by) or None)
+        return rows.schema.toNullable().jsonValue()
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a named table and return it as read back."""
-        rows.write.parquet(self.path(table), partitionBy=list(partition_by) or None)
-        self.schemas[table] = rows.schema.toNullable()
+        """Write a whole table and return it as read back."""
+        self.tables[table] = TableState(self._save(table, rows, partition_by), self.name)
         return self.read(table)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent tables side by side and return them as read back."""
         writes = [partial(self.write, table, rows) for table, rows in tables.items()]
-        return dict(zip(tables, in_parallel(self.folder.spark, *writes), strict=True))
+        return dict(zip(tables, in_parallel(self.store.spark, *writes), strict=True))
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table that every commit of the store adds to."""
+        self.tables[table] = TableState(self._save(table, rows), None)
+
+    def upsert(self, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Replace or insert rows by their unique, non-null ``keys``, writing only those rows."""
+        state = self.store.tables().get(table)
+        if state is None:
+            self.write(table, changes)
+        elif len(state.changes) >= MAX_CHANGE_SETS:
+            self.write(table, _overlay(self.store.read(table), materialize(changes), keys))
+        else:
+            self._save(table, changes.withColumn(_CHANGED_IN, F.lit(self.number)))
+            self.tables[table] = state._replace(keys=keys, changes=[*state.changes, self.name])
+
+    def keep(self, table: str) -> None:
+        """Take over a table from the last commit as it is."""
+        self.tables[table] = self.store.tables()[table]
 
 
 class ResultStore:
@@ -80,8 +134,7 @@ class ResultStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        names = self.folder.names(_MARKERS)
-        self.commits = sorted((Commit(self.folder, n) for n in names), key=lambda c: c.number)
+        self.commits = sorted((Commit(self, name) for name in self.folder.names(_MARKERS)), key=lambda c: c.number)
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> ResultStore:
@@ -100,25 +153,23 @@ class ResultStore:
             raise LookupError(f"Nothing has been published to {self.folder.path}")
         return self.commits[-1]
 
+    def tables(self) -> dict[str, TableState]:
+        """The current tables, by name."""
+        return self.latest.tables if self.commits else {}
+
+    def read(self, table: str) -> DataFrame:
+        """The current rows of a table."""
+        return self.latest.read(table)
+
     @contextmanager
     def publish(self, number: int = 0) -> Iterator[Draft]:
         """Collect tables in a draft, and publish them together if the block ends without error.
 
         The commit gets the next free number, or ``number`` if that is higher.
         """
-        draft = Draft(self.folder, max(number, self.next_number))
+        draft = Draft(self, max(number, self.next_number))
         yield draft
-        manifest = {table: schema.jsonValue() for table, schema in draft.schemas.items()}
+        manifest = {table: state._asdict() for table, state in draft.tables.items()}
         self.folder.create(f"{draft.name}/{_MANIFEST}", json.dumps(manifest))
         self.folder.create(f"{_MARKERS}/{draft.name}")
         self.commits.append(draft)
-
-    def read(self, table: str) -> DataFrame:
-        """A table that each commit replaces."""
-        return self.latest.read(table)
-
-    def read_appended(self, table: str, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """A table that each commit adds rows to; ``commits`` defaults to all of them."""
-        commits = commits or [*self.commits[:-1], self.latest]
-        paths = [commit.path(table) for commit in commits]
-        return self.spark.read.schema(commits[-1].schemas[table]).parquet(*paths)

@@ -13,12 +13,15 @@ from wreckon.geo.neighborhoods import RADIUS_KM, located
 from wreckon.operators.columns import all_present
 from wreckon.operators.selections import CELL, headline_figures
 from wreckon.operators.versions import ACCIDENT, VERSION
-from wreckon.plans.merge import RunningCounts
+from wreckon.plans.dashboard import HEADLINES
+from wreckon.plans.merge import write_counts
 from wreckon.runtime import materialize
 from wreckon.schema import LAT, LNG
 from wreckon.sources.store import Draft, ResultStore
 from wreckon.streaming.runner import StreamJob, fitted_once, once_per_message, upserting
 
+MATCHES = "hotspot_matches"
+
 
 def count_by_day(messages: DataFrame, store: ResultStore) -> StreamJob:
     """Keep ``daily_counts``: distinct messages, accidents and severe accidents by state and day.
@@ -46,13 +49,12 @@ def count_by_day(messages: DataFrame, store: ResultStore) -> StreamJob:
 
 def track_selections(messages: DataFrame, selections: DataFrame, store: ResultStore) -> StreamJob:
     """Keep ``headline_figures`` for each selection, over the newest version of every accident."""
-    cells = RunningCounts(store, [*CELL, "city"])
 
     def write(commit: Draft, batch: DataFrame) -> None:
-        commit.write("headline_figures", headline_figures(cells.update(commit, batch), selections))
+        commit.write(HEADLINES, headline_figures(write_counts(commit, batch, [*CELL, "city"]), selections))
 
     needed = messages.select(ACCIDENT, *VERSION, "start_time", "state", "severity", "city")
-    return StreamJob(needed, store, write, lambda: store.read("headline_figures"))
+    return StreamJob(needed, store, HEADLINES, write)
 
 
 def match_arrivals(
@@ -68,7 +70,7 @@ def match_arrivals(
 
     def write(commit: Draft, batch: DataFrame) -> None:
         matched = match_black_spots(materialize(batch), cores, "message_id", radius_km)
-        commit.write("hotspot_matches", matched.select(*message, "cluster_id"))
+        commit.append(MATCHES, matched.select(*message, "cluster_id"))
 
     arrivals = once_per_message(located(messages).select(*message, LAT, LNG))
-    return StreamJob(arrivals, store, write, lambda: store.read_appended("hotspot_matches"))
+    return StreamJob(arrivals, store, MATCHES, write)

@@ -13,24 +13,30 @@ from wreckon.operators.features import prepare_for_dashboard
 from wreckon.operators.versions import ACCIDENT, VERSION, unidentified
 from wreckon.plans.dashboard import PREPARED
 from wreckon.plans.ingest import REJECTED
+from wreckon.plans.merge import STRAY_MESSAGES
 from wreckon.runtime import in_parallel, materialize, small_frame
 from wreckon.schema import REPORT_COLUMNS
 from wreckon.sources.csv_records import cut_records, read_lines
 from wreckon.sources.csv_reports import accepted_reports, rejected_records
-from wreckon.sources.keyed_table import KeyedTable
 from wreckon.sources.store import Draft, ResultStore
 from wreckon.streaming.runner import BATCH_BYTES, StreamJob, appending, file_stream, fitted_once, once_per_message
 
+LATEST = "latest_reports"
+
 
 def ingest_deliveries(csv_path: str, store: ResultStore, batch_bytes: int = BATCH_BYTES) -> StreamJob:
     """Watch a folder, adding each new file to ``prepared_reports`` and ``rejected_records``."""
 
     def write(commit: Draft, lines: DataFrame) -> None:
         csv = cut_records(lines)
-        commit.write_all({PREPARED: prepare_for_dashboard(accepted_reports(csv)), REJECTED: rejected_records(csv)})
+        in_parallel(
+            store.spark,
+            lambda: commit.append(PREPARED, prepare_for_dashboard(accepted_reports(csv))),
+            lambda: commit.append(REJECTED, rejected_records(csv)),
+        )
 
     lines = read_lines(file_stream(store.spark, batch_bytes), csv_path)
-    return StreamJob(lines, store, write, lambda: store.read_appended(PREPARED))
+    return StreamJob(lines, store, PREPARED, write)
 
 
 def summarize_deliveries(prepared: DataFrame, file: str = "file_id") -> DataFrame:
@@ -51,7 +57,6 @@ def keep_latest(messages: DataFrame, store: ResultStore) -> StreamJob:
 
     Messages that name no accident are added, once each, to ``quarantined_messages``.
     """
-    latest = KeyedTable(store, "latest_reports", [ACCIDENT])
     report = [name for name in REPORT_COLUMNS if name != ACCIDENT]
     # Each message without an accident is a group of its own, so that none hides another.
     stray = F.when(F.col(ACCIDENT).isNull(), F.col("message_id")).alias("stray")
@@ -65,11 +70,11 @@ def keep_latest(messages: DataFrame, store: ResultStore) -> StreamJob:
         changed = materialize(changed.select(ACCIDENT, "message_id", "sent_at", "n_versions", *report))
         in_parallel(
             store.spark,
-            lambda: latest.upsert(commit, changed.where(F.col(ACCIDENT).isNotNull())),
-            lambda: commit.write("quarantined_messages", unidentified(changed).drop("n_versions")),
+            lambda: commit.upsert(LATEST, changed.where(F.col(ACCIDENT).isNotNull()), [ACCIDENT]),
+            lambda: commit.append(STRAY_MESSAGES, unidentified(changed).drop("n_versions")),
         )
 
-    return StreamJob(accidents, store, write, latest.read, "update")
+    return StreamJob(accidents, store, LATEST, write, "update")
 
 
 def clean_arrivals(messages: DataFrame, history: DataFrame, store: ResultStore) -> StreamJob:

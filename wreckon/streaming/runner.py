@@ -16,7 +16,6 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from wreckon.operators.columns import nan_to_null
 from wreckon.runtime import small_frame
 from wreckon.schema import FEED_TYPES, ddl
-from wreckon.sources.keyed_table import KeyedTable
 from wreckon.sources.store import Draft, ResultStore
 
 # A backlog is worked off in batches of this size, which also bounds what one hot key sends to a task.
@@ -72,7 +71,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, how each of its micro-batches is written to a store, and how the result is read.
+    """A stream, the main ``table`` that it keeps in a store, and how each micro-batch is written.
 
     Batch ``n`` becomes commit ``n + 1`` of the store, and the stream's checkpoint lies in the store
     too. Starting the same job on the same store resumes it.
@@ -80,8 +79,8 @@ class StreamJob:
 
     stream: DataFrame
     store: ResultStore
-    write: Callable[[Draft, DataFrame], object]
-    result: Callable[[], DataFrame]
+    table: str
+    write: Callable[[Draft, DataFrame], None]
     output_mode: str = "append"
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
@@ -100,21 +99,20 @@ class StreamJob:
             return writer.start(checkpointLocation=f"{self.store.folder.path}/_stream")
 
     def catch_up(self) -> DataFrame:
-        """Process all the input present now, and return the stored result."""
+        """Process all the input present now, and return the stored table."""
         self.start().awaitTermination()
         if not self.store.commits:
             # Nothing has arrived yet. Commit 0 gives readers empty tables instead of none.
             with self.store.publish() as commit:
                 self.write(commit, small_frame(self.store.spark, [], self.stream.schema))
-        return self.result()
+        return self.store.read(self.table)
 
 
 def appending(stream: DataFrame, store: ResultStore, table: str) -> StreamJob:
     """The job that adds the rows of ``stream`` to a table."""
-    return StreamJob(stream, store, lambda commit, rows: commit.write(table, rows), lambda: store.read_appended(table))
+    return StreamJob(stream, store, table, lambda commit, rows: commit.append(table, rows))
 
 
 def upserting(aggregate: DataFrame, store: ResultStore, table: str, keys: Sequence[str]) -> StreamJob:
     """The job that keeps a table equal to a streaming aggregate, writing only changed groups."""
-    stored = KeyedTable(store, table, keys)
-    return StreamJob(aggregate, store, stored.upsert, stored.read, "update")
+    return StreamJob(aggregate, store, table, lambda commit, rows: commit.upsert(table, rows, keys), "update")
