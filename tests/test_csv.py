@@ -22,7 +22,6 @@ from wreckon.sources.csv_records import split_fields
 from wreckon.sources.csv_reports import (
     HEADER_ALIASES,
     NULL_TOKENS,
-    absent_columns,
     audit_files,
     infer_columns,
     reports_in_load_order,
@@ -173,6 +172,5 @@ def test_plain_files_load_in_the_order_of_their_names(spark, tmp_path):
     cut = read_csv(spark, write_files(tmp_path, {"b.csv": "ID\nthird\nfourth", "a.csv": "id\nfirst\nsecond\n"}))
     loaded = reports_in_load_order(cut).orderBy("row_id").collect()
     assert [row.accident_id for row in loaded] == ["first", "second", "third", "fourth"]
-    assert absent_columns(cut) == list(REPORT_TYPES)[1:]
     assert [row.n_records for row in audit_files(cut).collect()] == [2, 2]
     assert {row.header_name for row in infer_columns(cut).collect()} == {"ID", "id"}

@@ -18,7 +18,7 @@ from wreckon.operators.quantiles import exact_quantiles, order_statistics
 from wreckon.operators.ranking import latest_per_key, number_rows, running_total
 from wreckon.operators.sampling import first_reports, numbered_prefix, sample_exact
 from wreckon.operators.selections import match_selections, selection_table
-from wreckon.operators.skew import salted_join
+from wreckon.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_small, salted_join
 from wreckon.operators.vector_sum import FAN_IN, sum_vectors
 from wreckon.sources.tables import read_accidents
 
@@ -127,6 +127,13 @@ def test_salting_spreads_a_hot_key_without_changing_the_join(spark, settings, ho
     assert len({row.task for row in placed if row.key == 0}) > 3
 
 
+@pytest.mark.parametrize("size", [MAX_BROADCAST_ROWS, MAX_BROADCAST_ROWS + 1])
+def test_only_a_short_lookup_is_broadcast(spark, settings, capsys, size):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    spark.range(10).join(broadcast_if_small(spark.range(size)), "id").explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == (size <= MAX_BROADCAST_ROWS)
+
+
 def test_versions_are_thinned_before_the_shuffle(spark, capsys):
     latest = latest_per_key(spark.range(1000).selectExpr("id % 2 AS key", "id AS version"), ["key"], ["version"])
     latest.explain()

@@ -9,7 +9,16 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.builders import column
-from wreckon.runtime import CHECKPOINT_SETTING, in_parallel, materialize, shared_folder, small_frame
+from wreckon.runtime import (
+    CHECKPOINT_SETTING,
+    MAX_LOCAL_ROWS,
+    in_parallel,
+    materialize,
+    materialize_small,
+    scratch_scope,
+    shared_folder,
+    small_frame,
+)
 from wreckon.sources.store import ResultStore
 
 
@@ -76,6 +85,21 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert files and all(urlparse(file).path.startswith(urlparse(named).path) for file in files)
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    outside = materialize(spark.range(5))
+    with scratch_scope(spark):
+        (inside,) = in_parallel(spark, lambda: materialize(spark.range(5)))
+        files = [Path(urlparse(file).path) for file in inside.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and outside.count() == 5
+
+
+@pytest.mark.parametrize("size", [0, MAX_LOCAL_ROWS, MAX_LOCAL_ROWS + 1])
+def test_a_result_that_is_not_small_after_all_is_written_whole(spark, size):
+    result = materialize_small(spark.range(size))
+    assert result.count() == size and bool(result.inputFiles()) == (size > MAX_LOCAL_ROWS)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

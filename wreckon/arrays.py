@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,8 @@ from pyspark import cloudpickle
 # Enough rows to outweigh the cost of a NumPy call, and few enough to stay in the processor's cache.
 BATCH_ROWS = 20_000
 
+Batches = Iterable[pa.RecordBatch]
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need not install it."""
@@ -28,7 +30,7 @@ def with_arrays(data: pa.RecordBatch | pa.Table, keep: Sequence[str], arrays: di
     return type(data).from_pydict({**{name: data.column(name) for name in keep}, **arrays})
 
 
-def larger_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+def larger_batches(batches: Batches, rows: int = BATCH_ROWS) -> Batches:
     """Join consecutive batches until they hold ``rows`` rows; empty ones are skipped."""
     waiting, size = [], 0
     for batch in batches:

@@ -2,8 +2,10 @@
 
 Each job counts the classes in every open leaf by feature bin, shuffles the counts by tree and group
 of leaves, and chooses each group's splits where its counts meet. Only the chosen splits come back.
-MLlib's forest follows the same plan and gives the same quality, which the tests check. It holds a
-JVM object per node and 1.6 KB per row, though, and takes several times as long at this depth.
+
+MLlib's forest follows the same plan, and the tests compare the two. It is not used because it keeps
+400 numbers per row and a JVM object per node, which makes it five times slower at this depth, and
+because it merges leaves of one class, after which probabilities are no longer leaf class shares.
 """
 
 from __future__ import annotations
@@ -17,13 +19,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wreckon.arrays import from_binary, ship_with_tasks
+from wreckon.arrays import Batches, from_binary, ship_with_tasks
 from wreckon.ml.binning import MAX_BINS, Bins, fit_bins, read_blocks, training_blocks
-from wreckon.ml.forest_trees import ForestTree, choice_type, choose_splits, count_classes
-from wreckon.ml.inputs import LABELS
+from wreckon.ml.forest_trees import CHOICE, CLASSES, ForestTree, choose_splits, count_classes
 from wreckon.schema import DEFAULT_SEED
 
-# The forest travels to every task, so its size is capped: this many nodes take 370 MB.
+# The forest travels to every task, so its size is capped: this many nodes take 390 MB.
 MAX_NODES = 1 << 24
 
 _GROUP_LEAVES = 512
@@ -46,93 +47,104 @@ class ForestSettings:
         if not 0 < self.max_bins <= MAX_BINS:
             raise ValueError(f"max_bins must be above 0 and at most {MAX_BINS}.")
 
+    def row_draw(self, tree: int) -> int:
+        """The draw that picks the rows of one tree."""
+        return int(np.random.default_rng([self.seed, tree]).integers(2**63))
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Trees on the features' ``bins``, and for each tree the class ``shares`` of its nodes."""
 
-def _group_rows(groups: list[tuple[int, int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    bins: Bins
+    trees: list[ForestTree]
+    shares: list[np.ndarray]
+
+    def probabilities(self, batch: pa.RecordBatch) -> np.ndarray:
+        """Each class's probability for each row: its mean share in the leaves that the row reaches."""
+        bins, rows = self.bins.apply(batch), np.arange(batch.num_rows)
+        votes = np.zeros((batch.num_rows, CLASSES))
+        for tree, shares in zip(self.trees, self.shares):
+            votes += shares.take(tree.leaves_reached(bins, rows), axis=0)
+        return votes.T / votes.sum(axis=1)
+
+
+def _group_rows(groups: list[tuple[int, int, np.ndarray]]) -> Batches:
     if groups:
         trees, first_leaves, arrays = zip(*groups)
         yield pa.record_batch([trees, first_leaves, [array.tobytes() for array in arrays]], [*_GROUP, "data"])
 
 
-def _read_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Scalar]]:
+def _read_groups(batches: Batches) -> Iterator[tuple[int, int, pa.Scalar]]:
     for batch in batches:
         yield from zip(*(batch[name].to_pylist() for name in _GROUP), batch["data"])
 
 
 @dataclass(frozen=True)
-class Forest:
-    """Trees on the features' ``bins``, whose leaves' class shares are averaged."""
-
-    bins: Bins
-    trees: tuple[ForestTree, ...]
-    seed: int
+class _Level:
+    """One job of the training; ``open_leaves`` has each tree's number of leaves that may split."""
 
-    def probabilities(self, batch: pa.RecordBatch) -> np.ndarray:
-        """Each class's probability for each row."""
-        bins, rows = self.bins.apply(batch), np.arange(batch.num_rows)
-        votes = np.zeros((batch.num_rows, len(LABELS)))
-        for tree in self.trees:
-            votes += tree.shares.take(tree.leaves_reached(bins, rows), axis=0)
-        return votes.T / votes.sum(axis=1)
-
-    def row_draw(self, number: int) -> int:
-        """The draw that picks the rows of one tree."""
-        return int(np.random.default_rng([self.seed, number]).integers(2**63))
+    number: int
+    open_leaves: list[int]
+    bin_counts: np.ndarray
+    settings: ForestSettings
 
-    def _features_tried(self, number: int, first_leaf: int, open_leaves: int) -> np.ndarray:
-        """The features that each leaf of a group tries now; every task draws the same."""
-        features = len(self.bins.features)
-        chance = np.random.default_rng([self.seed, number, self.trees[number].levels + 1, first_leaf])
-        order = chance.random((min(_GROUP_LEAVES, open_leaves - first_leaf), features)).argsort(axis=1)
-        return order[:, : round(math.sqrt(features))]
+    def features_tried(self, tree: int, first_leaf: int) -> np.ndarray:
+        """The features that each leaf of a group tries; every task draws the same."""
+        features, leaves = len(self.bin_counts), min(_GROUP_LEAVES, self.open_leaves[tree] - first_leaf)
+        chance = np.random.default_rng([self.settings.seed, tree, self.number, first_leaf])
+        return chance.random((leaves, features)).argsort(axis=1)[:, : round(math.sqrt(features))]
 
-    def _count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(self, trees: list[ForestTree], batches: Batches) -> Batches:
         """A partition's non-zero counts for each group of open leaves, as positions and amounts."""
-        blocks, sizes = list(read_blocks(batches)), self.bins.sizes
-        for number, tree in enumerate(self.trees):
-            leaves = len(tree.open_leaves())
-            tried = {at: self._features_tried(number, at, leaves) for at in range(0, leaves, _GROUP_LEAVES)}
-            if not tried:
-                continue
-            counts = count_classes(tree, self.row_draw(number), np.vstack(list(tried.values())), sizes, blocks)
+        blocks = list(read_blocks(batches))
+        for tree in np.flatnonzero(self.open_leaves).tolist():
+            first_leaves = range(0, self.open_leaves[tree], _GROUP_LEAVES)
+            tried = [self.features_tried(tree, first_leaf) for first_leaf in first_leaves]
+            counts = count_classes(trees[tree], self.settings.row_draw(tree), np.vstack(tried), self.bin_counts, blocks)
             groups = []
-            for first_leaf, features in tried.items():
-                own, counts = np.split(counts, [sizes[features].sum() * len(LABELS)])
+            for first_leaf, features in zip(first_leaves, tried):
+                own, counts = np.split(counts, [self.bin_counts[features].sum() * CLASSES])
                 seen = np.flatnonzero(own != 0)
-                groups.append((number, first_leaf, np.stack([seen, own[seen]], dtype=np.int32)))
+                groups.append((tree, first_leaf, np.stack([seen, own[seen]], dtype=np.int32)))
             yield from _group_rows(groups)
 
-    def _choose(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def choose(self, batches: Batches) -> Batches:
         """Add up each group's counts as they stream by, and choose its splits."""
-        groups, sizes = [], self.bins.sizes
-        for (number, first_leaf), parts in groupby(_read_groups(batches), key=lambda part: part[:2]):
-            tried = self._features_tried(number, first_leaf, len(self.trees[number].open_leaves()))
-            counts = np.zeros(sizes[tried].sum() * len(LABELS), dtype=np.int64)
+        groups = []
+        for group, parts in groupby(_read_groups(batches), key=lambda part: part[:2]):
+            tried = self.features_tried(*group)
+            counts = np.zeros(self.bin_counts[tried].sum() * CLASSES, dtype=np.int64)
             for *_, data in parts:
                 np.add.at(counts, *from_binary(data, np.int32).reshape(2, -1).astype(np.int64))
-            groups.append((number, first_leaf, choose_splits(counts, tried, sizes)))
+            groups.append((*group, choose_splits(counts, tried, self.bin_counts)))
         yield from _group_rows(groups)
 
-    def grow(self, blocks: DataFrame, tasks: int) -> None:
-        """Add one level to every tree."""
-        counts = blocks.mapInArrow(self._count, _GROUP_SCHEMA)
+    def run(self, trees: list[ForestTree], blocks: DataFrame, tasks: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each tree that has open leaves, with what was chosen for them."""
+        counts = blocks.mapInArrow(lambda batches: self.count(trees, batches), _GROUP_SCHEMA)
         together = counts.repartition(tasks, *_GROUP).sortWithinPartitions(*_GROUP)
-        chosen = together.mapInArrow(self._choose, _GROUP_SCHEMA).toArrow()
+        chosen = together.mapInArrow(self.choose, _GROUP_SCHEMA).toArrow()
         in_order = sorted(_read_groups(chosen.to_batches()), key=lambda group: group[:2])
-        for number, groups in groupby(in_order, key=lambda group: group[0]):
-            choices = [from_binary(data, choice_type(len(LABELS))) for *_, data in groups]
-            self.trees[number].split(np.concatenate(choices))
+        for tree, groups in groupby(in_order, key=lambda group: group[0]):
+            yield tree, np.concatenate([from_binary(data, CHOICE) for *_, data in groups])
 
 
 def fit_forest(rows: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest:
-    """Fit a forest to stored rows of ``row_id``, ``label`` and features."""
+    """Fit a forest to stored rows of ``row_id``, ``label`` and features; no rows favor no class."""
     bins = fit_bins(rows, settings.max_bins)
-    forest = Forest(bins, tuple(ForestTree.root(len(LABELS)) for _ in range(settings.trees)), settings.seed)
+    trees = [ForestTree() for _ in range(settings.trees)]
+    shares = [np.full((1, CLASSES), 1 / CLASSES, np.float32) for _ in trees]
     if bins.rows:
         blocks, tasks = training_blocks(rows, bins, settings.seed)
-        for _ in range(settings.max_depth):
-            if any(len(tree.open_leaves()) for tree in forest.trees):
-                forest.grow(blocks, max(tasks, rows.sparkSession.sparkContext.defaultParallelism))
-    return forest
+        tasks = max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+        for number in range(1, settings.max_depth + 1):
+            level = _Level(number, [int(tree.is_open.sum()) for tree in trees], bins.sizes, settings)
+            if not any(level.open_leaves):
+                break
+            for tree, choices in level.run(trees, blocks, tasks):
+                shares[tree] = trees[tree].split(choices, shares[tree])
+    return Forest(bins, trees, shares)
 
 
 ship_with_tasks(__name__)

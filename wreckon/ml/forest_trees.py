@@ -4,40 +4,36 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 
 from wreckon.arrays import ship_with_tasks
 from wreckon.ml.binning import MAX_BINS, Block
+from wreckon.ml.inputs import LABELS
+
+CLASSES = len(LABELS)
+
+# A split, and the class shares of its node, its left side and its right side.
+CHOICE = np.dtype([("feature", "u1"), ("threshold", "u1"), ("shares", "f4", (3, CLASSES))])
 
 # The chances that a row is drawn at most 0, 1, 2, ... times.
 _POISSON = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
 
 
-@dataclass
 class ForestTree:
-    """A tree on binned features, with each node's class ``shares``.
+    """A tree on binned features, which starts as a single leaf.
 
     A row goes to node ``left`` if its bin is at most ``threshold``, else to the node after that.
-    A leaf is its own ``left`` and has a threshold that no bin exceeds, so rows stay there.
+    A leaf is its own ``left`` and has a threshold that no bin exceeds, so rows stay there. It
+    ``is_open`` while it holds more than one class.
     """
 
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    shares: np.ndarray
-    levels: int = 0
-
-    @classmethod
-    def root(cls, classes: int) -> ForestTree:
-        """A single leaf that favors no class."""
-        shares = np.full((1, classes), 1 / classes, np.float32)
-        return cls(np.zeros(1, np.uint8), np.full(1, MAX_BINS, np.uint8), np.zeros(1, np.int32), shares)
-
-    def open_leaves(self) -> np.ndarray:
-        """The leaves that still hold more than one class."""
-        return np.flatnonzero((self.threshold == MAX_BINS) & (np.count_nonzero(self.shares, axis=1) > 1))
+    def __init__(self):
+        self.feature = np.zeros(1, np.uint8)
+        self.threshold = np.full(1, MAX_BINS, np.uint8)
+        self.left = np.zeros(1, np.int32)
+        self.is_open = np.ones(1, bool)
+        self.levels = 0
 
     def leaves_reached(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The leaf that each of the given columns of ``bins`` ends in."""
@@ -47,18 +43,25 @@ class ForestTree:
             node = left.take(node) + (cells.take(row_start.take(node) + rows) > self.threshold.take(node))
         return node
 
-    def split(self, choices: np.ndarray) -> None:
-        """Apply what ``choose_splits`` found for each open leaf. One without a split stays open."""
-        leaves, found = self.open_leaves(), choices["threshold"] < MAX_BINS
-        self.shares[leaves] = choices["shares"][:, 0]
-        parents, children = leaves[found], len(self.left) + np.arange(2 * found.sum(), dtype=np.int32)
+    def split(self, choices: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """Apply a ``CHOICE`` to each open leaf, and return the nodes' class ``shares`` extended to match.
+
+        A leaf whose drawn features were all constant stays open, and draws again at the next level.
+        """
+        found = choices["threshold"] < MAX_BINS
+        parents = np.flatnonzero(self.is_open)[found]
+        children = len(self.left) + np.arange(2 * len(parents), dtype=np.int32)
+        child_shares = choices["shares"][found, 1:].reshape(-1, CLASSES)
+        shares[self.is_open] = choices["shares"][:, 0]
+
         self.feature[parents], self.threshold[parents] = choices["feature"][found], choices["threshold"][found]
-        self.left[parents] = children[::2]
+        self.left[parents], self.is_open[parents] = children[::2], False
         self.feature = np.append(self.feature, np.zeros(len(children), np.uint8))
         self.threshold = np.append(self.threshold, np.full(len(children), MAX_BINS, np.uint8))
         self.left = np.append(self.left, children)
-        self.shares = np.vstack([self.shares, choices["shares"][found, 1:].reshape(-1, self.shares.shape[1])])
+        self.is_open = np.append(self.is_open, np.count_nonzero(child_shares, axis=1) > 1)
         self.levels += 1
+        return np.vstack([shares, child_shares])
 
 
 def times_drawn(lots: np.ndarray) -> np.ndarray:
@@ -70,11 +73,11 @@ def count_classes(
     tree: ForestTree, draw: int, tried: np.ndarray, bin_counts: np.ndarray, blocks: Sequence[Block]
 ) -> np.ndarray:
     """The drawn rows by open leaf, ``tried`` feature, bin and class, as one flat array in that order."""
-    classes, widths = tree.shares.shape[1], bin_counts[tried]
+    widths = bin_counts[tried]
     first_bin = widths.cumsum().reshape(widths.shape) - widths
     position = np.full(len(tree.left), -1)
-    position[tree.open_leaves()] = np.arange(len(tried))
-    counts = np.zeros(widths.sum() * classes, dtype=np.int32)
+    position[tree.is_open] = np.arange(len(tried))
+    counts = np.zeros(widths.sum() * CLASSES, dtype=np.int32)
     for block in blocks:
         lots = block.lots(draw)
         rows = np.flatnonzero(lots >= _POISSON[0])
@@ -83,19 +86,14 @@ def count_classes(
         times, labels = times_drawn(lots.take(rows)), block.labels.take(rows)
         for features, first_bins in zip(tried.T * len(lots), first_bin.T):
             bins = first_bins.take(leaf) + block.bins.ravel().take(features.take(leaf) + rows)
-            np.add.at(counts, bins * classes + labels, times)
+            np.add.at(counts, bins * CLASSES + labels, times)
     return counts
 
 
-def choice_type(classes: int) -> np.dtype:
-    """A split, and the class shares of its node, its left side and its right side."""
-    return np.dtype([("feature", "u1"), ("threshold", "u1"), ("shares", "f4", (3, classes))])
-
-
 def choose_splits(counts: np.ndarray, tried: np.ndarray, bin_counts: np.ndarray) -> np.ndarray:
     """For each leaf in ``count_classes``, the first split with the least Gini impurity."""
     widths = bin_counts[tried].ravel()
-    counts = counts.reshape(widths.sum(), -1).T.astype(np.float64, order="C")
+    counts = counts.reshape(-1, CLASSES).T.astype(np.float64, order="C")
     starts = widths.cumsum() - widths
     running = counts.cumsum(axis=1)
     left = running - np.repeat((running - counts)[:, starts], widths, axis=1)
@@ -107,10 +105,10 @@ def choose_splits(counts: np.ndarray, tried: np.ndarray, bin_counts: np.ndarray)
         winners = np.flatnonzero(purity == np.repeat(highest, np.diff(leaf_starts, append=len(purity))))
         best = winners[np.searchsorted(winners, leaf_starts)]
         sides = np.stack([left[:, best] + right[:, best], left[:, best], right[:, best]]).transpose(2, 0, 1)
-        shares = np.nan_to_num(sides / sides.sum(axis=2, keepdims=True), nan=1 / len(counts))
+        shares = np.nan_to_num(sides / sides.sum(axis=2, keepdims=True), nan=1 / CLASSES)
 
     candidate = np.searchsorted(starts, best, "right") - 1
-    choices = np.empty(len(tried), choice_type(len(counts)))
+    choices = np.empty(len(tried), CHOICE)
     choices["feature"], choices["shares"] = tried.ravel()[candidate], shares
     choices["threshold"] = np.where(highest > 0, best - starts[candidate], MAX_BINS)
     return choices

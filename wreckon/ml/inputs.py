@@ -11,6 +11,7 @@ from wreckon.operators.columns import all_present
 from wreckon.operators.counts import count_by
 from wreckon.operators.features import with_calendar
 from wreckon.operators.ranking import number_rows
+from wreckon.operators.skew import broadcast_if_small
 from wreckon.schema import ROAD_FLAGS, ROW_ID, SEVERITIES, WEATHER_READINGS
 
 CATEGORY = "sunrise_sunset"
@@ -53,7 +54,8 @@ def fit_category_codes(cases: DataFrame) -> DataFrame:
 def encode_cases(cases: DataFrame, codes: DataFrame | None) -> DataFrame:
     """The features of ``complete_cases`` as doubles; ``codes`` is ``None`` if there is no category."""
     if codes is not None:
-        cases = cases.join(codes, CATEGORY).withColumn(CATEGORY, F.col("code")).select(*cases.columns)
+        coded = cases.join(broadcast_if_small(codes), CATEGORY)
+        cases = coded.withColumn(CATEGORY, F.col("code")).select(*cases.columns)
     return cases.withColumns({name: F.col(name).cast("double") for name in present_features(cases)})
 
 

@@ -6,7 +6,6 @@ evaluated on Arrow batches. This works on streams too.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import groupby
 from typing import Protocol
 
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wreckon.arrays import BATCH_ROWS, column_matrix, larger_batches, with_arrays
+from wreckon.arrays import Batches, column_matrix, larger_batches, with_arrays
 from wreckon.ml.inputs import FEATURES, PROBABILITIES
 from wreckon.ml.trees import BoostedModel, add_leaf_values, log_softmax
 from wreckon.schema import ddl
@@ -43,8 +42,8 @@ def predict(rows: DataFrame, model: Classifier) -> DataFrame:
     """Replace the features by ``prediction``, the lowest likeliest class, and ``p0`` to ``p3``."""
     keep = non_features(rows)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in larger_batches(batches, BATCH_ROWS):
+    def score(batches: Batches) -> Batches:
+        for batch in larger_batches(batches):
             chances = model.probabilities(batch)
             prediction = chances.argmax(axis=0).astype(np.int32)
             yield with_arrays(batch, keep, {"prediction": prediction, **dict(zip(PROBABILITIES, chances))})
@@ -56,8 +55,8 @@ def predict(rows: DataFrame, model: Classifier) -> DataFrame:
 def loss_by_round(rows: DataFrame, model: BoostedModel) -> DataFrame:
     """The mean log loss on labelled rows after each boosting round, all in one pass."""
 
-    def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in larger_batches(batches, BATCH_ROWS):
+    def losses(batches: Batches) -> Batches:
+        for batch in larger_batches(batches):
             x, labels = column_matrix(batch, model.features), column_matrix(batch, ["label"])
             margins, sums = np.zeros((model.classes, batch.num_rows)), []
             for number, trees in groupby(model.trees, key=lambda tree: tree.boost_round):

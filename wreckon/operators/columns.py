@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
 
+from wreckon.runtime import small_frame
 from wreckon.schema import ROW_ID
 
 
@@ -54,6 +55,12 @@ def stack_values(
     return alike.unpivot(list(keep), None, "column_name", "value").where(F.col("value").isNotNull())
 
 
+def with_every_column(figures: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add a row with ``n`` 0 and nulls for each of ``columns`` that has no row in ``figures``."""
+    names = small_frame(figures.sparkSession, zip(columns), "column_name string")
+    return names.join(figures, "column_name", "left").fillna({"n": 0})
+
+
 def per_column(frame: DataFrame, measures: dict[str, dict[str, Column]]) -> DataFrame:
     """One row per ``column_name`` with its aggregates, all computed in a single pass.
 

@@ -10,7 +10,8 @@ from wreckon.functions.reports import is_severe, place_label
 from wreckon.functions.times import DAY_NAMES
 from wreckon.operators.columns import all_present
 from wreckon.operators.ranking import top_ranked
-from wreckon.runtime import materialize, small_frame
+from wreckon.operators.skew import broadcast_if_small
+from wreckon.runtime import materialize, materialize_small, small_frame
 
 TOP_LIST = 15
 HOURS = range(24)
@@ -37,7 +38,8 @@ def top_values(reports: DataFrame, key: str, limit: int = TOP_LIST) -> DataFrame
 
 def keep_top_categories(reports: DataFrame, key: str, limit: int) -> DataFrame:
     """The reports whose ``key`` is one of its ``limit`` commonest values."""
-    return reports.join(top_values(reports, key, limit).select(key), key, "left_semi")
+    leaders = materialize_small(top_values(reports, key, limit).select(key))
+    return reports.join(broadcast_if_small(leaders), key, "left_semi").select(*reports.columns)
 
 
 def _all_weekdays(counts: DataFrame) -> DataFrame:

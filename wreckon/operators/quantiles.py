@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wreckon.runtime import materialize
+from wreckon.operators.skew import broadcast_if_small
+from wreckon.runtime import materialize_small
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -51,7 +52,7 @@ def _narrow(buckets: DataFrame, search: Sequence[str], position: Column) -> Data
     offset, low, high = position - F.col("_before"), F.col("_low"), F.col("_high")
     value = F.when((offset == 0) | (low == high), low).when(offset == F.col("_size") - 1, high)
     holding = buckets.where(_in_bucket(position))
-    return materialize(holding.select(*search, offset.alias("_offset"), low, high, value.alias("value")))
+    return materialize_small(holding.select(*search, offset.alias("_offset"), low, high, value.alias("value")))
 
 
 def locate_ranks(values: DataFrame, keys: Sequence[str], ranks: Ranks) -> DataFrame:
@@ -78,7 +79,7 @@ def order_statistics(values: DataFrame, keys: Sequence[str], ranks: Ranks) -> Da
     coarse_values = values.select(*keys, value).withColumn("_coarse", coarse_bucket(value))
     share = (value - F.col("_low")) / (F.col("_high") - F.col("_low"))
     while not (unsettled := passes[-1].where(value.isNull()).drop("value")).isEmpty():
-        near = coarse_values.join(unsettled, [*keys, "_coarse"])
+        near = coarse_values.join(broadcast_if_small(unsettled), [*keys, "_coarse"])
         near = near.where(value.between(F.col("_low"), F.col("_high")))
         buckets = _count_buckets(near, [*search, "_offset"], F.floor(share * _SUBDIVISIONS))
         passes.append(_narrow(buckets, search, F.col("_offset")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wreckon.operators.quantiles import Ranks, coarse_bucket, locate_ranks, order_statistics
 from wreckon.operators.ranking import number_rows
+from wreckon.operators.skew import broadcast_if_small
 from wreckon.schema import DEFAULT_SEED, ROW_ID
 
 WORKING_SET_ROWS = 500_000
@@ -64,7 +65,7 @@ def sample_exact(
     ticket = F.shiftrightunsigned(lottery_ticket("sample", seed), 1)
     ends = locate_ranks(rows.select(*within, ticket.alias("value")), within, _last_taken(F.lit(size)))
     ends = ends.select(*within, F.struct("_coarse", "_offset").alias("_end"))
-    bounded = rows.join(ends, list(within)) if within else rows.withColumn("_end", ends.scalar())
+    bounded = rows.join(broadcast_if_small(ends), list(within)) if within else rows.withColumn("_end", ends.scalar())
     bucket, last_bucket = F.col("_bucket"), F.col("_end._coarse")
     offset = F.row_number().over(Window.partitionBy(*within, bucket).orderBy(ticket, ROW_ID)) - 1
     return (

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.functions.numbers import number_label, rounded_ratio, total
-from wreckon.runtime import small_frame
+from wreckon.operators.skew import broadcast_if_small
+from wreckon.runtime import materialize_small, small_frame
 
 CELL = ("year", "state", "severity")
 SELECTION_SCHEMA = (
@@ -79,7 +80,7 @@ def match_selections(rows: DataFrame, selections: DataFrame, carry: Sequence[str
     )
     severity = F.col("severity")
     in_range = severity.between(F.coalesce("severity_lo", severity), F.coalesce("severity_hi", severity))
-    matched = lookups.join(listed, ["_year", "_state"]).where(in_range)
+    matched = lookups.join(broadcast_if_small(materialize_small(listed)), ["_year", "_state"]).where(in_range)
     return matched.drop("_year", "_state", "severity_lo", "severity_hi")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from wreckon.functions.reports import place_label
-from wreckon.operators.columns import data_columns, named, per_column
+from wreckon.operators.columns import data_columns, named, with_every_column
 from wreckon.operators.quantiles import QUARTILES
 from wreckon.operators.selections import CELL, match_selections, selectable
 
@@ -19,39 +19,52 @@ NAME_COLUMNS = ("city", "street", "weather_condition")
 # 2^14 registers give distinct counts a standard error of 0.8%, in at most 16 KB per sketch.
 _REGISTER_BITS = 14
 
+_TASKS_PER_MERGE = 512
 
-def approximate_quartiles(table: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Quartiles of each numeric column: values whose rank is off by at most ``rank_error * n``."""
 
-    def summary(value: Column) -> dict[str, Column]:
-        quartiles = F.percentile_approx(value, list(QUARTILES.values()), math.ceil(1 / rank_error))
-        return {"n": F.count(value), "quartiles": quartiles}
+def _merge_group() -> Column:
+    """Every task makes its own sketches. They merge in groups first, so that no task gets them all."""
+    return F.floor(F.spark_partition_id() / _TASKS_PER_MERGE).alias("_merge_group")
 
-    columns = data_columns(table, NumericType)
-    summaries = per_column(table, {name: summary(named(name).cast("double")) for name in columns})
-    quartiles = [F.col("quartiles")[position].alias(name) for position, name in enumerate(QUARTILES)]
-    return summaries.select("column_name", "n", *quartiles)
 
+def _column_sketches(table: DataFrame, sketches: dict[str, Column]) -> DataFrame:
+    """Rows of ``column_name``, ``sketch`` and the number ``n`` of values in it, still to be merged."""
+    cells = [F.struct(F.count(named(c)).alias("n"), sketch.alias("sketch")).alias(c) for c, sketch in sketches.items()]
+    stacked = table.groupBy(_merge_group()).agg(*cells).unpivot("_merge_group", None, "column_name", "cell")
+    return stacked.select("column_name", "cell.*")
 
-def frequent_values(
-    table: DataFrame, columns: Sequence[str] = NAME_COLUMNS, share: float = 0.002
-) -> DataFrame:
+
+def approximate_quartiles(table: DataFrame, rank_error: float = 0.001) -> DataFrame:
+    """Quartiles of each numeric column: values whose rank is off by at most ``rank_error * n``.
+
+    A KLL sketch of size ``k`` misses a rank by about ``1 / k``, so this size leaves a wide margin.
+    """
+    size = math.ceil(8 / rank_error)
+    sketches = {c: F.kll_sketch_agg_double(named(c).cast("double"), size) for c in data_columns(table, NumericType)}
+    merged = _column_sketches(table, sketches).groupBy("column_name").agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", size).alias("sketch")
+    )
+    quartiles = [
+        F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(p))).alias(name)
+        for name, p in QUARTILES.items()
+    ]
+    return with_every_column(merged.select("column_name", "n", *quartiles), list(sketches))
+
+
+def frequent_values(table: DataFrame, columns: Sequence[str] = NAME_COLUMNS, share: float = 0.002) -> DataFrame:
     """Every value with at least ``share`` of its column, and none with less than half of that.
 
     A frequent-items sketch with ``k`` counters miscounts by less than ``3.5 / k`` of the values.
     It is sized to keep that under a quarter of ``share``, the margin on each side of the cut-off.
     """
-    reported = math.ceil(2 / share)
-    counters = math.ceil(16 / share)
-
-    def summary(value: Column) -> dict[str, Column]:
-        leaders = F.call_function("approx_top_k", value, F.lit(reported + 1), F.lit(counters))
-        return {"n_values": F.count(value), "leaders": leaders}
-
-    summaries = per_column(table, {name: summary(named(name)) for name in columns})
-    leaders = summaries.select("column_name", F.inline("leaders").alias("frequent_value", "approx_n"), "n_values")
-    frequent = F.col("approx_n") >= 0.75 * share * F.col("n_values")
-    return leaders.where(F.col("frequent_value").isNotNull() & frequent)
+    counters, reported = F.lit(math.ceil(16 / share)), F.lit(math.ceil(2 / share) + 1)
+    sketches = {name: F.call_function("approx_top_k_accumulate", named(name), counters) for name in columns}
+    merged = F.call_function("approx_top_k_combine", "sketch", counters)
+    leaders = _column_sketches(table, sketches).groupBy("column_name").agg(
+        F.call_function("approx_top_k_estimate", merged, reported).alias("leaders"), F.sum("n").alias("n_values")
+    )
+    listed = leaders.select("column_name", F.inline("leaders").alias("frequent_value", "approx_n"), "n_values")
+    return listed.where(F.col("frequent_value").isNotNull() & (F.col("approx_n") >= 0.75 * share * F.col("n_values")))
 
 
 def coverage_summaries(reports: DataFrame) -> DataFrame:
@@ -59,12 +72,13 @@ def coverage_summaries(reports: DataFrame) -> DataFrame:
 
     def sketch(text: Column) -> Column:
         # The sketch would skip empty text, which is a value here.
-        return F.hll_sketch_agg(F.concat(F.lit("="), text), _REGISTER_BITS)
+        return F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), _REGISTER_BITS)
 
-    return selectable(reports).groupBy(*CELL).agg(
-        F.count("*").alias("n"),
-        sketch(F.col("city")).alias("cities"),
-        sketch(place_label()).alias("places"),
+    parts = selectable(reports).groupBy(*CELL, _merge_group()).agg(
+        F.count("*").alias("n"), sketch(F.col("city")).alias("cities"), sketch(place_label()).alias("places")
+    )
+    return parts.groupBy(*CELL).agg(
+        F.sum("n").alias("n"), F.hll_union_agg("cities").alias("cities"), F.hll_union_agg("places").alias("places")
     )
 
 

@@ -1,4 +1,4 @@
-"""A join that spreads keys with very many rows over several tasks."""
+"""Joins on keys with very many rows: without a shuffle if the other side is small, or else salted."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wreckon.runtime import small_frame
 
+MAX_BROADCAST_ROWS = 500_000
 TASK_ROWS = 1_000_000
 
 # Bounds the broadcast list. A key that misses it is still joined in full, and holds less than
@@ -16,6 +17,15 @@ TASK_ROWS = 1_000_000
 MAX_HOT_KEYS = 50_000
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a stored, narrow table for broadcast once a check of its length allows that.
+
+    A longer one is joined by a shuffle, in which adaptive execution splits the oversized partitions.
+    """
+    is_small = lookup.select().offset(MAX_BROADCAST_ROWS).isEmpty()
+    return F.broadcast(lookup) if is_small else lookup
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,

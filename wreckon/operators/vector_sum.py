@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructType
 
-from wreckon.arrays import binary_row, from_binary
+from wreckon.arrays import Batches, binary_row, from_binary
 
 FAN_IN = 32
 
-Batches = Iterator[pa.RecordBatch]
+_TOTAL = StructType().add("total", BinaryType())
 
 
 def sum_vectors(
@@ -42,8 +42,8 @@ def sum_vectors(
     def partial_sums(batches: Batches) -> Iterator[np.ndarray]:
         return (from_binary(cell, np.float64) for batch in batches for cell in batch.column(0))
 
-    totals = rows.mapInArrow(summed(vectors), "total binary")
+    totals = rows.mapInArrow(summed(vectors), _TOTAL)
     while partitions > FAN_IN:
         partitions = -(-partitions // FAN_IN)
-        totals = totals.repartition(partitions).mapInArrow(summed(partial_sums), "total binary")
+        totals = totals.repartition(partitions).mapInArrow(summed(partial_sums), _TOTAL)
     return sum(partial_sums(totals.toArrow().to_batches()), np.zeros(length))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
 from wreckon.functions.reports import MAINLAND, coordinate_status
-from wreckon.operators.cleaning import audit_cleaning, audit_times, copy_groups, drop_unused, parse_times
+from wreckon.operators.cleaning import audit_cleaning, audit_times, copy_groups, drop_unused, parse_times, within_box
 from wreckon.operators.columns import data_columns
 from wreckon.operators.features import with_derived_features
 from wreckon.operators.imputation import impute
@@ -15,7 +15,7 @@ from wreckon.operators.sketches import approximate_quartiles, frequent_values
 from wreckon.plans.cleaning import CLEANED, run_cleaning
 from wreckon.schema import LAT, LNG, ROW_ID
 from wreckon.sources.store import ResultStore
-from wreckon.sources.tables import read_accidents
+from wreckon.sources.tables import read_accidents, read_table
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartiles of each numeric column from a single pass, off by at most 0.05% in rank."""
+    """Quartiles of each numeric column from a single pass, off by at most 0.1% in rank."""
     return approximate_quartiles(read_accidents(spark, data_dir))
 
 
@@ -48,6 +48,11 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_times(read_accidents(spark, data_dir))
 
 
+def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports without the columns that no analysis uses."""
+    return drop_unused(read_accidents(spark, data_dir))
+
+
 def _imputed(spark: SparkSession, data_dir: str, *kinds: type[DataType]) -> DataFrame:
     reports = drop_unused(parse_times(read_accidents(spark, data_dir)))
     return impute(reports.select(ROW_ID, *data_columns(reports, *kinds)))
@@ -73,6 +78,11 @@ def coordinate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_accidents(spark, data_dir).select(ROW_ID, LAT, LNG, coordinate_status().alias("status"))
 
 
+def filter_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positions of the reports whose raw coordinates lie inside the mainland box."""
+    return within_box(read_table(spark, data_dir, "accidents"), MAINLAND).select(ROW_ID, LAT, LNG)
+
+
 def clean_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports with times parsed, unused columns dropped, gaps filled and repeats merged."""
     return run_cleaning(read_accidents(spark, data_dir), ResultStore.scratch(spark, "cleaning")).read(CLEANED)

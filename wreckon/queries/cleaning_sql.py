@@ -59,6 +59,8 @@ SELECT row_id, {each("p.{0}", TIME_COLUMNS)},
     {each("(r.{0} IS NOT NULL AND p.{0} IS NULL)::INT", TIME_COLUMNS, " + ")} AS n_invalid
 FROM reports r JOIN parsed p USING (row_id)"""
 
+DROP_COLUMNS = f"WITH {REPORTS} SELECT row_id, {', '.join(KEPT)} FROM reports"
+
 IMPUTE_MEDIAN = _imputed([name for name in KEPT if name in NUMERIC])
 
 IMPUTE_MODE = _imputed([name for name in KEPT if name not in (*NUMERIC, *TIME_COLUMNS)])
@@ -76,6 +78,8 @@ SELECT row_id, start_lat, start_lng,
         WHEN {IN_MAINLAND} THEN 'inside' ELSE 'outside' END AS status
 FROM reports"""
 
+FILTER_BOUNDS = f"SELECT row_id, start_lat, start_lng FROM accidents WHERE {IN_MAINLAND}"
+
 CLEAN_ACCIDENTS = f"WITH {CLEANED} SELECT * FROM cleaned"
 
 CLEAN_ACCIDENTS_IN_BOUNDS = f"{CLEAN_ACCIDENTS} WHERE {IN_MAINLAND}"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckon.geo.heat import selection_map_samples
+from wreckon.operators.counts import keep_top_categories
 from wreckon.operators.features import with_calendar
 from wreckon.operators.histograms import round_width_histograms
 from wreckon.operators.selections import (
@@ -15,7 +16,7 @@ from wreckon.operators.selections import (
     match_selections,
     selectable,
 )
-from wreckon.operators.severity import by_top_weather
+from wreckon.operators.severity import TOP_CONDITIONS, by_top_weather
 from wreckon.operators.sketches import coverage_summaries, estimate_coverage
 from wreckon.plans.dashboard import PANELS, run_dashboard
 from wreckon.queries.loading import prepared_table
@@ -60,6 +61,12 @@ def selection_heat_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection_map_samples(_dated(spark, data_dir), read_selections(spark, data_dir))
 
 
+def top_weather_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports behind ``severity_by_weather``: those in the ten commonest weather conditions."""
+    covered = selectable(_dated(spark, data_dir)).select(ROW_ID, "weather_condition", "severity")
+    return keep_top_categories(covered, "weather_condition", TOP_CONDITIONS)
+
+
 def severity_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports by severity for the ten commonest weather conditions, under the default selection."""
     return by_top_weather(selectable(_dated(spark, data_dir)))

@@ -80,6 +80,11 @@ ranks AS (
 SELECT weather_condition, severity, count(*) AS n, weather_rank
 FROM kept JOIN ranks USING (weather_condition) WHERE weather_rank <= 10 GROUP BY ALL"""
 
+TOP_WEATHER_REPORTS = f"""
+WITH {DATED}
+SELECT row_id, weather_condition, severity FROM dated
+SEMI JOIN ({SEVERITY_BY_WEATHER}) USING (weather_condition, severity) WHERE year IS NOT NULL"""
+
 DASHBOARD_TOTALS = f"""
 WITH {DATED}
 SELECT grouping(year, state, severity)::INT AS total_level, year, state, severity,

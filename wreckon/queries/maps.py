@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wreckon.geo.black_spots import black_spots_by_year, compare_settings, rank_black_spots
+from wreckon.geo.black_spots import black_spots_by_year, compare_settings, members, rank_black_spots
 from wreckon.geo.dbscan import dbscan
 from wreckon.geo.heat import map_sample, smoothed_grid, tile_pyramid
 from wreckon.geo.neighborhoods import count_neighbors, same_day_pairs
@@ -55,6 +55,11 @@ def dbscan_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return dbscan(_as_stored(spark, data_dir)).labelled_rows().select(ROW_ID, "cluster_id", "is_core")
 
 
+def hotspot_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of the black-spot map, from coordinates as reported, so that no filling makes one."""
+    return members(dbscan(_as_stored(spark, data_dir)))
+
+
 def approx_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``dbscan_hotspots`` with 10% slack on the radius, at a cost that density does not raise."""
     return dbscan(_as_stored(spark, data_dir), slack=0.1).labelled_rows().select(ROW_ID, "cluster_id", "is_core")

@@ -76,6 +76,10 @@ FROM located a JOIN located b ON a.started::DATE = b.started::DATE AND a.row_id
 
 DBSCAN_HOTSPOTS = f"WITH RECURSIVE {clustered('accidents')} SELECT row_id, cluster_id, is_core FROM labelled"
 
+HOTSPOT_MEMBERS = f"""
+WITH RECURSIVE {clustered("accidents")}
+SELECT row_id, start_lat, start_lng, cluster_id FROM labelled WHERE cluster_id >= 0"""
+
 HOTSPOT_RANKING = f"""
 WITH RECURSIVE {DATED}, {clustered("dated")},
 members AS (SELECT labelled.*, severity, place FROM labelled JOIN dated USING (row_id) WHERE cluster_id >= 0),

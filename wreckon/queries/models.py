@@ -105,6 +105,11 @@ def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return loss_by_round(_labelled(spark, data_dir), saved_model(spark, data_dir))
 
 
+def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's accuracy and weighted F1 over all complete reports, in one row."""
+    return metrics.overall_scores(_outcomes(spark, data_dir))
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted severity classes for the saved model."""
     return metrics.confusion_cells(_outcomes(spark, data_dir))

@@ -48,7 +48,7 @@ def class_scores(table: str, group: str) -> str:
     FROM {table}, range(4) t(c) WHERE label IS NOT NULL GROUP BY {group}, c HAVING support + predicted > 0"""
 
 
-OVERALL_SCORES = """sum(support)::BIGINT AS n, sum(hits) / sum(support) AS accuracy,
+OVERALL_SCORES = """coalesce(sum(support), 0)::BIGINT AS n, sum(hits) / sum(support) AS accuracy,
     sum(f * support) / sum(support) AS weighted_f1"""
 
 _SCORED = f"WITH RECURSIVE {DATED}, {scored('dated', 'row_id')}"
@@ -100,6 +100,9 @@ weights AS (
 SELECT boost_round, count(*) AS n, avg(-ln(e[severity] / list_sum(e))) AS log_loss
 FROM weights JOIN complete USING (row_id) WHERE severity BETWEEN 1 AND 4 GROUP BY boost_round"""
 
+MODEL_SCORES = f"""{_SCORED}
+SELECT {OVERALL_SCORES} FROM ({class_scores("(SELECT *, 0 AS whole FROM scored)", "whole")})"""
+
 CONFUSION_MATRIX = f"""{_SCORED},
 outcomes AS (SELECT row_id, label, prediction FROM scored WHERE label IS NOT NULL),
 classes AS (SELECT label AS c FROM outcomes UNION SELECT prediction FROM outcomes)

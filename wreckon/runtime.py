@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -15,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wreckon.sources.folders import Folder
+from wreckon.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of each column expression dominates planning of wide tables.
@@ -28,9 +31,11 @@ SESSION_SETTINGS = {
 }
 
 MAX_PARALLEL_ACTIONS = 8
+MAX_LOCAL_ROWS = 20_000
 
 _scratch_roots: dict[str, str] = {}
 _scratch_lock = threading.Lock()
+_scope: ContextVar[str] = ContextVar("scratch_scope")
 
 
 def build_session(
@@ -65,8 +70,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     shared = shared_folder(spark)
     with _scratch_lock:
         if shared not in _scratch_roots:
-            _scratch_roots[shared] = Folder(spark, shared).make_temporary("wreckon").path
-    return f"{_scratch_roots[shared]}/{purpose}-{uuid.uuid4().hex[:12]}"
+            _scratch_roots[shared] = TemporaryFolder(spark, shared).path
+    return f"{_scope.get(_scratch_roots[shared])}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made in this block when it ends, for work that repeats without end."""
+    with closing(TemporaryFolder(spark, shared_folder(spark))) as folder:
+        outer = _scope.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -81,6 +97,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_small(frame: DataFrame) -> DataFrame:
+    """As ``materialize``, for a result that is expected to be small. If it is, nothing is written."""
+    head = frame.limit(MAX_LOCAL_ROWS + 1).toArrow()
+    if head.num_rows > MAX_LOCAL_ROWS:
+        return materialize(frame)
+    return frame.sparkSession.createDataFrame(head, frame.schema)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """As ``materialize``, but in Spark's row format, which suits rows that are large blobs."""
     spark = frame.sparkSession
@@ -99,7 +123,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, and return their results in the given order."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 

@@ -69,10 +69,6 @@ def _header_columns() -> Column:
     return F.transform("header", lambda name: F.coalesce(aliases[F.lower(name)], F.lower(name)))
 
 
-def _known_columns() -> Column:
-    return F.array_intersect(_header_columns(), F.lit(list(REPORT_COLUMNS)))
-
-
 def _bound_records(csv: CsvRecords, *file_columns: str) -> DataFrame:
     """The records with their ``fields``, their ``surplus`` of fields, and their file's layout.
 
@@ -119,12 +115,6 @@ def reports_in_load_order(csv: CsvRecords) -> DataFrame:
     return _accepted(records, (F.col("n_earlier") + F.col("record_no")).alias(ROW_ID), *ORIGIN)
 
 
-def absent_columns(csv: CsvRecords) -> list[str]:
-    """The report columns that no file has."""
-    present = {name for (name,) in csv.files.select(F.explode(_known_columns())).distinct().collect()}
-    return [name for name in REPORT_COLUMNS if name not in present]
-
-
 def rejected_records(csv: CsvRecords) -> DataFrame:
     """The records with more fields than their header, as written, for quarantine."""
     records = csv.with_file_columns("file_id", F.size("header").alias("n_header_fields"))
@@ -148,7 +138,7 @@ def audit_files(csv: CsvRecords) -> DataFrame:
         "bad_values": F.sum(F.when(surplus <= 0, misfits("boolean") + misfits("int") + misfits("double"))),
     }
     counts = _bound_records(csv).groupBy("file_path").agg(*[c.alias(name) for name, c in findings.items()])
-    known = F.size(_known_columns())
+    known = F.size(F.array_intersect(_header_columns(), F.lit(list(REPORT_COLUMNS))))
     files = csv.files.select(
         "file_path",
         "file_id",

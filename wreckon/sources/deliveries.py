@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wreckon.arrays import Batches
 from wreckon.sources.folders import Folder
 
 
@@ -23,7 +22,7 @@ def land_files(deliveries: DataFrame, folder: str) -> None:
 
     # Spark's writer cannot name files and needs a subfolder for each, which is slow to make and to
     # list. A folder that executors have mounted can take plain files instead.
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> Batches:
         for batch in batches:
             for file_id, text in zip(*batch.columns):
                 unfinished = Path(mounted, f".{uuid.uuid4().hex}")

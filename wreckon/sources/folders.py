@@ -43,9 +43,17 @@ class Folder:
         with closing(self._files.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def make_temporary(self, prefix: str) -> Folder:
-        """Make a uniquely named subfolder, which is removed when this application exits."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._at(name))
-        self._files.deleteOnExit(self._at(name))
-        return Folder(self.spark, f"{self.path}/{name}")
+
+class TemporaryFolder(Folder):
+    """A new folder with a unique name, removed when it is closed or else when the application exits."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/wreckon-{uuid.uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        self._files.mkdirs(self._made)
+        self._files.deleteOnExit(self._made)
+
+    def close(self) -> None:
+        """Remove the folder that this object made."""
+        self._files.delete(self._made, True)
+        self._files.cancelDeleteOnExit(self._made)

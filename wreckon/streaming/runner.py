@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from wreckon.operators.columns import nan_to_null
-from wreckon.runtime import small_frame
+from wreckon.runtime import scratch_scope, small_frame
 from wreckon.schema import FEED_TYPES, ddl
 from wreckon.sources.store import Draft, ResultStore
 
@@ -88,7 +88,7 @@ class StreamJob:
             # Published just before a stop. The batch is only run so that its state is saved.
             batch.write.format("noop").mode("append").save()
             return
-        with self.store.publish(batch_id + 1) as commit:
+        with scratch_scope(self.store.spark), self.store.publish(batch_id + 1) as commit:
             self.write(commit, batch)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
