@@ -58,7 +58,7 @@ AWKWARD_VALUES = {
         "2021-07-05T17:00:00",
     ],
     "end_time": [None, "2021-03-14 03:30:00", "2021-11-07 02:00:00", "2019-01-01 00:00:00", "never"],
-    "street": [None, "", "Elm St", "elm st", "Élan Rd", "\U0001f697 Way", "Ａ Way"],
+    "street": [None, "", "Elm St", "elm st", "Élan Rd", "\N{AUTOMOBILE} Way", "\N{FULLWIDTH DIGIT ONE} Way"],
     "city": [None, "", "Northam", "Northam ", "Zed", *[f"Town {number}" for number in range(20)]],
     "state": [None, "", "AA", "AA", "aa", "BB", "*"],
     "temperature_f": [None, NAN, -40.0, -0.3, 0.0, 32.0, 60.1, 200.0],

@@ -26,6 +26,8 @@ from wreckon.sources.csv_reports import (
     infer_columns,
     reports_in_load_order,
 )
+from wreckon.sources.deliveries import land_files
+from wreckon.sources.folders import Folder
 
 DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
@@ -160,6 +162,13 @@ def test_one_file_is_cut_rightly_across_many_splits(spark, tmp_path, settings, l
     assert [tuple(row) for row in found.collect()] == list(enumerate(records, start=1))
 
 
+def test_files_land_with_their_ids_on_storage_that_is_not_mounted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "mounted_path", lambda folder: None)
+    land_files(small_frame(spark, FLAWED_FILES.items(), "file_id bigint, csv_text string"), f"{tmp_path}/in")
+    loaded = reports_in_load_order(read_csv(spark, f"{tmp_path}/in")).orderBy("row_id").drop("row_id", "file_path")
+    assert [tuple(row) for row in loaded.collect()] == expected_reports(FLAWED_FILES)
+
+
 def test_rejected_records_are_quarantined_as_written(tmp_path, store):
     run = run_ingest(write_files(tmp_path / "in", {"one.csv": FLAWED_FILES[1]}), store)
     (rejected,) = run.read("rejected_records").collect()

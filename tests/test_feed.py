@@ -133,8 +133,8 @@ def test_merging_ignores_older_and_repeated_messages(store, history_and_feeds):
     load_accidents(history, store)
     for feed in feeds:
         merge_messages(feed, store)
-    merged = store.read("accidents").select("accident_id", "state", "outcome")
-    assert sorted(map(tuple, merged.collect())) == [("A", "AA", "kept"), ("B", None, "updated"), ("C", "CC", "inserted")]
+    merged = store.read("accidents").select("accident_id", "state", "outcome").collect()
+    assert sorted(map(tuple, merged)) == [("A", "AA", "kept"), ("B", None, "updated"), ("C", "CC", "inserted")]
     assert column(store.read("quarantined_reports"), "row_id") == [4]
     assert column(store.read("quarantined_messages"), "message_id", "message_id") == [4]
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import SELECTIONS, awkward_rows, column, reports
+from tests.comparing import physical_plan
 from wreckon.functions.reports import has_coordinates
 from wreckon.geo.heat import map_sample, selection_map_samples
 from wreckon.operators.features import with_calendar
@@ -61,9 +62,9 @@ def test_order_statistics_keep_all_bits_of_large_integers(spark):
 
 
 def test_quantiles_of_very_many_groups(spark):
-    table = spark.range(36_000).selectExpr("id % 6000 AS name", "1e6 + id * 1e-3 AS value")
+    table = spark.range(72_000).selectExpr("id % 12000 AS name", "1e6 + id * 1e-3 AS value")
     medians = dict(exact_quantiles(table, ["name"], {"median": 0.5}).collect())
-    assert medians == pytest.approx({name: 1e6 + (name + 15_000) * 1e-3 for name in range(6000)}, rel=1e-14)
+    assert medians == pytest.approx({name: 1e6 + (name + 30_000) * 1e-3 for name in range(12_000)}, rel=1e-14)
 
 
 def test_rows_are_numbered_across_ranges_and_within_groups(spark, settings):
@@ -128,16 +129,15 @@ def test_salting_spreads_a_hot_key_without_changing_the_join(spark, settings, ho
 
 
 @pytest.mark.parametrize("size", [MAX_BROADCAST_ROWS, MAX_BROADCAST_ROWS + 1])
-def test_only_a_short_lookup_is_broadcast(spark, settings, capsys, size):
+def test_only_a_short_lookup_is_broadcast(spark, settings, size):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    spark.range(10).join(broadcast_if_small(spark.range(size)), "id").explain()
-    assert ("BroadcastHashJoin" in capsys.readouterr().out) == (size <= MAX_BROADCAST_ROWS)
+    joined = spark.range(10).join(broadcast_if_small(spark.range(size)), "id")
+    assert ("BroadcastHashJoin" in physical_plan(joined)) == (size <= MAX_BROADCAST_ROWS)
 
 
-def test_versions_are_thinned_before_the_shuffle(spark, capsys):
+def test_versions_are_thinned_before_the_shuffle(spark):
     latest = latest_per_key(spark.range(1000).selectExpr("id % 2 AS key", "id AS version"), ["key"], ["version"])
-    latest.explain()
-    assert "1, Partial" in capsys.readouterr().out
+    assert "1, Partial" in physical_plan(latest)
     assert sorted(map(tuple, latest.collect())) == [(0, 998), (1, 999)]
 
 

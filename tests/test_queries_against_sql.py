@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from tests.builders import write_data_folder
-from tests.comparing import assert_same_table, run_sql
+from tests.comparing import assert_same_table, physical_plan, run_sql
 
 MODULES = ("loading", "cleaning", "exploration", "dashboard", "maps", "models", "streams")
 
@@ -32,10 +33,22 @@ def tables(request, spark, data_dir, tmp_path_factory) -> str:
     return write_data_folder(spark, tmp_path_factory.mktemp(request.param), *sizes)
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, tables):
+    """The plan and rows of each selected query. One alone leaves most cores idle, so several run at once."""
+
+    def run(query):
+        result = query(spark, tables)
+        return physical_plan(result), result.toArrow()
+
+    selected = [test.callspec.params["query"] for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {query: pool.submit(run, query) for query in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), _queries_with_sql())
-def test_query_matches_sql(spark, tables, query, sql, capsys):
-    result = query(spark, tables)
-    result.explain()
-    plan = capsys.readouterr().out
+def test_query_matches_sql(tables, outcomes, query, sql):
+    plan, rows = outcomes[query].result()
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    assert_same_table(result, run_sql(sql, tables))
+    assert_same_table(rows, run_sql(sql, tables))

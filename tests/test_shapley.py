@@ -45,7 +45,8 @@ class Game:
         known.update({name: self.x[name][:, None] for name in subset})
         margins = np.zeros((size, len(LABELS)))
         for tree in self.trees:
-            margins[:, tree.class_label] += np.broadcast_to(expected_value(tree.nodes, known), (size, size)).mean(axis=1)
+            by_row_and_background = np.broadcast_to(expected_value(tree.nodes, known), (size, size))
+            margins[:, tree.class_label] += by_row_and_background.mean(axis=1)
         return margins
 
     def values(self, interventional: bool = False) -> np.ndarray:
@@ -121,5 +122,5 @@ def test_reasons_are_the_heaviest_features_of_the_predicted_class(spark, game):
 
 def test_no_complete_rows_give_no_explanations(spark, tmp_path):
     folder = write_data_folder(spark, tmp_path, 0, 0)
-    for query in (models.shap_interventional, models.shap_distribution, models.shap_top_reasons, models.explanation_job):
-        assert query(spark, folder).collect() == []
+    queries = models.shap_interventional, models.shap_distribution, models.shap_top_reasons, models.explanation_job
+    assert [query(spark, folder).collect() for query in queries] == [[]] * len(queries)

@@ -15,7 +15,7 @@ from wreckon.geo.dbscan import MIN_SAMPLES
 from wreckon.geo.heat import MAP_POINTS
 from wreckon.geo.neighborhoods import RADIUS_KM
 from wreckon.ml.boosting import BoostingSettings
-from wreckon.ml.inputs import CATEGORY, DAY_AND_NIGHT
+from wreckon.ml.inputs import DAY_AND_NIGHT, categories_in_order
 from wreckon.ml.model_table import load_model
 from wreckon.ml.trees import BoostedModel
 from wreckon.operators.columns import nan_to_null
@@ -102,7 +102,7 @@ def _model(store: ResultStore, args: Namespace) -> tuple[BoostedModel, Sequence[
     source = ResultStore(store.spark, args.model)
     if training.CODES not in source.tables():
         return model, DAY_AND_NIGHT
-    return model, [row[CATEGORY] for row in source.read(training.CODES).orderBy("code").collect()]
+    return model, categories_in_order(source.read(training.CODES))
 
 
 def _selections(store: ResultStore, args: Namespace) -> DataFrame:

@@ -22,6 +22,7 @@ PROBABILITIES = tuple(f"p{label}" for label in LABELS)
 
 # The category values in the order of their codes, for models that come without a code table.
 DAY_AND_NIGHT = ("Day", "Night")
+MAX_CATEGORIES = 1_000
 
 
 def present_features(rows: DataFrame) -> list[str]:
@@ -30,6 +31,7 @@ def present_features(rows: DataFrame) -> list[str]:
 
 
 def _has_features(rows: DataFrame) -> Column:
+    """Whether no feature is null. The hour speaks for all calendar parts, which saves parsing again."""
     return all_present(*[name for name in present_features(rows) if name not in ("month", "is_weekend")])
 
 
@@ -51,6 +53,14 @@ def fit_category_codes(cases: DataFrame) -> DataFrame:
     return numbered.select(CATEGORY, F.col("code").cast("int"), "n")
 
 
+def categories_in_order(codes: DataFrame) -> list[str]:
+    """The values of a code table, as ``encode_for_scoring`` takes them."""
+    rows = codes.orderBy("code").take(MAX_CATEGORIES + 1)
+    if len(rows) > MAX_CATEGORIES:
+        raise ValueError(f"{CATEGORY} has over {MAX_CATEGORIES} values, so it is hardly a category.")
+    return [row[CATEGORY] for row in rows]
+
+
 def encode_cases(cases: DataFrame, codes: DataFrame | None) -> DataFrame:
     """The features of ``complete_cases`` as doubles; ``codes`` is ``None`` if there is no category."""
     if codes is not None:
@@ -63,10 +73,10 @@ def encode_for_scoring(
     reports: DataFrame, keep: Sequence[str], categories: Sequence[str] = DAY_AND_NIGHT
 ) -> DataFrame:
     """The ``keep`` columns, the features as doubles, and ``is_complete``: whether all are known."""
-    code = F.coalesce(*[F.when(F.col(CATEGORY) == value, code) for code, value in enumerate(categories)])
+    position = F.array_position(F.lit(list(categories)).cast("array<string>"), F.col(CATEGORY))
     rows = with_calendar(reports)
     if CATEGORY in rows.columns:
-        rows = rows.withColumn(CATEGORY, code)
+        rows = rows.withColumn(CATEGORY, F.nullif(position, F.lit(0)) - 1)
     features = [F.col(name).cast("double") for name in present_features(rows)]
     return rows.select(*keep, *features, _has_features(rows).alias("is_complete"))
 

@@ -19,7 +19,7 @@ HEADLINES = "headline_figures"
 
 def run_preparation(reports: DataFrame, store: ResultStore) -> Commit:
     """Publish ``prepared_reports``, stored by year so that a selection reads only its own years."""
-    with store.publish() as run:
+    with store.run() as run:
         run.write(PREPARED, prepare_for_dashboard(reports), partition_by=["year"])
     return run
 
@@ -30,7 +30,7 @@ def run_dashboard(prepared: DataFrame, selections: DataFrame, store: ResultStore
     The number of scans does not depend on the number of selections.
     """
     prepared = only_selected_years(prepared, selections)
-    with store.publish() as run:
+    with store.run() as run:
         in_parallel(
             store.spark,
             lambda: run.write(PANELS, dashboard_panels(prepared, selections)),

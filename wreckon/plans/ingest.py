@@ -20,8 +20,8 @@ def read_csv(spark: SparkSession, path: str) -> CsvRecords:
 
 def run_ingest(csv_path: str, store: ResultStore) -> Commit:
     """Publish ``reports`` and ``rejected_records``, both with each record's file and number."""
-    csv = read_csv(store.spark, csv_path)
-    with store.publish() as run:
+    with store.run() as run:
+        csv = read_csv(store.spark, csv_path)
         in_parallel(
             store.spark,
             lambda: run.write(REPORTS, reports_in_load_order(csv)),

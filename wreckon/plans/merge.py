@@ -28,7 +28,7 @@ COUNTED = "counted_accidents"
 def load_accidents(reports: DataFrame, store: ResultStore) -> Commit:
     """Publish ``accidents``, the last loaded report of each, and quarantine reports without an id."""
     starting = last_loaded(reports).withColumn("outcome", F.lit("kept"))
-    with store.publish() as run:
+    with store.run() as run:
         run.write_all({ACCIDENTS: starting, STRAY_REPORTS: unidentified(reports)})
     return run
 
@@ -39,9 +39,9 @@ def merge_messages(messages: DataFrame, store: ResultStore) -> Commit:
     An accident's ``outcome`` becomes ``updated`` if it was among the loaded reports, else ``inserted``.
     """
     was_loaded = F.col("replaced.outcome").isin("kept", "updated")
-    changes = newer_versions(store.read(ACCIDENTS), messages, remember=["outcome"])
-    changes = changes.withColumn("outcome", F.when(was_loaded, "updated").otherwise("inserted"))
-    with store.publish() as run:
+    with store.run() as run:
+        changes = newer_versions(store.read(ACCIDENTS), messages, remember=["outcome"])
+        changes = changes.withColumn("outcome", F.when(was_loaded, "updated").otherwise("inserted"))
         run.keep(STRAY_REPORTS)
         in_parallel(
             store.spark,
@@ -57,7 +57,7 @@ def load_counts(reports: DataFrame, store: ResultStore) -> Commit:
     The narrow table ``counted_accidents`` keeps the group that each accident is counted in, so that
     a correction can be taken back out of it without counting the other accidents again.
     """
-    with store.publish() as run:
+    with store.run() as run:
         counted = run.write(COUNTED, last_loaded(with_calendar(reports).select(ROW_ID, ACCIDENT, *CELL)))
         run.write(COUNTS, counted.groupBy(*CELL).agg(F.count("*").alias("n")))
     return run
@@ -77,6 +77,6 @@ def write_counts(run: Draft, messages: DataFrame, group: Sequence[str]) -> DataF
 
 def refresh_counts(messages: DataFrame, store: ResultStore) -> Commit:
     """Bring the counts of ``load_counts`` up to date from the accidents that ``messages`` change."""
-    with store.publish() as run:
+    with store.run() as run:
         write_counts(run, messages, CELL)
     return run

@@ -65,18 +65,22 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh path in this application's own scratch folder, which is removed when it exits."""
+def _scratch_root(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     with _scratch_lock:
         if shared not in _scratch_roots:
             _scratch_roots[shared] = TemporaryFolder(spark, shared).path
-    return f"{_scope.get(_scratch_roots[shared])}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return _scratch_roots[shared]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A fresh path in a folder that is removed when the ``scratch_scope`` or the application ends."""
+    return f"{_scope.get(None) or _scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made in this block when it ends, for work that repeats without end."""
+    """Remove the scratch tables made in this block when it ends. Its DataFrames must not outlive it."""
     with closing(TemporaryFolder(spark, shared_folder(spark))) as folder:
         outer = _scope.set(folder.path)
         try:
@@ -109,7 +113,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """As ``materialize``, but in Spark's row format, which suits rows that are large blobs."""
     spark = frame.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(f"{_scratch_root(spark)}/checkpoints")
     return frame.checkpoint()
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wreckon.operators.ranking import latest_per_key
-from wreckon.runtime import in_parallel, materialize, scratch_path
+from wreckon.runtime import in_parallel, materialize, scratch_path, scratch_scope
 from wreckon.sources.folders import Folder
 
 # After this many upserts in a row, the next one writes the whole table again to keep reads short.
@@ -173,3 +173,9 @@ class ResultStore:
         self.folder.create(f"{draft.name}/{_MANIFEST}", json.dumps(manifest))
         self.folder.create(f"{_MARKERS}/{draft.name}")
         self.commits.append(draft)
+
+    @contextmanager
+    def run(self, number: int = 0) -> Iterator[Draft]:
+        """As ``publish``, for a whole job: the scratch tables made in the block are removed after it."""
+        with scratch_scope(self.spark), self.publish(number) as draft:
+            yield draft

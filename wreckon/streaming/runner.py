@@ -6,6 +6,7 @@ dropped. State therefore grows with the number of messages, and is kept in Rocks
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from wreckon.operators.columns import nan_to_null
-from wreckon.runtime import scratch_scope, small_frame
+from wreckon.runtime import small_frame
 from wreckon.schema import FEED_TYPES, ddl
 from wreckon.sources.store import Draft, ResultStore
 
@@ -27,6 +28,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 def file_stream(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
@@ -88,14 +90,14 @@ class StreamJob:
             # Published just before a stop. The batch is only run so that its state is saved.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch_scope(self.store.spark), self.store.publish(batch_id + 1) as commit:
+        with self.store.run(batch_id + 1) as commit:
             self.write(commit, batch)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new input every ``interval``, or without one, stop after the input present now."""
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._publish)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _state_defaults(self.stream.sparkSession):
+        with _starting, _state_defaults(self.stream.sparkSession):
             return writer.start(checkpointLocation=f"{self.store.folder.path}/_stream")
 
     def catch_up(self) -> DataFrame:
@@ -103,7 +105,7 @@ class StreamJob:
         self.start().awaitTermination()
         if not self.store.commits:
             # Nothing has arrived yet. Commit 0 gives readers empty tables instead of none.
-            with self.store.publish() as commit:
+            with self.store.run() as commit:
                 self.write(commit, small_frame(self.store.spark, [], self.stream.schema))
         return self.store.read(self.table)
 
