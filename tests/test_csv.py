@@ -149,8 +149,8 @@ def test_streamed_ingest_stores_the_same_records(spark, deliveries):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_one_file_is_cut_rightly_across_many_splits(spark, tmp_path, settings, line_end):
     chance = random.Random(line_end)
-    pieces = ['"', ",", "\n", "\r\n", "\n\n", "é", "word", "\\", "a long stretch of text " * 4]
-    records = [["".join(chance.choices(pieces, k=chance.randrange(9))) for _ in range(3)] for _ in range(150)]
+    pieces = ['"', ",", "\n", "\r\n", "\n\n", "é", "word", "\\", "#", " ", "\t", "\0", "\r", "a long text " * 8]
+    records = [["".join(chance.choices(pieces, k=chance.randrange(9))) for _ in range(3)] for _ in range(400)]
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end).writerows([["first", "second\nline", "third"], *records])
     settings({"spark.sql.files.maxPartitionBytes": "211", "spark.sql.files.maxPartitionNum": "8"})

@@ -42,6 +42,12 @@ def tables(spark, tmp_path_factory) -> str:
     return write_data_folder(spark, tmp_path_factory.mktemp("tables"), 600, 450)
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(settings):
+    """Every start of a stream opens one state store per shuffle partition."""
+    settings({"spark.sql.shuffle.partitions": "3"})
+
+
 def crash_at_commit(job, after_marker: bool) -> None:
     """Run a stream that stops just before or just after it marks its next batch as published."""
     create = Folder.create

@@ -32,7 +32,7 @@ from wreckon.plans.maps import run_maps
 from wreckon.plans.study import run_study
 from wreckon.runtime import build_session
 from wreckon.sources.csv_reports import ORIGIN
-from wreckon.sources.store import ResultStore
+from wreckon.sources.store import NotPublished, ResultStore
 from wreckon.streaming.figures import count_by_day, match_arrivals, track_selections
 from wreckon.streaming.models import monitor_model, score_arrivals
 from wreckon.streaming.reports import clean_arrivals, ingest_deliveries, keep_latest
@@ -284,7 +284,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wreckon").setLevel(logging.INFO)
-    stream = args.command(ResultStore(build_session(f"wreckon {args.name}"), args.store), args)
+    try:
+        stream = args.command(ResultStore(build_session(f"wreckon {args.name}"), args.store), args)
+    except NotPublished as missing:
+        raise SystemExit(str(missing)) from missing
     if stream and args.every:
         stream.start(args.every).awaitTermination()
     elif stream:

@@ -44,7 +44,7 @@ def field_count(record: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record's text, without their enclosing quotes."""
+    """The fields of a record's text, without their enclosing quotes. Unlike ``from_csv``, it loses nothing."""
 
     def unquoted(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

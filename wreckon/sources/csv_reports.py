@@ -86,10 +86,7 @@ def _bound_records(csv: CsvRecords, *file_columns: str) -> DataFrame:
 
 
 def _for_each_field(kind: str, rule: Callable[[Column], Column]) -> Column:
-    """``rule`` applied to the field of each report column of one type.
-
-    A loop per type, because 46 separate rules make one method too long for the JVM to compile.
-    """
+    """``rule`` applied to the field of each report column of one type, as an array."""
     return F.transform(f"{kind}_at", lambda position: rule(F.get("fields", position)))
 
 

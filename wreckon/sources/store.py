@@ -35,6 +35,10 @@ _MANIFEST = "_tables.json"
 _CHANGED_IN = "_changed_in"
 
 
+class NotPublished(LookupError):
+    """A store does not have the table that was asked for."""
+
+
 class TableState(NamedTuple):
     """Where a table's rows lie as of one commit.
 
@@ -74,7 +78,7 @@ class Commit:
     def read(self, table: str, *alike: str) -> DataFrame:
         """The rows of a table, and those of any tables ``alike`` that were written with it."""
         if table not in self.tables:
-            raise LookupError(f"No table {table!r}; there are: {', '.join(sorted(self.tables))}")
+            raise NotPublished(f"No table {table!r}; there are: {', '.join(sorted(self.tables))}")
         state = self.tables[table]
         earlier = (commit.name for commit in self.store.commits if commit.number < self.number)
         commits = [state.base] if state.base else [*earlier, self.name]
@@ -150,7 +154,7 @@ class ResultStore:
     def latest(self) -> Commit:
         """The last finished commit."""
         if not self.commits:
-            raise LookupError(f"Nothing has been published to {self.folder.path}")
+            raise NotPublished(f"Nothing has been published to {self.folder.path}")
         return self.commits[-1]
 
     def tables(self) -> dict[str, TableState]:
