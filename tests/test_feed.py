@@ -91,6 +91,16 @@ def test_messages_without_an_accident_are_quarantined_once(spark, store, tmp_pat
     assert column(store.read("quarantined_messages"), "message_id", "message_id") == [1, 2]
 
 
+def test_copies_of_one_message_are_thinned_before_they_reach_the_state(spark, store, tmp_path):
+    message = messages(spark, [{"message_id": 1, "accident_id": "A"}])
+    message.selectExpr("*", "explode(sequence(1, 50000))").write.parquet(f"{tmp_path}/inbox")
+    query = keep_latest(read_feed_stream(spark, f"{tmp_path}/inbox"), store).start()
+    query.awaitTermination()
+    dropped = [state.customMetrics.get("numDroppedDuplicateRows", 0) for state in query.lastProgress.stateOperators]
+    assert 0 < sum(dropped) < 50
+    assert column(store.read("latest_reports"), "n_versions", "accident_id") == [1]
+
+
 def test_a_restart_keeps_the_fill_values_of_the_first_start(spark, store, tmp_path):
     for number, usual_city in enumerate(["Oldham", "Newham"]):
         arrival = messages(spark, [{"message_id": number, "severity": number, "city": None}])

@@ -18,7 +18,7 @@ from wreckon.plans.merge import write_counts
 from wreckon.runtime import materialize
 from wreckon.schema import LAT, LNG
 from wreckon.sources.store import Draft, ResultStore
-from wreckon.streaming.runner import StreamJob, fitted_once, once_per_message, upserting
+from wreckon.streaming.runner import StreamJob, first_sightings, fitted_once, once_per_message, upserting
 
 MATCHES = "hotspot_matches"
 
@@ -35,15 +35,15 @@ def count_by_day(messages: DataFrame, store: ResultStore) -> StreamJob:
         "n_accidents": F.col(ACCIDENT),
         "n_severe": F.when(is_severe(), F.col(ACCIDENT)),
     }
-    first_sightings = (
+    sightings = (
         messages.withColumn("accident_date", parse_time(F.col("start_time")).cast("date"))
         .where(all_present(ACCIDENT, *day))
         .withColumns(evidence)
         .unpivot(day, list(evidence), "measure", "member")
         .where(F.col("member").isNotNull())
-        .dropDuplicates()
+        .transform(first_sightings)
     )
-    counts = first_sightings.groupBy(*day).agg(*[F.count_if(F.col("measure") == m).alias(m) for m in evidence])
+    counts = sightings.groupBy(*day).agg(*[F.count_if(F.col("measure") == m).alias(m) for m in evidence])
     return upserting(counts, store, "daily_counts", day)
 
 

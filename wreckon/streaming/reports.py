@@ -19,7 +19,15 @@ from wreckon.schema import REPORT_COLUMNS
 from wreckon.sources.csv_records import cut_records, read_lines
 from wreckon.sources.csv_reports import accepted_reports, rejected_records
 from wreckon.sources.store import Draft, ResultStore
-from wreckon.streaming.runner import BATCH_BYTES, StreamJob, appending, file_stream, fitted_once, once_per_message
+from wreckon.streaming.runner import (
+    BATCH_BYTES,
+    StreamJob,
+    appending,
+    file_stream,
+    first_sightings,
+    fitted_once,
+    once_per_message,
+)
 
 LATEST = "latest_reports"
 
@@ -88,4 +96,4 @@ def clean_arrivals(messages: DataFrame, history: DataFrame, store: ResultStore)
     cleaned = clean_each(messages.drop(*VERSION), fill_values)
     # State compares keys by their bytes; adding zero turns -0.0 into 0.0.
     cleaned = cleaned.withColumns({name: F.col(name) + 0.0 for name in data_columns(cleaned, DoubleType)})
-    return appending(cleaned.dropDuplicates(), store, "cleaned_reports")
+    return appending(first_sightings(cleaned), store, "cleaned_reports")

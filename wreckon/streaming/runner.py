@@ -11,15 +11,18 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from wreckon.arrays import Batches, with_arrays
 from wreckon.operators.columns import nan_to_null
 from wreckon.runtime import small_frame
 from wreckon.schema import FEED_TYPES, ddl
 from wreckon.sources.store import Draft, ResultStore
 
-# A backlog is worked off in batches of this size, which also bounds what one hot key sends to a task.
+# A backlog is worked off in batches of this size.
 BATCH_BYTES = 4 << 30
 
 _STATE_SETTINGS = {
@@ -41,9 +44,26 @@ def read_feed_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BY
     return nan_to_null(file_stream(spark, batch_bytes).schema(ddl(FEED_TYPES)).parquet(path))
 
 
+def first_sightings(stream: DataFrame, *keys: str) -> DataFrame:
+    """Pass on one row per distinct ``keys``, or per distinct row, however late its repeats come.
+
+    On a stream, ``dropDuplicates`` shuffles every copy of a key to one task. Each task therefore
+    first drops the copies that it can see itself.
+    """
+    keys = list(keys or stream.columns)
+
+    def without_copies(batches: Batches) -> Batches:
+        for batch in batches:
+            numbered = pa.table(with_arrays(batch, keys, {"_row": np.arange(batch.num_rows)}))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(keys)
+
+
 def once_per_message(messages: DataFrame) -> DataFrame:
-    """Drop repeated deliveries, however late they come."""
-    return messages.dropDuplicates(["message_id"])
+    """Drop repeated deliveries."""
+    return first_sightings(messages, "message_id")
 
 
 def fitted_once(store: ResultStore, table: str, fit: Callable[[], DataFrame]) -> DataFrame:
