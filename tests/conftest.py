@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -13,18 +14,18 @@ from wreckon.sources.store import ResultStore
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, so that any dependence on the zone shows."""
-    session = build_session(
-        "wreckon-tests",
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.driver.memory": "6g",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    """A session in a zone with daylight saving, so that any dependence on the zone shows.
+
+    It starts outside the checkout. Its workers then cannot import the package, as on a cluster.
+    """
+    overrides = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("wreckon-tests", "local[*]", overrides)
     if session.conf.get(CHECKPOINT_SETTING, None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("ERROR")
@@ -35,13 +36,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The tables with 10,000 reports."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01").absolute())
 
 
 @pytest.fixture(scope="session")
 def small_data_dir() -> str:
     """The tables with 1,000 reports."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001").absolute())
 
 
 @pytest.fixture

@@ -101,6 +101,12 @@ def test_copies_of_one_message_are_thinned_before_they_reach_the_state(spark, st
     assert column(store.read("latest_reports"), "n_versions", "accident_id") == [1]
 
 
+def test_a_stream_refuses_a_store_that_a_batch_job_wrote(spark, store, tmp_path):
+    load_accidents(reports(spark, [{}]), store)
+    with pytest.raises(ValueError, match="no stream to resume"):
+        keep_latest(read_feed_stream(spark, str(tmp_path)), store).start()
+
+
 def test_a_restart_keeps_the_fill_values_of_the_first_start(spark, store, tmp_path):
     for number, usual_city in enumerate(["Oldham", "Newham"]):
         arrival = messages(spark, [{"message_id": number, "severity": number, "city": None}])

@@ -5,6 +5,7 @@ tell a short record from one that ends in empty fields, and gives a whole file t
 fields may hold line breaks. Instead the files are read as text, in ordinary splits. A line break
 ends a record exactly when an even number of quotes precedes it, so each split numbers its records
 for both parities, and a running sum over the splits of a file then picks the right one.
+This relies on proper quoting: a quote either encloses a field or is doubled inside one.
 """
 
 from __future__ import annotations

@@ -25,6 +25,8 @@ from wreckon.sources.store import Draft, ResultStore
 # A backlog is worked off in batches of this size.
 BATCH_BYTES = 4 << 30
 
+_CHECKPOINT = "_stream"
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -115,10 +117,13 @@ class StreamJob:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new input every ``interval``, or without one, stop after the input present now."""
+        if self.store.commits and not self.store.folder.names(_CHECKPOINT):
+            # The first batches would be mistaken for ones that are already published, and be lost.
+            raise ValueError(f"{self.store.folder.path} holds results, but no stream to resume.")
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._publish)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         with _starting, _state_defaults(self.stream.sparkSession):
-            return writer.start(checkpointLocation=f"{self.store.folder.path}/_stream")
+            return writer.start(checkpointLocation=f"{self.store.folder.path}/{_CHECKPOINT}")
 
     def catch_up(self) -> DataFrame:
         """Process all the input present now, and return the stored table."""
