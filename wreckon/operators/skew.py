@@ -17,12 +17,12 @@ TASK_ROWS = 1_000_000
 MAX_HOT_KEYS = 50_000
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a stored, narrow table for broadcast once a check of its length allows that.
 
     A longer one is joined by a shuffle, in which adaptive execution splits the oversized partitions.
     """
-    is_small = lookup.select().offset(MAX_BROADCAST_ROWS).isEmpty()
+    is_small = lookup.select().offset(max_rows).isEmpty()
     return F.broadcast(lookup) if is_small else lookup
 
 
