@@ -124,8 +124,16 @@ def test_summary_interpolates_quartiles(spark):
     assert tuple(summary["end_lat"]) == ("end_lat", 0, *[None] * 7)
 
 
-def test_a_constant_column_has_no_correlation_however_it_is_partitioned(spark):
-    table = spark.range(0, 1003, 1, 7).selectExpr("id * 1.0D AS rising", "-id * 0.3D AS falling", "29.9D AS flat")
+@pytest.mark.parametrize("partitions", [1, 4, 7, 13])
+@pytest.mark.parametrize("constant", [10.0, 29.92, 0.1])
+def test_a_constant_column_has_no_correlation_however_it_is_partitioned(spark, constant, partitions):
+    table = spark.range(0, 10_007, 1, partitions).selectExpr(
+        "if(hash(id) % 5 = 0, NULL, id * 1.0D) AS rising",
+        "-id * 0.3D AS falling",
+        f"{constant}D AS flat",
+        f"if(hash(id) % 5 = 0, 0, {constant}D) AS flat_where_rising",
+    )
     matrix = {(r.column_a, r.column_b): r.correlation for r in correlation_matrix(table, table.columns).collect()}
     assert matrix["rising", "falling"] == matrix["falling", "rising"] == pytest.approx(-1)
-    assert matrix["flat", "rising"] is None and matrix["flat", "flat"] is None
+    assert all(matrix["flat", other] is None for other in table.columns)
+    assert matrix["flat_where_rising", "rising"] is None and matrix["flat_where_rising", "falling"] is not None
