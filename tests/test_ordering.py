@@ -117,15 +117,17 @@ def test_each_selection_gets_a_sample_of_its_own_size(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salting_spreads_a_hot_key_without_changing_the_join(spark, settings, how):
+@pytest.mark.parametrize("broadcast_keys", [50_000, 1])
+def test_salting_spreads_hot_keys_without_changing_the_join(spark, settings, monkeypatch, how, broadcast_keys):
+    monkeypatch.setattr("wreckon.operators.skew.MAX_HOT_KEYS", broadcast_keys)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
-    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id % 40) AS key")
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 < 2, id % 3, id % 40) AS key")
     other = spark.range(60).selectExpr("id % 30 AS key", "id AS payload")
     sizes = rows.groupBy("key").agg(F.count("*").alias("size"))
     joined = salted_join(rows, other, sizes, ["id"], how, task_rows=100)
     assert Counter(joined.collect()) == Counter(rows.join(other, "key", how).collect())
     placed = joined.select("key", F.spark_partition_id().alias("task")).collect()
-    assert len({row.task for row in placed if row.key == 0}) > 3
+    assert all(len({row.task for row in placed if row.key == hot}) > 3 for hot in (0, 1))
 
 
 @pytest.mark.parametrize("size", [MAX_BROADCAST_ROWS, MAX_BROADCAST_ROWS + 1])

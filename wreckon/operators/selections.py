@@ -63,7 +63,7 @@ def match_selections(rows: DataFrame, selections: DataFrame, carry: Sequence[str
     """Repeat each row for every selection that covers it, adding ``filter_id`` and ``carry``.
 
     This is an equi-join: a selection is listed under each year and state that it names, or under
-    a wildcard, and a row looks up its own year and state and the wildcards.
+    a wildcard, and a row looks itself up only in those of the four ways that some selection uses.
     """
     years, states = F.col("year_list"), F.col("state_list")
     year_keys = F.coalesce(F.array_remove(years, _ANY_YEAR), F.lit([_ANY_YEAR]))
@@ -73,14 +73,19 @@ def match_selections(rows: DataFrame, selections: DataFrame, carry: Sequence[str
         .withColumn("_state", F.explode(F.array_distinct(state_keys)))
         .select("_year", "_state", "filter_id", "severity_lo", "severity_hi", *carry)
     )
-    lookups = (
-        selectable(rows)
-        .withColumn("_state", F.explode(F.array(_state_key(F.col("state")), F.lit(_ANY_STATE))))
-        .withColumn("_year", F.explode(F.array("year", F.lit(_ANY_YEAR))))
-    )
+    listed = materialize_small(listed)
+    ways = listed.select(F.col("_year") == _ANY_YEAR, F.col("_state") == _ANY_STATE).dropna().distinct().collect()
+    own_keys = [
+        F.struct(
+            (F.lit(_ANY_YEAR) if any_year else F.col("year")).alias("_year"),
+            (F.lit(_ANY_STATE) if any_state else _state_key(F.col("state"))).alias("_state"),
+        )
+        for any_year, any_state in ways or [(False, False)]
+    ]
+    lookups = selectable(rows).select("*", F.inline(F.array(*own_keys)))
     severity = F.col("severity")
     in_range = severity.between(F.coalesce("severity_lo", severity), F.coalesce("severity_hi", severity))
-    matched = lookups.join(broadcast_if_small(materialize_small(listed)), ["_year", "_state"]).where(in_range)
+    matched = lookups.join(broadcast_if_small(listed), ["_year", "_state"]).where(in_range)
     return matched.drop("_year", "_state", "severity_lo", "severity_hi")
 
 

@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wreckon.runtime import small_frame
+from wreckon.runtime import materialize, small_frame
 
 MAX_BROADCAST_ROWS = 500_000
 TASK_ROWS = 1_000_000
 
-# Bounds the broadcast list. A key that misses it is still joined in full, and holds less than
-# one part in this many of the rows.
+# So many of the hottest keys are broadcast. Any other holds less than one part in this many of
+# the rows, so it can safely learn its salts through a shuffle.
 MAX_HOT_KEYS = 50_000
 
 
+def is_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether a stored table has at most ``max_rows`` rows."""
+    return table.select().offset(max_rows).isEmpty()
+
+
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a stored, narrow table for broadcast once a check of its length allows that.
 
     A longer one is joined by a shuffle, in which adaptive execution splits the oversized partitions.
     """
-    is_small = lookup.select().offset(max_rows).isEmpty()
-    return F.broadcast(lookup) if is_small else lookup
+    return F.broadcast(lookup) if is_small(lookup, max_rows) else lookup
 
 
 def salted_join(
@@ -40,14 +44,22 @@ def salted_join(
     are dealt out by a hash of ``spread_by``, and only that key's rows of ``other`` are repeated.
     """
     keys = [name for name in sizes.columns if name != "size"]
-    hottest = sizes.where(F.col("size") > task_rows).orderBy(F.desc("size")).limit(MAX_HOT_KEYS)
-    hottest = hottest.select(*keys, F.ceil(F.col("size") / task_rows).cast("int").alias("_salts"))
-    hot_keys = hottest.collect()
-    if not hot_keys:
+    hot = sizes.where(F.col("size") > task_rows)
+    hot = hot.select(*keys, F.lit(0).alias("_salt"), F.ceil(F.col("size") / task_rows).cast("int").alias("_salts"))
+    hottest = hot.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS).collect()
+    if not hottest:
         return rows.join(other, keys, how)
+    tiers = [F.broadcast(small_frame(rows.sparkSession, hottest, hot.schema))]
+    if len(hottest) == MAX_HOT_KEYS:
+        tiers.append(materialize(hot.join(tiers[0], keys, "left_anti")))
+
+    def salted(side: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+        side = side.withColumn("_salt", F.lit(0))
+        for tier in tiers:
+            side = side.join(tier, [*keys, "_salt"], "left").withColumn("_pick", choose(F.coalesce("_salts", F.lit(1))))
+            side = side.withColumn("_salt", F.col("_salt") + F.col("_pick")).drop("_salts", "_pick")
+        return side
 
-    hot = F.broadcast(small_frame(rows.sparkSession, hot_keys, hottest.schema))
-    salts = F.coalesce(F.col("_salts"), F.lit(1))
-    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
-    repeated = other.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    dealt = salted(rows, lambda salts: F.pmod(F.hash(*spread_by), salts))
+    repeated = salted(other, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
