@@ -12,13 +12,17 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from tests.builders import column
+from tests.comparing import physical_plan
 from wreckon.plans.ingest import read_csv, run_ingest
 from wreckon.queries import loading, streams
 from wreckon.runtime import small_frame
 from wreckon.schema import REPORT_TYPES
-from wreckon.sources.csv_records import split_fields
+from wreckon.sources.csv_records import MalformedCsv, field_count, split_fields
+from wreckon.sources.csv_splits import MAX_RECORD_BYTES
 from wreckon.sources.csv_reports import (
     HEADER_ALIASES,
     NULL_TOKENS,
@@ -27,7 +31,6 @@ from wreckon.sources.csv_reports import (
     reports_in_load_order,
 )
 from wreckon.sources.deliveries import land_files
-from wreckon.sources.folders import Folder
 
 DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
@@ -42,6 +45,7 @@ FLAWED_FILES = {
     2: "Number,Temperature(F),ID,Severity\n7,1e3,B-1,2.0\n,1e999,B-2,-1\n\n\n8, 5,None,99999999999\n"
     '-9,.5,"",03\n+1,1d,#N/A N/A,\n""\n,,,\n',
     3: "ID,City\n",
+    4: 'ID,Description,City\nC-1,6" pipe,"a,b"\nC-2,"x,y"z",2" and 3"\nC-3,a"b,c"d,e\nC-4, "f,g"\n',
     10: 'City,Street\n"\n","""\n"""\nZoë,"a,b"\n',
 }
 
@@ -162,8 +166,59 @@ def test_one_file_is_cut_rightly_across_many_splits(spark, tmp_path, settings, l
     assert [tuple(row) for row in found.collect()] == list(enumerate(records, start=1))
 
 
-def test_files_land_with_their_ids_on_storage_that_is_not_mounted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(Folder, "mounted_path", lambda folder: None)
+@pytest.mark.parametrize("by_shuffle", [False, True])
+def test_bare_quotes_are_read_as_python_reads_them(spark, tmp_path, settings, monkeypatch, by_shuffle):
+    if by_shuffle:
+        monkeypatch.setattr("wreckon.sources.csv_records.MAX_BROADCAST_SPLITS", 1)
+        monkeypatch.setattr("wreckon.sources.csv_records.MAX_BROADCAST_FILES", 0)
+    chance = random.Random(by_shuffle)
+    text = "\n" * 150 + "a,b\n" + "".join(chance.choices(['"', '"', ",", ",", "\n", "\n", "\r\n", "x", "é"], k=6000))
+    # Whatever state the random text ends in, this closes it.
+    text += 'x"\n'
+    splitting = {"spark.sql.files.maxPartitionBytes": "61", "spark.sql.files.maxPartitionNum": "5"}
+    settings({**splitting, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    records = read_csv(spark, write_files(tmp_path, {"soup.csv": text})).with_file_columns("header")
+    found = records.select("record_no", "header", field_count(F.col("text")), split_fields(F.col("text"))).collect()
+    header, expected = parse(text)
+    assert sorted(map(tuple, found)) == [(n, header, len(fields), fields) for n, fields in enumerate(expected, start=1)]
+
+
+def test_an_inch_mark_loses_no_record_and_no_text_is_shuffled(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "2000"})
+    descriptions = ['6" pipe' if number == 3 else "clear" for number in range(1000)]
+    text = "ID,Description\n" + "".join(f"A-{number},{words}\n" for number, words in enumerate(descriptions))
+    loaded = reports_in_load_order(read_csv(spark, write_files(tmp_path, {"pipes.csv": text})))
+    assert column(loaded, "description") == descriptions
+    down_to_the_text, scan, _ = physical_plan(loaded).partition("Scan text")
+    assert scan and "Exchange" not in down_to_the_text and physical_plan(loaded).count("+- Scan text") == 1
+
+
+def test_a_file_that_ends_inside_a_quoted_field_is_named(tmp_path, store):
+    files = {"good.csv": "ID\nA\n", "cut_off.csv": 'ID,City\nA,"North\nB,South\n'}
+    with pytest.raises(MalformedCsv, match="cut_off.csv ends inside a quoted field"):
+        run_ingest(write_files(tmp_path / "in", files), store)
+    assert not store.commits
+
+
+@pytest.mark.parametrize("split_bytes", ["1m", "128m"])
+def test_a_runaway_record_is_an_error_and_is_not_gathered(spark, tmp_path, settings, split_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.minPartitionNum": "1"})
+    text = 'ID\n"' + ("x" * 999 + "\n") * (MAX_RECORD_BYTES // 900) + '"\nB\n'
+    with pytest.raises(SparkRuntimeException, match="runaway.csv has a record of over"):
+        read_csv(spark, write_files(tmp_path, {"runaway.csv": text})).records.collect()
+
+
+def test_an_export_keeps_its_row_ids(tmp_path, store):
+    export = write_files(tmp_path / "in", {"all.csv": 'city,row_id\n6" Town,-7\n"A,\nB",90\n'})
+    loaded = run_ingest(export, store, keep_row_ids=True).read("reports")
+    assert sorted(loaded.select("row_id", "city").collect()) == [(-7, '6" Town'), (90, "A,\nB")]
+    with pytest.raises(SparkRuntimeException, match="Record 1 of .*plain.csv has no row_id"):
+        run_ingest(write_files(tmp_path / "in", {"plain.csv": "city\nC\n"}), store, keep_row_ids=True)
+
+
+def test_files_land_with_their_ids(spark, tmp_path):
     land_files(small_frame(spark, FLAWED_FILES.items(), "file_id bigint, csv_text string"), f"{tmp_path}/in")
     loaded = reports_in_load_order(read_csv(spark, f"{tmp_path}/in")).orderBy("row_id").drop("row_id", "file_path")
     assert [tuple(row) for row in loaded.collect()] == expected_reports(FLAWED_FILES)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from wreckon.runtime import in_parallel
-from wreckon.sources.csv_records import CsvRecords, cut_records, read_lines
-from wreckon.sources.csv_reports import rejected_records, reports_in_load_order
+from wreckon.sources.csv_records import CsvRecords, cut_records, fix_split_sizes, read_lines
+from wreckon.sources.csv_reports import exported_reports, rejected_records, reports_in_load_order
 from wreckon.sources.store import Commit, ResultStore
 
 REPORTS = "reports"
@@ -15,16 +15,21 @@ REJECTED = "rejected_records"
 
 def read_csv(spark: SparkSession, path: str) -> CsvRecords:
     """The records of one headed CSV file, or of all files under a folder."""
+    fix_split_sizes(spark)
     return cut_records(read_lines(spark.read, path))
 
 
-def run_ingest(csv_path: str, store: ResultStore) -> Commit:
-    """Publish ``reports`` and ``rejected_records``, both with each record's file and number."""
+def run_ingest(csv_path: str, store: ResultStore, keep_row_ids: bool = False) -> Commit:
+    """Publish ``reports`` and ``rejected_records``, both with each record's file and number.
+
+    Reports are numbered in load order, unless ``keep_row_ids`` takes ``row_id`` from the files.
+    """
+    typed = exported_reports if keep_row_ids else reports_in_load_order
     with store.run() as run:
         csv = read_csv(store.spark, csv_path)
         in_parallel(
             store.spark,
-            lambda: run.write(REPORTS, reports_in_load_order(csv)),
+            lambda: run.write(REPORTS, typed(csv)),
             lambda: run.write(REJECTED, rejected_records(csv)),
         )
     return run

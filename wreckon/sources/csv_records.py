@@ -2,56 +2,80 @@
 
 Spark's CSV source cannot serve here: it assumes one header for all files, cannot number records or
 tell a short record from one that ends in empty fields, and gives a whole file to one task once
-fields may hold line breaks. Instead the files are read as text, in ordinary splits. A line break
-ends a record exactly when an even number of quotes precedes it, so each split numbers its records
-for both parities, and a running sum over the splits of a file then picks the right one.
-This relies on proper quoting: a quote either encloses a field or is doubled inside one.
+fields may hold line breaks. Instead the files are read as text, in ordinary splits.
+
+A first scan sums up each split twice: as if it started outside a quoted field, and as if inside.
+Chaining a file's summaries shows which is true. Later scans then cut and number the records where
+they lie, and only the few that cross a split's border are shuffled. A quote opens a field only as
+its first character; anywhere else in an unquoted field it is ordinary text.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
+from wreckon.operators.skew import is_small
 from wreckon.runtime import materialize
+from wreckon.sources.csv_splits import MAX_RECORD_BYTES, SPLIT, summarize_splits, whole_records
 from wreckon.sources.deliveries import file_id
 
-SPLIT = ["file_path", "split_start"]
+# At the default split size, this many splits hold 130 TB. Lines of more are joined by a shuffle.
+MAX_BROADCAST_SPLITS = 1_000_000
+MAX_BROADCAST_FILES = 200_000
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
+_QUOTED = f'"{_INSIDE_QUOTES}"'
+_FIELD = f'(?:{_QUOTED}|(?!"))[^,]*+'
+_LAST_FIELD_OPEN = rf'(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
+
+_SPLIT_TYPES = "file_path string, split_start bigint, split_length bigint"
+_SUMMARY_TYPES = (
+    f"{_SPLIT_TYPES}, starts_inside boolean, ends_inside boolean, n_begun bigint, "
+    "pieces array<struct<number: bigint, crosses: boolean, text: binary>>"
+)
+
+
+class MalformedCsv(ValueError):
+    """A file cannot be cut into records."""
+
+
+def fix_split_sizes(spark: SparkSession) -> None:
+    """Keep file splits from changing between two scans when executors come or go."""
+    setting = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of all files under ``path``, as a batch or a stream, with the split that each is from."""
     lines = reader.text(path, lineSep="\n", recursiveFileLookup=True)
-    return lines.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-    )
-
-
-def _count(text: Column, character: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+    place = "_metadata.file_path", "_metadata.file_block_start", "_metadata.file_block_length"
+    return lines.select(*place, "value").toDF(*SPLIT, "line")
 
 
 def field_count(record: Column) -> Column:
     """The number of fields in a record's text."""
-    return _count(F.regexp_replace(record, '"[^"]*+"', ""), ",") + 1
+    unquoted = F.regexp_replace(record, f'"(?<![^,]"){_INSIDE_QUOTES}"', "")
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
 def split_fields(record: Column) -> Column:
     """The fields of a record's text, without their enclosing quotes. Unlike ``from_csv``, it loses nothing."""
 
     def unquoted(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
+        inner, trailing = (F.regexp_extract(field, f'(?s)"({_INSIDE_QUOTES})"(.*)', group) for group in (1, 2))
+        plain = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), trailing)
+        return F.when(field.startswith('"'), plain).otherwise(field)
 
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
     return F.when(record.contains('"'), F.transform(with_quotes, unquoted)).otherwise(F.split(record, ","))
 
 
@@ -69,66 +93,100 @@ class CsvRecords:
     records: DataFrame
 
     def with_file_columns(self, *columns: Column | str) -> DataFrame:
-        """The records with columns of their file. Joining by split keeps a huge file spread out."""
-        per_split = self.splits.join(self.files.select("file_path", *columns), "file_path")
-        return self.records.join(materialize(per_split), SPLIT)
+        """The records with columns of their file. Very many files are joined by split, which spreads a huge one."""
+        per_file = self.files.select("file_path", *columns)
+        if is_small(self.files, MAX_BROADCAST_FILES):
+            return self.records.join(F.broadcast(per_file), "file_path")
+        return self.records.join(materialize(self.splits.join(per_file, "file_path")), SPLIT)
+
 
+def _with_quote_marks(lines: DataFrame) -> DataFrame:
+    """Add whether a line ends in a quoted field if it starts outside one (``opens``) or inside (``stays_open``)."""
+    line, has_quote = F.col("line"), F.col("line").contains('"')
+    return lines.select(
+        *SPLIT,
+        line.cast("binary"),
+        (has_quote & line.rlike(rf"\A{_LAST_FIELD_OPEN}")).alias("opens"),
+        (~has_quote | line.rlike(rf'\A{_INSIDE_QUOTES}(?:\z|"[^,]*+,{_LAST_FIELD_OPEN})')).alias("stays_open"),
+        line.isin("", "\r").alias("blank"),
+    )
 
-def _count_within_splits(lines: DataFrame) -> DataFrame:
-    """Add each line's quote parity, and the records begun so far if the split starts even or odd."""
-    line = F.col("line")
-    so_far = Window.partitionBy(*SPLIT).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
 
-    def begun(parity: int) -> Column:
-        return F.count_if((F.col("parity") == parity) & ~F.col("blank")).over(so_far)
+def _chain_splits(summaries: DataFrame) -> DataFrame:
+    """The true summary of each split, with ``n_before``: the records that earlier splits began.
 
-    return (
-        lines.withColumn("line_no", F.monotonically_increasing_id())
-        .withColumns({"odd": _count(line, '"') % 2, "blank": line.isin("", "\r")})
-        .withColumn("parity", (F.sum("odd").over(so_far) - F.col("odd")) % 2)
-        .withColumns({"begun_even": begun(0), "begun_odd": begun(1)})
+    This is ``follow_quotes`` over a file's splits. The first has one summary, and so decides its end.
+    """
+    split = Window.partitionBy("file_path", "split_start")
+    earlier = Window.partitionBy("file_path").orderBy("split_start").rangeBetween(Window.unboundedPreceding, -1)
+    from_outside, ends_inside = ~F.col("starts_inside"), F.col("ends_inside")
+    marked = summaries.repartition("file_path").withColumn(
+        "decides", F.min(ends_inside).over(split) == F.max(ends_inside).over(split)
     )
+    marked = marked.withColumn("turns", F.count_if(from_outside & ends_inside & ~F.col("decides")).over(earlier))
+    decision = F.when(from_outside & F.col("decides"), ends_inside.cast("int") + F.col("turns"))
+    parity = F.col("turns") + F.coalesce(F.last(decision, ignorenulls=True).over(earlier), F.lit(0))
+    true = marked.withColumn("is_true", F.col("starts_inside") == (parity % 2 == 1)).where("is_true")
+    return true.select(*summaries.columns, F.coalesce(F.sum("n_begun").over(earlier), F.lit(0)).alias("n_before"))
 
 
-def _begun() -> Column:
-    return F.when(F.col("start_parity") == 0, F.col("begun_even")).otherwise(F.col("begun_odd"))
+def _refuse_open_files(splits: DataFrame) -> None:
+    last_states = splits.groupBy("file_path").agg(F.max_by("ends_inside", "split_start").alias("is_open"))
+    if path := last_states.where("is_open").agg(F.min("file_path")).first()[0]:
+        raise MalformedCsv(f"{path} ends inside a quoted field.")
 
 
-def _chain_splits(lines: DataFrame) -> DataFrame:
-    """For each split, the parity it starts with, the records before it and the records it begins."""
-    earlier = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        lines.groupBy(*SPLIT)
-        .agg(F.sum("odd").alias("odd"), *[F.max(name).alias(name) for name in ("begun_even", "begun_odd")])
-        .withColumn("start_parity", F.coalesce(F.sum("odd").over(earlier), F.lit(0)) % 2)
-        .select(*SPLIT, "start_parity", _begun().alias("n_begun"))
-        .withColumn("n_before", F.coalesce(F.sum("n_begun").over(earlier), F.lit(0)))
-    )
+def _or_fail(column: str, complaint: str) -> Column:
+    return F.coalesce(column, F.raise_error(F.concat("file_path", F.lit(f" {complaint}"))))
+
+
+def _as_text(records: DataFrame) -> DataFrame:
+    """Decode each record and drop the carriage return of its line end."""
+    text = _or_fail("text", f"has a record of over {MAX_RECORD_BYTES} bytes.").cast("string")
+    return records.withColumn("text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """One row per record, the header being record 0. Only records of several lines are shuffled."""
-    continues = F.col("parity") != F.col("start_parity")
-    is_piece = continues | (F.col("odd") == 1)
-    numbered = lines.withColumn("record_no", F.col("n_before") + _begun() - 1)
-    whole = numbered.where(~is_piece & ~F.col("blank")).select(*SPLIT, "record_no", F.col("line").alias("text"))
-    in_order = F.sort_array(F.collect_list(F.struct("split_start", "line_no", "line")))
-    pieced = numbered.where(is_piece).groupBy("file_path", "record_no").agg(
-        F.min("split_start").alias("split_start"), F.array_join(in_order["line"], "\n").alias("text")
+def _joined(pieces: DataFrame) -> DataFrame:
+    """Records from the pieces that splits report. Pieces beyond the size limit are dropped before they gather."""
+    so_far = Window.partitionBy("file_path", "record_no").orderBy("split_start")
+    size = F.sum(F.coalesce(F.length("text"), F.lit(MAX_RECORD_BYTES + 1)) + 1).over(so_far) - 1
+    piece = F.when(F.col("fits"), F.struct("split_start", F.col("text").cast("string").alias("text")))
+    whole = F.array_join(F.sort_array(F.collect_list(piece))["text"], "\n").cast("binary")
+    return pieces.withColumn("fits", size <= MAX_RECORD_BYTES).groupBy("file_path", "record_no").agg(
+        F.min("split_start").alias("split_start"),
+        F.min_by("split_length", "split_start").alias("split_length"),
+        F.when(F.bool_and("fits"), whole).alias("text"),
     )
-    text = F.col("text")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return whole.unionByName(pieced).withColumn("text", without_return)
+
+
+def _cut_in_place(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """The records that lie within a split."""
+    starts = splits.select(*SPLIT, "starts_inside", "n_before")
+    if is_small(starts, MAX_BROADCAST_SPLITS):
+        lines = lines.join(F.broadcast(starts), SPLIT, "left")
+    else:
+        numbered = lines.withColumn("line_no", F.monotonically_increasing_id()).repartition(*SPLIT)
+        lines = numbered.join(starts, SPLIT, "left").sortWithinPartitions(*SPLIT, "line_no")
+    lines = lines.withColumn("n_before", _or_fail("n_before", "changed while it was being read."))
+    return lines.mapInArrow(whole_records, f"{_SPLIT_TYPES}, record_no bigint, text binary")
 
 
 def cut_records(lines: DataFrame) -> CsvRecords:
-    """Cut ``lines``, straight from ``read_lines`` and so still in file order, into records."""
-    lines = materialize(_count_within_splits(lines))
-    splits = materialize(_chain_splits(lines))
-    records = _join_lines(lines.join(splits, SPLIT))
+    """Cut ``lines``, straight from ``read_lines`` and so still in file order, into records.
+
+    A file that ends inside a quoted field raises ``MalformedCsv``, since its records cannot be told apart.
+    """
+    lines, schema = _with_quote_marks(lines), StructType.fromDDL(_SUMMARY_TYPES)
+    summaries = lines.mapInArrow(partial(summarize_splits, schema=to_arrow_schema(schema)), schema)
+    splits = materialize(_chain_splits(summaries))
+    _refuse_open_files(splits)
+    pieces = splits.select(*SPLIT, "n_before", F.inline("pieces"))
+    pieces = pieces.withColumn("record_no", F.col("n_before") + F.col("number") - 1)
 
     header = split_fields(F.ltrim("text", F.lit(_BYTE_ORDER_MARK))).alias("header")
-    headers = records.where(F.col("record_no") == 0).select("file_path", header)
+    headers = _as_text(_joined(pieces.where("record_no = 0"))).select("file_path", header)
     sizes = splits.groupBy("file_path").agg((F.sum("n_begun") - 1).alias("n_records"))
     files = materialize(headers.join(sizes, "file_path").withColumn("file_id", file_id(F.col("file_path"))))
-    return CsvRecords(files, splits.select(*SPLIT), records.where(F.col("record_no") > 0))
+
+    records = _cut_in_place(lines, splits).unionByName(_joined(pieces.where("crosses")))
+    return CsvRecords(files, splits.select(*SPLIT), _as_text(records.where("record_no > 0")))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wreckon.operators.ranking import running_total
+from wreckon.runtime import materialize
 from wreckon.schema import REPORT_COLUMNS, REPORT_TYPES, ROW_ID
 from wreckon.sources.csv_records import CsvRecords, field_count, split_fields
 
@@ -69,7 +70,7 @@ def _header_columns() -> Column:
     return F.transform("header", lambda name: F.coalesce(aliases[F.lower(name)], F.lower(name)))
 
 
-def _bound_records(csv: CsvRecords, *file_columns: str) -> DataFrame:
+def _bound_records(csv: CsvRecords, *file_columns: Column | str) -> DataFrame:
     """The records with their ``fields``, their ``surplus`` of fields, and their file's layout.
 
     The layout lists, per type, where each report column lies in the header, or -1 if it is absent.
@@ -96,20 +97,23 @@ def _accepted(records: DataFrame, *leading: Column | str) -> DataFrame:
     return records.where(F.col("surplus") <= 0).withColumns(by_type).select(*leading, *typed)
 
 
-def accepted_reports(csv: CsvRecords) -> DataFrame:
-    """The ``ORIGIN`` and typed report of each record with no more fields than its header.
+def reports_in_load_order(csv: CsvRecords, after_row: int = 0) -> DataFrame:
+    """The ``row_id``, ``ORIGIN`` and typed report of each record with no more fields than its header.
 
     Fields bind by header name. Unknown names are ignored; absent columns and the missing fields of
-    a short record are null.
+    a short record are null. ``row_id`` counts on from ``after_row`` by file id, file path and record.
     """
-    return _accepted(_bound_records(csv), *ORIGIN)
+    files = materialize(running_total(csv.files, ["file_id", "file_path"], F.col("n_records"), "n_earlier"))
+    records = _bound_records(replace(csv, files=files), "n_earlier")
+    return _accepted(records, (after_row + F.col("n_earlier") + F.col("record_no")).alias(ROW_ID), *ORIGIN)
 
 
-def reports_in_load_order(csv: CsvRecords) -> DataFrame:
-    """The ``accepted_reports`` with a ``row_id`` that follows file id, file path and record number."""
-    files = running_total(csv.files, ["file_id", "file_path"], F.col("n_records"), "n_earlier")
-    records = _bound_records(replace(csv, files=files), "n_earlier")
-    return _accepted(records, (F.col("n_earlier") + F.col("record_no")).alias(ROW_ID), *ORIGIN)
+def exported_reports(csv: CsvRecords) -> DataFrame:
+    """As ``reports_in_load_order``, for an export that has its own ``row_id``. A record without one is an error."""
+    records = _bound_records(csv, (F.array_position("header", ROW_ID) - 1).cast("int").alias("row_id_at"))
+    complaint = F.format_string(f"Record %d of %s has no {ROW_ID}.", "record_no", "file_path")
+    row_id = F.coalesce(F.get("fields", "row_id_at").try_cast("bigint"), F.raise_error(complaint))
+    return _accepted(records, row_id.alias(ROW_ID), *ORIGIN)
 
 
 def rejected_records(csv: CsvRecords) -> DataFrame:

@@ -2,38 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wreckon.arrays import Batches
-from wreckon.sources.folders import Folder
-
 
 def land_files(deliveries: DataFrame, folder: str) -> None:
     """Write each row's ``csv_text`` as a file in a shared folder, with ``file_id=<id>`` in its path."""
-    files = deliveries.select("file_id", "csv_text")
-    mounted = Folder(deliveries.sparkSession, folder).mounted_path()
-    if mounted is None:
-        files.write.mode("append").partitionBy("file_id").text(folder)
-        return
-
-    # Spark's writer cannot name files and needs a subfolder for each, which is slow to make and to
-    # list. A folder that executors have mounted can take plain files instead.
-    def write(batches: Batches) -> Batches:
-        for batch in batches:
-            for file_id, text in zip(*batch.columns):
-                unfinished = Path(mounted, f".{uuid.uuid4().hex}")
-                unfinished.write_bytes(text.as_buffer())
-                unfinished.rename(Path(mounted, f"file_id={file_id}.csv"))
-            yield batch.select(["file_id"])
-
-    Path(mounted).mkdir(parents=True, exist_ok=True)
-    files.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
+    deliveries.select("file_id", "csv_text").write.mode("append").partitionBy("file_id").text(folder)
 
 
 def file_id(file_path: Column) -> Column:
     """The id in the path of a landed file; null for any other file."""
-    return F.regexp_extract(file_path, r"/file_id=(-?\d+)(?:\.csv|/[^/]*)\z", 1).try_cast("bigint")
+    return F.regexp_extract(file_path, r"/file_id=(-?\d+)/[^/]*\z", 1).try_cast("bigint")

@@ -21,11 +21,6 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def mounted_path(self) -> str | None:
-        """The folder's path for ordinary file access; ``None`` on HDFS or an object store."""
-        address = self._files.makeQualified(self._hadoop_path(self.path)).toUri()
-        return address.getPath() if address.getScheme() == "file" else None
-
     def names(self, subfolder: str) -> list[str]:
         """The sorted names in ``subfolder``; none if it is absent."""
         if not self._files.exists(self._at(subfolder)):
