@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.builders import column
+from tests.comparing import physical_plan
 from wreckon.runtime import (
     CHECKPOINT_SETTING,
     MAX_LOCAL_ROWS,
@@ -19,7 +20,7 @@ from wreckon.runtime import (
     shared_folder,
     small_frame,
 )
-from wreckon.sources.store import ResultStore
+from wreckon.sources.store import SEGMENTS_PER_TIER, ResultStore
 
 
 def reopened(store: ResultStore) -> ResultStore:
@@ -59,24 +60,49 @@ def test_a_partitioned_table_keeps_its_schema_and_null_partition(spark, store, r
     assert stored.dtypes == table.dtypes and [tuple(row) for row in stored.orderBy("name").collect()] == rows
 
 
-def test_upserts_equal_a_dictionary_through_several_rewrites(spark, store, monkeypatch):
-    monkeypatch.setattr("wreckon.sources.store.MAX_CHANGE_SETS", 2)
+def folders(table) -> set[Path]:
+    return {Path(file).parent for file in table.inputFiles()}
+
+
+def test_upserts_equal_a_dictionary_while_the_buckets_multiply(spark, store, monkeypatch):
+    monkeypatch.setattr("wreckon.sources.store.BUCKET_ROWS", 2)
     expected = {}
     for step in range(8):
-        changes = {key % 7: step for key in range(step * 2, step * 2 + step % 4)}
+        changes = {key % 37: step for key in range(step * 5, step * 5 + 4 * (step % 4))}
         expected.update(changes)
         store = reopened(store)
         with store.publish() as run:
             run.upsert("steps", small_frame(spark, changes.items(), "key int, step int"), ["key"])
         assert sorted(map(tuple, reopened(store).read("steps").collect())) == sorted(expected.items())
-    assert [commit.number for commit in store.commits if not commit.tables["steps"].changes] == [0, 3, 6]
+    assert store.tables()["steps"].buckets > 2 * store.commits[0].tables["steps"].buckets
+
+
+def test_a_small_change_reads_and_rewrites_only_its_buckets(spark, store, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with store.publish() as run:
+        before = run.write_keyed("sums", spark.range(1000).selectExpr("id", "1L AS n"), ["id"], about_rows=5_000_000)
+    change = small_frame(spark, [(7, 5)], "id int, n bigint")
+    found = store.latest.look_up("sums", change)
+    assert found.collect() == [(7, 1)] and len(folders(found)) == 1 < 20 < len(folders(before))
+
+    with store.publish() as run:
+        run.add_up("sums", change, ["id"])
+    after = reopened(store).read("sums")
+    assert folders(before) - folders(after) == folders(found) and len(folders(after)) == len(folders(before))
+    assert dict(after.collect()) == dict.fromkeys(range(1000), 1) | {7: 6}
+    assert "Exchange" not in physical_plan(after) and "Join" not in physical_plan(after)
 
 
-def test_appended_rows_add_up_over_commits(spark, store):
-    for start in (0, 2, 4):
+def test_appended_rows_add_up_in_few_folders(spark, store):
+    with store.publish() as run:
+        first = folders(run.write("numbers", spark.range(2)))
+    for start in range(2, 102, 2):
         with store.publish() as run:
-            run.append("numbers", spark.range(start, start + 2))
-    assert column(reopened(store).read("numbers"), "id", "id") == list(range(6))
+            run.append("numbers", spark.range(start, start + 2, 1, 1))
+        assert len(store.tables()["numbers"].parts) <= 2 * SEGMENTS_PER_TIER
+    numbers = reopened(store).read("numbers")
+    assert column(numbers, "id", "id") == list(range(102))
+    assert first < folders(numbers) and len(folders(numbers)) == 6
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):

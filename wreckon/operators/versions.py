@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckon.operators.ranking import latest_per_key
-from wreckon.runtime import materialize
 from wreckon.schema import FEED_TYPES, ROW_ID
 
 ACCIDENT = "accident_id"
@@ -34,16 +33,13 @@ def newest_messages(messages: DataFrame) -> DataFrame:
     return latest_per_key(messages.where(F.col(ACCIDENT).isNotNull()), [ACCIDENT], VERSION)
 
 
-def newer_versions(stored: DataFrame, messages: DataFrame, remember: Sequence[str] = ()) -> DataFrame:
-    """The messages that replace or add a row of ``stored``; older and repeated ones drop out.
+def newer_versions(stored: DataFrame, newest: DataFrame, remember: Sequence[str] = ()) -> DataFrame:
+    """Those of the ``newest_messages`` that replace or add a row of ``stored``; older and repeated ones drop out.
 
     The struct ``replaced`` holds the ``remember`` columns of the stored row, and is null for a new
     accident.
     """
-    newest = materialize(newest_messages(messages))
-    # With few messages, Spark broadcasts their ids and the stored table is scanned, not shuffled.
-    affected = stored.join(newest.select(ACCIDENT), ACCIDENT, "left_semi")
-    replaced = affected.select(ACCIDENT, F.struct(*VERSION, *remember).alias("replaced"))
+    replaced = stored.select(ACCIDENT, F.struct(*VERSION, *remember).alias("replaced"))
     stored_version = F.struct(*[F.col("replaced")[name].alias(name) for name in VERSION])
     return newest.join(replaced, ACCIDENT, "left").where(F.struct(*VERSION) > stored_version)
 

@@ -1,4 +1,4 @@
-"""Jobs that apply new and corrected reports to stored tables, writing only what changes.
+"""Jobs that apply new and corrected reports to stored tables, touching only their buckets.
 
 Stored rows remember which message they came from. Applying a message again, or an older one,
 therefore changes nothing.
@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from wreckon.operators.features import with_calendar
 from wreckon.operators.selections import CELL
-from wreckon.operators.versions import ACCIDENT, VERSION, count_changes, last_loaded, newer_versions, unidentified
+from wreckon.operators.versions import (
+    ACCIDENT,
+    VERSION,
+    count_changes,
+    last_loaded,
+    newer_versions,
+    newest_messages,
+    unidentified,
+)
 from wreckon.runtime import in_parallel, materialize
 from wreckon.schema import ROW_ID
 from wreckon.sources.store import Commit, Draft, ResultStore
@@ -25,11 +33,22 @@ COUNTS = "counts"
 COUNTED = "counted_accidents"
 
 
+def find_changes(store: ResultStore, table: str, messages: DataFrame, remember: Sequence[str]) -> DataFrame:
+    """The ``newer_versions`` that messages bring to a table keyed by accident, stored for repeated reading."""
+    newest = materialize(newest_messages(messages))
+    stored = store.latest.look_up(table, newest) if table in store.tables() else newest.where(F.lit(False))
+    return materialize(newer_versions(stored, newest, remember))
+
+
 def load_accidents(reports: DataFrame, store: ResultStore) -> Commit:
     """Publish ``accidents``, the last loaded report of each, and quarantine reports without an id."""
     starting = last_loaded(reports).withColumn("outcome", F.lit("kept"))
     with store.run() as run:
-        run.write_all({ACCIDENTS: starting, STRAY_REPORTS: unidentified(reports)})
+        in_parallel(
+            store.spark,
+            lambda: run.write_keyed(ACCIDENTS, starting, [ACCIDENT], reports.count()),
+            lambda: run.write(STRAY_REPORTS, unidentified(reports)),
+        )
     return run
 
 
@@ -39,14 +58,18 @@ def merge_messages(messages: DataFrame, store: ResultStore) -> Commit:
     An accident's ``outcome`` becomes ``updated`` if it was among the loaded reports, else ``inserted``.
     """
     was_loaded = F.col("replaced.outcome").isin("kept", "updated")
-    with store.run() as run:
-        changes = newer_versions(store.read(ACCIDENTS), messages, remember=["outcome"])
+
+    def merge(run: Draft) -> None:
+        changes = find_changes(store, ACCIDENTS, messages, remember=["outcome"])
         changes = changes.withColumn("outcome", F.when(was_loaded, "updated").otherwise("inserted"))
+        run.upsert(ACCIDENTS, changes.drop("replaced"), [ACCIDENT])
+
+    with store.run() as run:
         run.keep(STRAY_REPORTS)
         in_parallel(
             store.spark,
-            lambda: run.upsert(ACCIDENTS, changes.drop("replaced"), [ACCIDENT]),
-            lambda: run.upsert(STRAY_MESSAGES, unidentified(messages).distinct(), ["message_id"]),
+            lambda: merge(run),
+            lambda: run.upsert(STRAY_MESSAGES, materialize(unidentified(messages).distinct()), ["message_id"]),
         )
     return run
 
@@ -58,7 +81,8 @@ def load_counts(reports: DataFrame, store: ResultStore) -> Commit:
     a correction can be taken back out of it without counting the other accidents again.
     """
     with store.run() as run:
-        counted = run.write(COUNTED, last_loaded(with_calendar(reports).select(ROW_ID, ACCIDENT, *CELL)))
+        counted = last_loaded(with_calendar(reports).select(ROW_ID, ACCIDENT, *CELL))
+        counted = run.write_keyed(COUNTED, counted, [ACCIDENT], reports.count())
         run.write(COUNTS, counted.groupBy(*CELL).agg(F.count("*").alias("n")))
     return run
 
@@ -66,9 +90,7 @@ def load_counts(reports: DataFrame, store: ResultStore) -> Commit:
 def write_counts(run: Draft, messages: DataFrame, group: Sequence[str]) -> DataFrame:
     """Write the store's ``counts`` by ``group`` as they are after ``messages``, and return them."""
     store, is_first = run.store, COUNTED not in run.store.tables()
-    messages = with_calendar(messages).select(ACCIDENT, *VERSION, *group)
-    stored = messages.where(F.lit(False)) if is_first else store.read(COUNTED)
-    changes = materialize(newer_versions(stored, messages, remember=group))
+    changes = find_changes(store, COUNTED, with_calendar(messages).select(ACCIDENT, *VERSION, *group), remember=group)
     run.upsert(COUNTED, changes.drop("replaced"), [ACCIDENT])
     moves = count_changes(changes, group)
     counts = moves if is_first else moves.unionByName(store.read(COUNTS)).groupBy(*group).agg(F.sum("n").alias("n"))

@@ -8,103 +8,146 @@ Each run or micro-batch writes into a folder of its own, and then creates one em
 Readers follow the markers, so a stopped run is never seen and a finished one replaces the one
 before it. Nothing is overwritten or deleted, and no rename has to be atomic, so this is safe on
 object stores. A store has one writer at a time.
+
+A commit's manifest lists the folders that make up each table, so it can reuse those of earlier
+commits. An appended table is a few segments, of which the small ones are merged as they pile up.
+A keyed table is hashed into buckets, and an upsert reads and rewrites only the buckets it touches.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wreckon.operators.ranking import latest_per_key
-from wreckon.runtime import in_parallel, materialize, scratch_path, scratch_scope
+from wreckon.operators.skew import broadcast_if_small
+from wreckon.runtime import in_parallel, materialize, scratch_path, scratch_scope, small_frame
 from wreckon.sources.folders import Folder
 
-# After this many upserts in a row, the next one writes the whole table again to keep reads short.
-MAX_CHANGE_SETS = 16
+# So many segments of one tier are merged into one of the next, so a row is rewritten only
+# logarithmically often.
+SEGMENTS_PER_TIER = 6
+
+# A keyed table is laid out with buckets about half this full, and anew once it has outgrown them.
+BUCKET_ROWS = 500_000
+MIN_BUCKETS = 8
+MAX_BUCKETS = 1 << 16
 
 _MARKERS = "_commits"
 _MANIFEST = "_tables.json"
-_CHANGED_IN = "_changed_in"
+_BUCKET = "key_bucket"
+_BATCH_MARK = "-batch"
 
 
 class NotPublished(LookupError):
     """A store does not have the table that was asked for."""
 
 
-class TableState(NamedTuple):
-    """Where a table's rows lie as of one commit.
+class Part(NamedTuple):
+    """A folder of a table's rows: a whole table, an appended segment of some ``tier``, or one ``bucket``."""
 
-    ``base`` names the commit that holds the whole table, and ``changes`` the later commits whose
-    rows replace those with the same ``keys``. Without a base, every commit adds rows to the table.
-    """
+    commit: str
+    tier: int | None = None
+    bucket: int | None = None
+    rows: int | None = None
+
+
+class TableState(NamedTuple):
+    """Where a table's rows lie as of one commit. A keyed table has ``keys`` and a number of ``buckets``."""
 
     schema: dict
-    base: str | None
+    parts: Sequence[Part]
+    partition_by: Sequence[str] = ()
     keys: Sequence[str] = ()
-    changes: Sequence[str] = ()
+    buckets: int = 0
 
+    def bucket_of_row(self) -> Column:
+        schema = StructType.fromJson(self.schema)
+        return F.pmod(F.xxhash64(*[F.col(key).cast(schema[key].dataType) for key in self.keys]), F.lit(self.buckets))
 
-def _overlay(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    untouched = rows.join(changes.select(*keys), list(keys), "left_anti")
-    return untouched.select(*rows.columns).unionByName(changes)
+    def buckets_of(self, rows: DataFrame) -> dict[int, int]:
+        """The buckets that the keys of ``rows`` fall in, with the number of rows for each."""
+        return dict(rows.groupBy(self.bucket_of_row()).count().collect())
+
+    def only(self, buckets: Collection[int]) -> TableState:
+        return self._replace(parts=[part for part in self.parts if part.bucket in buckets])
+
+
+def _schema_of(rows: DataFrame) -> dict:
+    return rows.schema.toNullable().jsonValue()
 
 
 class Commit:
-    """The tables of a store as one run or micro-batch left them."""
+    """The tables of a store as one run left them, or as the micro-batch number ``batch`` did."""
 
     def __init__(self, store: ResultStore, name: str):
         self.store = store
         self.name = name
         self.number = int(name.partition("-")[0])
+        self.batch = int(name.partition(_BATCH_MARK)[2]) if _BATCH_MARK in name else None
 
     @cached_property
     def tables(self) -> dict[str, TableState]:
         """The state of each table, by name."""
         manifest = json.loads(self.store.folder.read(f"{self.name}/{_MANIFEST}"))
-        return {table: TableState(**state) for table, state in manifest.items()}
+        return {
+            table: TableState(**state | {"parts": [Part(*part) for part in state["parts"]]})
+            for table, state in manifest.items()
+        }
+
+    def _state(self, table: str) -> TableState:
+        if table not in self.tables:
+            raise NotPublished(f"No table {table!r}; there are: {', '.join(sorted(self.tables))}")
+        return self.tables[table]
 
-    def _scan(self, schema: StructType, commits: Sequence[str], tables: Sequence[str]) -> DataFrame:
-        paths = [f"{self.store.folder.path}/{commit}/{table}" for commit in commits for table in tables]
-        return self.store.spark.read.schema(schema).parquet(*paths).to(schema)
+    def _path(self, table: str, part: Part) -> str:
+        folder = f"{self.store.folder.path}/{part.commit}/{table}"
+        return folder if part.bucket is None else f"{folder}/{_BUCKET}={part.bucket}"
+
+    def _scan(self, state: TableState, *tables: str) -> DataFrame:
+        spark, schema = self.store.spark, StructType.fromJson(state.schema)
+        paths = [self._path(table, part) for part in state.parts for table in tables]
+        if not paths:
+            return small_frame(spark, [], schema)
+        # Spark finds partition folders only below a single root.
+        roots = [[path] for path in paths] if state.partition_by else [paths]
+        return reduce(DataFrame.union, [spark.read.schema(schema).parquet(*root).to(schema) for root in roots])
 
     def read(self, table: str, *alike: str) -> DataFrame:
         """The rows of a table, and those of any tables ``alike`` that were written with it."""
-        if table not in self.tables:
-            raise NotPublished(f"No table {table!r}; there are: {', '.join(sorted(self.tables))}")
-        state = self.tables[table]
-        earlier = (commit.name for commit in self.store.commits if commit.number < self.number)
-        commits = [state.base] if state.base else [*earlier, self.name]
-        rows = self._scan(StructType.fromJson(state.schema), commits, [table, *alike])
-        if not state.changes:
-            return rows
-        changes = self._scan(StructType.fromJson(state.schema).add(_CHANGED_IN, "integer"), state.changes, [table])
-        if len(state.changes) > 1:
-            changes = latest_per_key(changes, state.keys, [_CHANGED_IN])
-        return _overlay(rows, changes.drop(_CHANGED_IN), state.keys)
+        return self._scan(self._state(table), table, *alike)
+
+    def look_up(self, table: str, wanted: DataFrame) -> DataFrame:
+        """The rows of a keyed table whose keys are in the stored table ``wanted``. Only their buckets are read."""
+        state = self._state(table)
+        rows = self._scan(state.only(state.buckets_of(wanted)), table)
+        return rows.join(broadcast_if_small(wanted.select(*state.keys)), list(state.keys), "left_semi")
 
 
 class Draft(Commit):
     """A commit that is being written and that readers of the store cannot see yet."""
 
-    def __init__(self, store: ResultStore, number: int):
-        super().__init__(store, f"{number:08d}-{uuid.uuid4().hex[:8]}")
+    def __init__(self, store: ResultStore, batch: int | None):
+        suffix = "" if batch is None else f"{_BATCH_MARK}{batch}"
+        super().__init__(store, f"{store.next_number:08d}-{uuid.uuid4().hex[:8]}{suffix}")
         self.tables = {}
 
-    def _save(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict:
-        rows.write.parquet(f"{self.store.folder.path}/{self.name}/{table}", partitionBy=list(partition_by) or None)
-        return rows.schema.toNullable().jsonValue()
+    def _save(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        path = self._path(table, Part(self.name))
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
+        return path
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a whole table and return it as read back."""
-        self.tables[table] = TableState(self._save(table, rows, partition_by), self.name)
+        self._save(table, rows, partition_by)
+        self.tables[table] = TableState(_schema_of(rows), [Part(self.name)], partition_by)
         return self.read(table)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -112,20 +155,60 @@ class Draft(Commit):
         writes = [partial(self.write, table, rows) for table, rows in tables.items()]
         return dict(zip(tables, in_parallel(self.store.spark, *writes), strict=True))
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to a table that every commit of the store adds to."""
-        self.tables[table] = TableState(self._save(table, rows), None)
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add rows to a table, which a batch run may have written. Columns that either side lacks are null."""
+        state = self.store.tables().get(table) or TableState(_schema_of(rows), [], partition_by)
+        rows = self._scan(state._replace(parts=[]), table).unionByName(rows, allowMissingColumns=True)
+        kept, tier, others = list(state.parts), 0, SEGMENTS_PER_TIER - 1
+        while [part.tier for part in kept[-others:]] == [tier] * others:
+            kept, tier = kept[:-others], tier + 1
+        state = state._replace(schema=_schema_of(rows))
+        if merged := state.parts[len(kept) :]:
+            rows = rows.union(self._scan(state._replace(parts=merged), table)).hint("rebalance", *state.partition_by)
+        self._save(table, rows, state.partition_by)
+        self.tables[table] = state._replace(parts=[*kept, Part(self.name, tier)])
+
+    def _add_buckets(self, table: str, state: TableState, rows: DataFrame) -> None:
+        """Make the table the parts of ``state`` plus ``rows``, which belong to other buckets."""
+        rows = rows.withColumn(_BUCKET, state.bucket_of_row())
+        path = self._save(table, rows.hint("rebalance", _BUCKET), [_BUCKET])
+        sizes = self.store.spark.read.schema(rows.schema).parquet(path).groupBy(_BUCKET).count().collect()
+        written = [Part(self.name, bucket=bucket, rows=size) for bucket, size in sizes]
+        self.tables[table] = state._replace(parts=[*state.parts, *written])
+
+    def write_keyed(self, table: str, rows: DataFrame, keys: Sequence[str], about_rows: int) -> DataFrame:
+        """Write a whole table in buckets by ``keys``, as many as suit ``about_rows``, and return it as read back."""
+        buckets = min(max(2 * about_rows // BUCKET_ROWS + 1, MIN_BUCKETS), MAX_BUCKETS)
+        self._add_buckets(table, TableState(_schema_of(rows), [], keys=keys, buckets=buckets), rows)
+        return self.read(table)
 
     def upsert(self, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Replace or insert rows by their unique, non-null ``keys``, writing only those rows."""
+        """Replace or insert the stored rows ``changes`` by their unique, non-null ``keys``.
+
+        Only the buckets of those keys are rewritten, unless the table has doubled since it was laid out.
+        """
         state = self.store.tables().get(table)
         if state is None:
-            self.write(table, changes)
-        elif len(state.changes) >= MAX_CHANGE_SETS:
-            self.write(table, _overlay(self.store.read(table), materialize(changes), keys))
+            self.write_keyed(table, changes, keys, changes.count())
+            return
+        touched = state.buckets_of(changes)
+        most_rows = sum(part.rows for part in state.parts) + sum(touched.values())
+        is_outgrown = state.buckets < MAX_BUCKETS and most_rows > state.buckets * BUCKET_ROWS
+        old = self._scan(state if is_outgrown else state.only(touched), table)
+        rows = old.join(broadcast_if_small(changes.select(*keys)), list(keys), "left_anti").unionByName(changes)
+        if is_outgrown:
+            self.write_keyed(table, rows.select(old.columns), keys, most_rows)
         else:
-            self._save(table, changes.withColumn(_CHANGED_IN, F.lit(self.number)))
-            self.tables[table] = state._replace(keys=keys, changes=[*state.changes, self.name])
+            self._add_buckets(table, state.only(range(state.buckets) - touched.keys()), rows)
+
+    def add_up(self, table: str, amounts: DataFrame, keys: Sequence[str]) -> None:
+        """Add each row of ``amounts`` to the sums that a keyed table holds for its ``keys``."""
+        amounts = materialize(amounts)
+        if table in self.store.tables():
+            sums = [F.sum(name).alias(name) for name in amounts.columns if name not in keys]
+            both = amounts.unionByName(self.store.latest.look_up(table, amounts))
+            amounts = materialize(both.groupBy(*keys).agg(*sums))
+        self.upsert(table, amounts, keys)
 
     def keep(self, table: str) -> None:
         """Take over a table from the last commit as it is."""
@@ -150,6 +233,11 @@ class ResultStore:
         """The number that the next commit gets; the first is 0."""
         return self.commits[-1].number + 1 if self.commits else 0
 
+    @property
+    def last_batch(self) -> int:
+        """The number of the last micro-batch that was published; -1 if there is none."""
+        return next((commit.batch for commit in reversed(self.commits) if commit.batch is not None), -1)
+
     @property
     def latest(self) -> Commit:
         """The last finished commit."""
@@ -166,20 +254,20 @@ class ResultStore:
         return self.latest.read(table)
 
     @contextmanager
-    def publish(self, number: int = 0) -> Iterator[Draft]:
-        """Collect tables in a draft, and publish them together if the block ends without error.
-
-        The commit gets the next free number, or ``number`` if that is higher.
-        """
-        draft = Draft(self, max(number, self.next_number))
+    def publish(self, batch: int | None = None) -> Iterator[Draft]:
+        """Collect tables in a draft, and publish them together if the block ends without error."""
+        draft = Draft(self, batch)
         yield draft
         manifest = {table: state._asdict() for table, state in draft.tables.items()}
         self.folder.create(f"{draft.name}/{_MANIFEST}", json.dumps(manifest))
         self.folder.create(f"{_MARKERS}/{draft.name}")
+        if self.commits:
+            # A stream runs for months, so only the newest manifest is kept in memory.
+            self.commits[-1] = Commit(self, self.latest.name)
         self.commits.append(draft)
 
     @contextmanager
-    def run(self, number: int = 0) -> Iterator[Draft]:
+    def run(self, batch: int | None = None) -> Iterator[Draft]:
         """As ``publish``, for a whole job: the scratch tables made in the block are removed after it."""
-        with scratch_scope(self.spark), self.publish(number) as draft:
+        with scratch_scope(self.spark), self.publish(batch) as draft:
             yield draft

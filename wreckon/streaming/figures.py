@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,17 +12,21 @@ from wreckon.functions.times import parse_time
 from wreckon.geo.black_spots import known_cores, match_black_spots
 from wreckon.geo.dbscan import MIN_SAMPLES, dbscan
 from wreckon.geo.neighborhoods import RADIUS_KM, located
+from wreckon.geo.radius_search import TILE
 from wreckon.operators.columns import all_present
 from wreckon.operators.selections import CELL, headline_figures
 from wreckon.operators.versions import ACCIDENT, VERSION
 from wreckon.plans.dashboard import HEADLINES
 from wreckon.plans.merge import write_counts
-from wreckon.runtime import materialize
+from wreckon.runtime import materialize, small_frame
 from wreckon.schema import LAT, LNG
 from wreckon.sources.store import Draft, ResultStore
-from wreckon.streaming.runner import StreamJob, first_sightings, fitted_once, once_per_message, upserting
+from wreckon.streaming.runner import StreamJob, first_sightings, fitted_once, once_per_message
 
+DAILY = "daily_counts"
 MATCHES = "hotspot_matches"
+CORES = "black_spot_cores"
+RADIUS = "black_spot_radius"
 
 
 def count_by_day(messages: DataFrame, store: ResultStore) -> StreamJob:
@@ -43,8 +49,12 @@ def count_by_day(messages: DataFrame, store: ResultStore) -> StreamJob:
         .where(F.col("member").isNotNull())
         .transform(first_sightings)
     )
-    counts = sightings.groupBy(*day).agg(*[F.count_if(F.col("measure") == m).alias(m) for m in evidence])
-    return upserting(counts, store, "daily_counts", day)
+    counts = [F.count_if(F.col("measure") == measure).alias(measure) for measure in evidence]
+
+    def write(commit: Draft, new: DataFrame) -> None:
+        commit.add_up(DAILY, new.groupBy(*day).agg(*counts), day)
+
+    return StreamJob(sightings, store, DAILY, write)
 
 
 def track_selections(messages: DataFrame, selections: DataFrame, store: ResultStore) -> StreamJob:
@@ -64,12 +74,21 @@ def match_arrivals(
     radius_km: float = RADIUS_KM,
     min_samples: int = MIN_SAMPLES,
 ) -> StreamJob:
-    """Add to ``hotspot_matches`` the black spot of ``history``, or -1, for each located message."""
-    cores = fitted_once(store, "black_spot_cores", lambda: known_cores(dbscan(history, radius_km, min_samples)))
-    message = ["message_id", ACCIDENT]
+    """Add to ``hotspot_matches`` the black spot of ``history``, or -1, for each located message.
+
+    The core points are stored once, by tile, so a batch reads only the buckets of the tiles it reaches.
+    """
+
+    def fit(run: Draft) -> None:
+        cores = materialize(known_cores(dbscan(history, radius_km, min_samples)))
+        run.write_keyed(CORES, cores, TILE, cores.count())
+        run.write(RADIUS, small_frame(store.spark, [[float(radius_km)]], "radius_km double"))
+
+    fitted, message = fitted_once(store, fit), ["message_id", ACCIDENT]
+    fitted_radius = fitted.read(RADIUS).first().radius_km
 
     def write(commit: Draft, batch: DataFrame) -> None:
-        matched = match_black_spots(materialize(batch), cores, "message_id", radius_km)
+        matched = match_black_spots(materialize(batch), partial(fitted.look_up, CORES), "message_id", fitted_radius)
         commit.append(MATCHES, matched.select(*message, "cluster_id"))
 
     arrivals = once_per_message(located(messages).select(*message, LAT, LNG))

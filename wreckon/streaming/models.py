@@ -4,24 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wreckon.ml.inputs import (
-    DAY_AND_NIGHT,
-    LABELS,
-    PROBABILITIES,
-    encode_for_scoring,
-    scorable_rows,
-    with_label,
-)
-from wreckon.ml.metrics import f1
+from wreckon.ml.inputs import DAY_AND_NIGHT, PROBABILITIES, encode_for_scoring, scorable_rows, with_label
+from wreckon.ml.metrics import overall_scores
 from wreckon.ml.scoring import predict
 from wreckon.ml.trees import BoostedModel
 from wreckon.operators.versions import ACCIDENT
 from wreckon.schema import SEVERE_FROM
-from wreckon.sources.store import ResultStore
-from wreckon.streaming.runner import StreamJob, appending, once_per_message, upserting
+from wreckon.sources.store import Draft, ResultStore
+from wreckon.streaming.runner import StreamJob, appending, once_per_message
+
+OUTCOMES = "daily_outcomes"
+QUALITY = "model_quality"
 
 
 def score_arrivals(
@@ -32,14 +28,14 @@ def score_arrivals(
     Both are null for a message that lacks a feature.
     """
     message = ["message_id", ACCIDENT]
-    scored = predict(once_per_message(encode_for_scoring(messages, message, categories)), model)
+    scored = predict(encode_for_scoring(messages, message, categories, model.features), model)
     severe = sum(F.col(name) for name in PROBABILITIES[SEVERE_FROM - 1 :])
     scores = scored.select(
         *message,
         F.when(F.col("is_complete"), F.col("prediction") + 1).alias("predicted_severity"),
         F.when(F.col("is_complete"), severe).alias("p_severe"),
     )
-    return appending(scores, store, "severity_scores")
+    return appending(once_per_message(scores), store, "severity_scores")
 
 
 def monitor_model(
@@ -47,17 +43,15 @@ def monitor_model(
 ) -> StreamJob:
     """Keep ``model_quality``: accuracy, weighted F1 and log loss by the day that messages were sent."""
     dated = with_label(messages).withColumn("sent_date", F.col("sent_at").cast("date"))
-    rows = once_per_message(scorable_rows(dated, ["message_id", "sent_date", "label"], categories))
-
-    def weighted_f1(label: int) -> Column:
-        actual, predicted = F.col("label") == label, F.col("prediction") == label
-        support = F.count_if(actual)
-        return support * f1(F.count_if(actual & predicted), support, F.count_if(predicted))
-
-    days = predict(rows, model).groupBy("sent_date").agg(
-        F.count("*").alias("n"),
-        F.avg((F.col("label") == F.col("prediction")).cast("int")).alias("accuracy"),
-        (sum(map(weighted_f1, LABELS)) / F.count("*")).alias("weighted_f1"),
-        F.avg(-F.log(F.get(F.array(*PROBABILITIES), "label"))).alias("log_loss"),
-    )
-    return upserting(days, store, "model_quality", ["sent_date"])
+    scored = predict(scorable_rows(dated, ["message_id", "sent_date", "label"], categories, model.features), model)
+    outcome = ["sent_date", "label", "prediction"]
+    losses = scored.select("message_id", *outcome, (-F.log(F.get(F.array(*PROBABILITIES), "label"))).alias("loss"))
+
+    def write(commit: Draft, new: DataFrame) -> None:
+        amounts = new.groupBy(*outcome).agg(F.count("*").alias("n"), F.sum("loss").alias("loss"))
+        commit.add_up(OUTCOMES, amounts, outcome)
+        outcomes = commit.read(OUTCOMES)
+        log_losses = outcomes.groupBy("sent_date").agg((F.sum("loss") / F.sum("n")).alias("log_loss"))
+        commit.write(QUALITY, overall_scores(outcomes, ["sent_date"]).join(log_losses, "sent_date"))
+
+    return StreamJob(once_per_message(losses), store, QUALITY, write)

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from wreckon.functions.numbers import total
 from wreckon.functions.reports import is_severe
 from wreckon.operators.cleaning import clean_each, fit_cleaning
 from wreckon.operators.columns import data_columns
 from wreckon.operators.features import prepare_for_dashboard
-from wreckon.operators.versions import ACCIDENT, VERSION, unidentified
+from wreckon.operators.versions import ACCIDENT, VERSION, newest_messages, unidentified
 from wreckon.plans.dashboard import PREPARED
 from wreckon.plans.ingest import REJECTED
 from wreckon.plans.merge import STRAY_MESSAGES
 from wreckon.runtime import in_parallel, materialize, small_frame
-from wreckon.schema import REPORT_COLUMNS
+from wreckon.schema import REPORT_COLUMNS, ROW_ID
 from wreckon.sources.csv_records import cut_records, read_lines
-from wreckon.sources.csv_reports import accepted_reports, rejected_records
+from wreckon.sources.csv_reports import rejected_records, reports_in_load_order
 from wreckon.sources.store import Draft, ResultStore
 from wreckon.streaming.runner import (
     BATCH_BYTES,
@@ -30,21 +31,34 @@ from wreckon.streaming.runner import (
 )
 
 LATEST = "latest_reports"
+LAST_ROW = "last_row_id"
+
+
+def _last_row_id(store: ResultStore) -> int:
+    """The highest ``row_id`` given out so far: by the last batch, or else in the table that a batch run prepared."""
+    table = next((name for name in (LAST_ROW, PREPARED) if name in store.tables()), None)
+    return (store.read(table).agg(F.max(ROW_ID)).first()[0] if table else None) or 0
 
 
 def ingest_deliveries(csv_path: str, store: ResultStore, batch_bytes: int = BATCH_BYTES) -> StreamJob:
-    """Watch a folder, adding each new file to ``prepared_reports`` and ``rejected_records``."""
+    """Watch a folder, adding each new file to ``prepared_reports`` and ``rejected_records``.
+
+    The store may be the one that ``run_preparation`` wrote. New reports continue its ``row_id`` and
+    are stored by year too, so the dashboard reads both as one table.
+    """
 
     def write(commit: Draft, lines: DataFrame) -> None:
-        csv = cut_records(lines)
+        csv, last_row = cut_records(lines), _last_row_id(store)
+        prepared = prepare_for_dashboard(reports_in_load_order(csv, last_row))
         in_parallel(
             store.spark,
-            lambda: commit.append(PREPARED, prepare_for_dashboard(accepted_reports(csv))),
+            lambda: commit.append(PREPARED, prepared, partition_by=["year"]),
             lambda: commit.append(REJECTED, rejected_records(csv)),
+            lambda: commit.write(LAST_ROW, csv.files.agg((last_row + total("n_records")).alias(ROW_ID))),
         )
 
     lines = read_lines(file_stream(store.spark, batch_bytes), csv_path)
-    return StreamJob(lines, store, PREPARED, write)
+    return StreamJob(lines, store, PREPARED, write, extends=True)
 
 
 def summarize_deliveries(prepared: DataFrame, file: str = "file_id") -> DataFrame:
@@ -63,36 +77,43 @@ def summarize_deliveries(prepared: DataFrame, file: str = "file_id") -> DataFram
 def keep_latest(messages: DataFrame, store: ResultStore) -> StreamJob:
     """Keep ``latest_reports``: each accident's newest message and its number of versions.
 
-    Messages that name no accident are added, once each, to ``quarantined_messages``.
+    Messages that name no accident are added, once each, to ``quarantined_messages``. A repeat cannot
+    change which message is newest, so only the ids go through the stream's state, to be counted.
     """
-    report = [name for name in REPORT_COLUMNS if name != ACCIDENT]
-    # Each message without an accident is a group of its own, so that none hides another.
-    stray = F.when(F.col(ACCIDENT).isNull(), F.col("message_id")).alias("stray")
-    accidents = once_per_message(messages).groupBy(ACCIDENT, stray).agg(
-        F.max_by(F.struct(*VERSION, *report), F.struct(*VERSION)).alias("newest"),
-        F.count("*").alias("n_versions"),
-    )
-    accidents = accidents.select(ACCIDENT, "n_versions", "newest.*")
-
-    def write(commit: Draft, changed: DataFrame) -> None:
-        changed = materialize(changed.select(ACCIDENT, "message_id", "sent_at", "n_versions", *report))
+    columns = [ACCIDENT, "message_id", "sent_at", "n_versions", *[name for name in REPORT_COLUMNS if name != ACCIDENT]]
+    new_ids = once_per_message(messages.select("message_id", ACCIDENT)).withColumn("n_versions", F.lit(1))
+
+    def update_latest(commit: Draft, arrived: DataFrame, counted: DataFrame) -> None:
+        if LATEST in store.tables():
+            stored = store.latest.look_up(LATEST, counted)
+            arrived = arrived.unionByName(stored)
+            counted = counted.unionByName(stored.select(counted.columns))
+        counts = counted.groupBy(ACCIDENT).agg(F.sum("n_versions").alias("n_versions"))
+        changes = newest_messages(arrived.drop("n_versions")).join(counts, ACCIDENT)
+        commit.upsert(LATEST, materialize(changes.select(columns)), [ACCIDENT])
+
+    def write(commit: Draft, batch: DataFrame) -> None:
+        batch = materialize(batch)
+        arrived, counted = batch.where("n_versions IS NULL"), batch.where("n_versions = 1").select(new_ids.columns)
+        strays = unidentified(arrived).distinct().join(unidentified(counted), "message_id", "left_semi")
         in_parallel(
             store.spark,
-            lambda: commit.upsert(LATEST, changed.where(F.col(ACCIDENT).isNotNull()), [ACCIDENT]),
-            lambda: commit.append(STRAY_MESSAGES, unidentified(changed).drop("n_versions")),
+            lambda: update_latest(commit, arrived, counted.where(F.col(ACCIDENT).isNotNull())),
+            lambda: commit.append(STRAY_MESSAGES, strays.drop("n_versions")),
         )
 
-    return StreamJob(accidents, store, LATEST, write, "update")
+    return StreamJob(messages.unionByName(new_ids, allowMissingColumns=True), store, LATEST, write)
 
 
 def clean_arrivals(messages: DataFrame, history: DataFrame, store: ResultStore) -> StreamJob:
     """Add each distinct report to ``cleaned_reports`` once, filled with values fitted on ``history``."""
 
-    def fit() -> DataFrame:
+    def fit(run: Draft) -> None:
         values = fit_cleaning(history)
-        return small_frame(store.spark, [values.values()], clean_each(history, values).select(*values).schema)
+        schema = clean_each(history, values).select(*values).schema
+        run.write("fill_values", small_frame(store.spark, [values.values()], schema))
 
-    fill_values = fitted_once(store, "fill_values", fit).first().asDict()
+    fill_values = fitted_once(store, fit).read("fill_values").first().asDict()
     cleaned = clean_each(messages.drop(*VERSION), fill_values)
     # State compares keys by their bytes; adding zero turns -0.0 into 0.0.
     cleaned = cleaned.withColumns({name: F.col(name) + 0.0 for name in data_columns(cleaned, DoubleType)})

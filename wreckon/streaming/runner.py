@@ -7,20 +7,18 @@ dropped. State therefore grows with the number of messages, and is kept in Rocks
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from wreckon.arrays import Batches, with_arrays
 from wreckon.operators.columns import nan_to_null
 from wreckon.runtime import small_frame
 from wreckon.schema import FEED_TYPES, ddl
-from wreckon.sources.store import Draft, ResultStore
+from wreckon.sources.store import Commit, Draft, ResultStore
 
 # A backlog is worked off in batches of this size.
 BATCH_BYTES = 4 << 30
@@ -49,18 +47,14 @@ def read_feed_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BY
 def first_sightings(stream: DataFrame, *keys: str) -> DataFrame:
     """Pass on one row per distinct ``keys``, or per distinct row, however late its repeats come.
 
-    On a stream, ``dropDuplicates`` shuffles every copy of a key to one task. Each task therefore
-    first drops the copies that it can see itself.
+    On a stream, ``dropDuplicates`` shuffles every copy of a key to one task. An aggregate merges the
+    copies within each task first. A key is new if all its sightings bear the time of this batch.
     """
     keys = list(keys or stream.columns)
-
-    def without_copies(batches: Batches) -> Batches:
-        for batch in batches:
-            numbered = pa.table(with_arrays(batch, keys, {"_row": np.arange(batch.num_rows)}))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].to_numpy())
-
-    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(keys)
+    values = [F.any_value(name).alias(name) for name in stream.columns if name not in keys]
+    sightings = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
+    merged = sightings.agg(*values, (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return merged.where("_is_new").select(stream.columns)
 
 
 def once_per_message(messages: DataFrame) -> DataFrame:
@@ -68,16 +62,16 @@ def once_per_message(messages: DataFrame) -> DataFrame:
     return first_sightings(messages, "message_id")
 
 
-def fitted_once(store: ResultStore, table: str, fit: Callable[[], DataFrame]) -> DataFrame:
-    """A table that a stream relies on, fitted at its first start and read back at every later one.
+def fitted_once(store: ResultStore, fit: Callable[[Draft], object]) -> Commit:
+    """The tables that a stream relies on, written by ``fit`` at its first start and kept for every later one.
 
     A restart then treats messages exactly as before, even if the history has grown meanwhile.
     """
-    fitted = ResultStore(store.spark, f"{store.folder.path}/{table}")
+    fitted = ResultStore(store.spark, f"{store.folder.path}/fitted")
     if not fitted.commits:
-        with fitted.publish() as run:
-            run.write(table, fit())
-    return fitted.read(table)
+        with fitted.run() as run:
+            fit(run)
+    return fitted.latest
 
 
 @contextmanager
@@ -97,30 +91,32 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 class StreamJob:
     """A stream, the main ``table`` that it keeps in a store, and how each micro-batch is written.
 
-    Batch ``n`` becomes commit ``n + 1`` of the store, and the stream's checkpoint lies in the store
-    too. Starting the same job on the same store resumes it.
+    Each batch becomes a commit of the store, and the stream's checkpoint lies in the store too.
+    Starting the same job on the same store resumes it. A job that ``extends`` its table may also
+    start on a store in which a batch run has published that table.
     """
 
     stream: DataFrame
     store: ResultStore
     table: str
     write: Callable[[Draft, DataFrame], None]
-    output_mode: str = "append"
+    extends: bool = False
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id + 1 < self.store.next_number:
+        if batch_id <= self.store.last_batch:
             # Published just before a stop. The batch is only run so that its state is saved.
             batch.write.format("noop").mode("append").save()
             return
-        with self.store.run(batch_id + 1) as commit:
+        with self.store.run(batch_id) as commit:
             self.write(commit, batch)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new input every ``interval``, or without one, stop after the input present now."""
-        if self.store.commits and not self.store.folder.names(_CHECKPOINT):
-            # The first batches would be mistaken for ones that are already published, and be lost.
+        can_extend = self.extends and self.table in self.store.tables() and self.store.last_batch < 0
+        if self.store.commits and not can_extend and not self.store.folder.names(_CHECKPOINT):
+            # Another job's tables would be replaced, or new batches be mistaken for published ones.
             raise ValueError(f"{self.store.folder.path} holds results, but no stream to resume.")
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._publish)
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self._publish)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         with _starting, _state_defaults(self.stream.sparkSession):
             return writer.start(checkpointLocation=f"{self.store.folder.path}/{_CHECKPOINT}")
@@ -129,7 +125,7 @@ class StreamJob:
         """Process all the input present now, and return the stored table."""
         self.start().awaitTermination()
         if not self.store.commits:
-            # Nothing has arrived yet. Commit 0 gives readers empty tables instead of none.
+            # Nothing has arrived yet. A first commit gives readers empty tables instead of none.
             with self.store.run() as commit:
                 self.write(commit, small_frame(self.store.spark, [], self.stream.schema))
         return self.store.read(self.table)
@@ -138,8 +134,3 @@ class StreamJob:
 def appending(stream: DataFrame, store: ResultStore, table: str) -> StreamJob:
     """The job that adds the rows of ``stream`` to a table."""
     return StreamJob(stream, store, table, lambda commit, rows: commit.append(table, rows))
-
-
-def upserting(aggregate: DataFrame, store: ResultStore, table: str, keys: Sequence[str]) -> StreamJob:
-    """The job that keeps a table equal to a streaming aggregate, writing only changed groups."""
-    return StreamJob(aggregate, store, table, lambda commit, rows: commit.upsert(table, rows, keys), "update")
