@@ -19,6 +19,7 @@ FEATURES = ("hour", "month", "is_weekend", *WEATHER_READINGS, "distance_mi", *RO
 
 LABELS = tuple(severity - 1 for severity in SEVERITIES)
 PROBABILITIES = tuple(f"p{label}" for label in LABELS)
+MARGINS = tuple(f"margin{label}" for label in LABELS)
 
 # The category values in the order of their codes, for models that come without a code table.
 DAY_AND_NIGHT = ("Day", "Night")
@@ -70,19 +71,27 @@ def encode_cases(cases: DataFrame, codes: DataFrame | None) -> DataFrame:
 
 
 def encode_for_scoring(
-    reports: DataFrame, keep: Sequence[str], categories: Sequence[str] = DAY_AND_NIGHT
+    reports: DataFrame,
+    keep: Sequence[str],
+    categories: Sequence[str] = DAY_AND_NIGHT,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
-    """The ``keep`` columns, the features as doubles, and ``is_complete``: whether all are known."""
-    position = F.array_position(F.lit(list(categories)).cast("array<string>"), F.col(CATEGORY))
-    rows = with_calendar(reports)
-    if CATEGORY in rows.columns:
+    """The ``keep`` columns, a model's ``features`` as doubles, and ``is_complete``: whether all are known."""
+    rows = with_calendar(reports).drop(*set(FEATURES).difference(features))
+    if lacking := [name for name in features if name not in rows.columns]:
+        raise ValueError(f"The model was trained with {', '.join(lacking)}, which the input lacks.")
+    if CATEGORY in features:
+        position = F.array_position(F.lit(list(categories)).cast("array<string>"), F.col(CATEGORY))
         rows = rows.withColumn(CATEGORY, F.nullif(position, F.lit(0)) - 1)
-    features = [F.col(name).cast("double") for name in present_features(rows)]
-    return rows.select(*keep, *features, _has_features(rows).alias("is_complete"))
+    doubles = [F.col(name).cast("double") for name in features]
+    return rows.select(*keep, *doubles, _has_features(rows).alias("is_complete"))
 
 
 def scorable_rows(
-    reports: DataFrame, keep: Sequence[str] = (ROW_ID,), categories: Sequence[str] = DAY_AND_NIGHT
+    reports: DataFrame,
+    keep: Sequence[str] = (ROW_ID,),
+    categories: Sequence[str] = DAY_AND_NIGHT,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
-    """The ``keep`` columns and features of the reports that a saved model can score."""
-    return encode_for_scoring(reports, keep, categories).where("is_complete").drop("is_complete")
+    """The ``keep`` columns and ``features`` of the reports that a model with those features can score."""
+    return encode_for_scoring(reports, keep, categories, features).where("is_complete").drop("is_complete")

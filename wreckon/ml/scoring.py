@@ -7,7 +7,6 @@ evaluated on Arrow batches. This works on streams too.
 from __future__ import annotations
 
 from itertools import groupby
-from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wreckon.arrays import Batches, column_matrix, larger_batches, with_arrays
-from wreckon.ml.inputs import FEATURES, PROBABILITIES
+from wreckon.ml.inputs import FEATURES, MARGINS, PROBABILITIES
 from wreckon.ml.trees import BoostedModel, add_leaf_values, log_softmax
 from wreckon.schema import ddl
 
 
-class Classifier(Protocol):
-    """A fitted model that is small enough to send to tasks."""
-
-    def probabilities(self, batch: pa.RecordBatch) -> np.ndarray:
-        """One row per class, with its probability for each row of the batch."""
-
-
 def non_features(rows: DataFrame) -> list[str]:
     """The columns that scoring passes through."""
     return [name for name in rows.columns if name not in FEATURES]
@@ -38,17 +30,21 @@ def extended_schema(rows: DataFrame, keep: list[str], added: dict[str, str]) ->
     return StructType([*rows.select(*keep).schema, *StructType.fromDDL(ddl(added))]).toNullable()
 
 
-def predict(rows: DataFrame, model: Classifier) -> DataFrame:
-    """Replace the features by ``prediction``, the lowest likeliest class, and ``p0`` to ``p3``."""
-    keep = non_features(rows)
+def predict(rows: DataFrame, model: BoostedModel, with_margins: bool = False) -> DataFrame:
+    """Replace the features by ``prediction``, the lowest likeliest class, and ``p0`` to ``p3``.
+
+    ``with_margins`` adds ``margin0`` to ``margin3``, of which the probabilities are the softmax.
+    """
+    keep, figures = non_features(rows), PROBABILITIES + MARGINS * with_margins
 
     def score(batches: Batches) -> Batches:
         for batch in larger_batches(batches):
-            chances = model.probabilities(batch)
+            margins = model.margins(column_matrix(batch, model.features))
+            chances = np.exp(log_softmax(margins))
             prediction = chances.argmax(axis=0).astype(np.int32)
-            yield with_arrays(batch, keep, {"prediction": prediction, **dict(zip(PROBABILITIES, chances))})
+            yield with_arrays(batch, keep, {"prediction": prediction, **dict(zip(figures, [*chances, *margins]))})
 
-    added = {"prediction": "int", **dict.fromkeys(PROBABILITIES, "double")}
+    added = {"prediction": "int", **dict.fromkeys(figures, "double")}
     return rows.mapInArrow(score, extended_schema(rows, keep, added))
 
 

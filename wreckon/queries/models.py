@@ -5,17 +5,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wreckon.ml import metrics, shapley
-from wreckon.ml.baselines import forest_predictions, logistic_predictions
-from wreckon.ml.inputs import complete_cases, fit_category_codes, scorable_rows, with_label
+from wreckon.ml.inputs import (
+    CATEGORY,
+    MARGINS,
+    PROBABILITIES,
+    complete_cases,
+    fit_category_codes,
+    scorable_rows,
+    with_label,
+)
 from wreckon.ml.model_table import load_model, rank_by_gain
 from wreckon.ml.scaling import apply_scaling, fit_scaling
 from wreckon.ml.scoring import loss_by_round, predict
 from wreckon.ml.split import split_sizes, stratify
 from wreckon.ml.trees import BoostedModel
 from wreckon.plans import training
-from wreckon.plans.explanation import IMPORTANCE, run_explanation
+from wreckon.plans.explanation import IMPORTANCE, VALUES, run_explanation, run_scoring
 from wreckon.runtime import materialize, use_all_cores
 from wreckon.schema import ROW_ID
 from wreckon.sources.store import ResultStore
@@ -70,14 +78,14 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear baseline's class probabilities and prediction for every training and test row."""
     store = ResultStore.scratch(spark, "logistic")
-    run = training.run_baseline(read_accidents(spark, data_dir), store, logistic_predictions)
+    run = training.run_baseline(read_accidents(spark, data_dir), store, training.LOGISTIC)
     return run.read(training.PREDICTIONS)
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest baseline's class probabilities and prediction for every training and test row."""
     store = ResultStore.scratch(spark, "forest")
-    run = training.run_baseline(read_accidents(spark, data_dir), store, forest_predictions)
+    run = training.run_baseline(read_accidents(spark, data_dir), store, training.FOREST)
     return run.read(training.PREDICTIONS)
 
 
@@ -165,3 +173,24 @@ def explanation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the saved model's Shapley values against the reports, and return the stored ranking."""
     store = ResultStore.scratch(spark, "explanation")
     return run_explanation(read_accidents(spark, data_dir), saved_model(spark, data_dir), store).read(IMPORTANCE)
+
+
+def train_score_explain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train without the day-or-night column, load that model, and score and explain the feed's messages.
+
+    Each message that has the other features gets one row per class, with its margin and Shapley values.
+    """
+    trained, scored, explained = (ResultStore.scratch(spark, job) for job in ("training", "scores", "explanation"))
+    training.run_training(read_accidents(spark, data_dir).drop(CATEGORY), trained)
+    model, categories = training.read_trained_model(trained.latest)
+    scores = run_scoring(read_feed(spark, data_dir), model, scored, categories).read(training.PREDICTIONS)
+    values = run_explanation(read_feed(spark, data_dir), model, explained, categories).read(VALUES)
+    return values.join(scores, "message_id").select(
+        "message_id",
+        "class_label",
+        "prediction",
+        F.get(F.array(*MARGINS), "class_label").alias("margin"),
+        F.get(F.array(*PROBABILITIES), "class_label").alias("probability"),
+        "base_value",
+        *[shapley.PREFIX + feature for feature in model.features],
+    )
