@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import timedelta
 from pathlib import Path
 
@@ -12,6 +13,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import FIRST_SENT, column, messages, reports, write_data_folder
 from tests.comparing import assert_same_table, run_sql
+from wreckon.geo.reclustering import SpotRule
+from wreckon.plans.hotspots import load_black_spots, refresh_black_spots
 from wreckon.plans.merge import load_accidents, load_counts, merge_messages, refresh_counts
 from wreckon.queries import streams_sql
 from wreckon.queries.models import saved_model
@@ -96,8 +99,10 @@ def test_copies_of_one_message_are_thinned_before_they_reach_the_state(spark, st
     message.selectExpr("*", "explode(sequence(1, 50000))").write.parquet(f"{tmp_path}/inbox")
     query = keep_latest(read_feed_stream(spark, f"{tmp_path}/inbox"), store).start()
     query.awaitTermination()
-    dropped = [state.customMetrics.get("numDroppedDuplicateRows", 0) for state in query.lastProgress.stateOperators]
-    assert 0 < sum(dropped) < 50
+    steps = [line.strip(" :+-*()0123456789") for line in query._jsq.explainInternal(False).splitlines()]
+    (shuffle,) = [at for at, step in enumerate(steps) if step.startswith("Exchange")]
+    assert "partial_" in steps[shuffle + 1] and not any("Arrow" in step or "Python" in step for step in steps)
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1]
     assert column(store.read("latest_reports"), "n_versions", "accident_id") == [1]
 
 
@@ -166,3 +171,48 @@ def test_corrections_are_taken_back_out_of_running_counts(store, history_and_fee
     runs = [load_counts(history, store), *[refresh_counts(feed, store) for feed in feeds]]
     seen = [dict(run.read("counts").select("state", "n").collect()) for run in runs]
     assert seen == [{"AA": 2}, {"AA": 2, None: 1}] + [{"AA": 1, None: 1, "CC": 1}] * 2
+
+
+def test_a_small_feed_leaves_the_other_buckets_as_they_are(spark, store):
+    before = load_accidents(reports(spark, [{"accident_id": f"A-{n}"} for n in range(200)]), store).read("accidents")
+    after = merge_messages(messages(spark, [{"message_id": 1, "accident_id": "A-5"}]), store).read("accidents")
+    assert len(set(after.inputFiles()) - set(before.inputFiles())) == 1 < len(after.inputFiles())
+    assert after.count() == 200
+
+
+def along_a_road(kilometers: dict[str, float | None], first_message: int = 0) -> list[dict]:
+    """Reports or messages for accidents at these distances east of the point (0, 0)."""
+    return [
+        {"message_id": number, "accident_id": name, "start_lat": 0.0, "start_lng": None if km is None else km / 111.195}
+        for number, (name, km) in enumerate(kilometers.items(), start=first_message)
+    ]
+
+
+def test_black_spots_appear_merge_split_and_vanish(spark, store):
+    merging = {"a1": 0, "a2": 0.1, "b1": 1.9, "b2": 2}
+    splitting = {"c1": 50, "c2": 50.1, "c3": 51, "c4": 51.9, "c5": 52}
+    history = along_a_road({**merging, **splitting, "d1": 100, "d2": 100, "e1": 150, "f1": 200, "f2": 200.5})
+    feed = messages(spark, along_a_road({"a0": 1, "c3": None, "d2": 300, "e2": 150.5, "f2": 200.5}))
+    load_black_spots(reports(spark, history), store, SpotRule(radius_km=1.0, min_samples=2))
+    changes = refresh_black_spots(feed, store).read("black_spot_changes")
+    assert sorted(map(tuple, changes.drop("n_core").collect())) == [
+        *[("after", *spot) for spot in [("a0", 5, 2), ("c1", 2, 1), ("c4", 2, 1), ("e1", 2, 0), ("f1", 2, 1)]],
+        *[("before", *spot) for spot in [("a1", 2, 1), ("b1", 2, 1), ("c1", 5, 2), ("d1", 2, 0), ("f1", 2, 1)]],
+    ]
+    once, twice = store.latest, refresh_black_spots(feed, store)
+    assert_same_table(twice.read("black_spots"), once.read("black_spots"))
+    assert set(twice.read("black_spot_members").inputFiles()) == set(once.read("black_spot_members").inputFiles())
+
+
+def test_clustering_around_the_changes_equals_clustering_everything(spark, store, tmp_path):
+    chance, rule = random.Random(3), SpotRule(radius_km=1.0, min_samples=7)
+    places = {f"A-{number}": chance.uniform(0, 500) for number in range(1500)}
+    load_black_spots(reports(spark, along_a_road(places)), store, rule)
+    for step in range(2):
+        moves = {f"A-{chance.randrange(1800)}": chance.uniform(0, 500) for _ in range(12)}
+        refresh_black_spots(messages(spark, along_a_road(moves, first_message=100 * step)), store)
+        places |= moves
+    afresh = load_black_spots(reports(spark, along_a_road(places)), ResultStore(spark, f"{tmp_path}/afresh"), rule)
+    assert afresh.read("black_spots").count() > 40
+    for table in "black_spots", "black_spot_members":
+        assert_same_table(*[run.read(table).drop("sent_at", "message_id") for run in (store, afresh)])

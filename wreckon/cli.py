@@ -14,14 +14,16 @@ from wreckon.functions.reports import MAINLAND
 from wreckon.geo.dbscan import MIN_SAMPLES
 from wreckon.geo.heat import MAP_POINTS
 from wreckon.geo.neighborhoods import RADIUS_KM
+from wreckon.geo.reclustering import SpotRule
+from wreckon.ml.baselines import ForestSettings
 from wreckon.ml.boosting import BoostingSettings
-from wreckon.ml.inputs import DAY_AND_NIGHT, categories_in_order
+from wreckon.ml.inputs import DAY_AND_NIGHT
 from wreckon.ml.model_table import load_model
 from wreckon.ml.trees import BoostedModel
 from wreckon.operators.columns import nan_to_null
 from wreckon.operators.sampling import first_reports
 from wreckon.operators.selections import Selection, selection_table
-from wreckon.plans import merge, training
+from wreckon.plans import hotspots, merge, training
 from wreckon.plans.analysis import run_analysis
 from wreckon.plans.cleaning import run_cleaning
 from wreckon.plans.dashboard import PREPARED, run_dashboard, run_preparation
@@ -29,8 +31,11 @@ from wreckon.plans.explanation import run_explanation, run_scoring
 from wreckon.plans.exploration import run_exploration
 from wreckon.plans.ingest import REPORTS, run_ingest
 from wreckon.plans.maps import run_maps
+from wreckon.plans.risk import run_risk
+from wreckon.plans.settings import JobSettings
 from wreckon.plans.study import run_study
 from wreckon.runtime import build_session
+from wreckon.sources.csv_records import MalformedCsv
 from wreckon.sources.csv_reports import ORIGIN
 from wreckon.sources.store import NotPublished, ResultStore
 from wreckon.streaming.figures import count_by_day, match_arrivals, track_selections
@@ -45,18 +50,23 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 _OPTIONS = {
     "csv": {"help": "a headed CSV file, or a folder of them"},
     "reports": {"help": "a Parquet table of reports, or the store that 'ingest' wrote"},
-    "prepared": {"help": "the store that 'prepare' wrote"},
+    "prepared": {"help": "the store that 'prepare' or 'stream-ingest' wrote"},
     "feed": {"help": "a folder of Parquet files with new and corrected reports"},
     "model": {"help": "a Parquet table of trees, or the store that 'train' wrote"},
     "store": {"help": "the output folder"},
     "table": {"nargs": "?", "help": "a table of the store"},
     "--first-rows": {"type": int, "help": "use only this many reports, the first in load order"},
+    "--keep-row-ids": {"action": "store_true", "help": "take row_id from the files, as an export has it"},
     "--mainland": {"action": "store_true", "help": "keep only reports inside the mainland box"},
     "--map-points": {"type": int, "default": MAP_POINTS, "help": "size of the heat-map sample"},
     "--radius-km": {"type": float, "default": RADIUS_KM, "help": "reach of a neighborhood"},
     "--min-samples": {"type": int, "default": MIN_SAMPLES, "help": "reports in reach that make a core point"},
     "--boost-rounds": {"type": int, "default": BoostingSettings.rounds, "help": "trees per severity class"},
     "--max-depth": {"type": int, "default": BoostingSettings.max_depth, "help": "depth of the boosted trees"},
+    "--forest-rows": {"type": int, "default": ForestSettings.max_rows, "help": "most rows to fit the forest on"},
+    "--test-share": {"type": float, "default": JobSettings.test_share, "help": "share of rows held out for testing"},
+    "--top-list": {"type": int, "default": JobSettings.top_list, "help": "states, cities and conditions to list"},
+    "--top-features": {"type": int, "default": JobSettings.top_features, "help": "features to rank"},
     "--saved": {"help": "a Parquet table of saved selections"},
     "--select": {
         "action": "append",
@@ -68,7 +78,7 @@ _OPTIONS = {
     "--rows": {"type": int, "default": 20, "help": "rows to print"},
     "--to-csv": {"help": "write the whole table to this new folder as headed CSV"},
 }
-_BOOSTING = ("--boost-rounds", "--max-depth")
+_TRAINING = ("--boost-rounds", "--max-depth", "--test-share", "--top-features")
 _CLUSTERING = ("--radius-km", "--min-samples")
 _SELECTIONS = ("--saved", "--select")
 
@@ -92,17 +102,23 @@ def _reports(store: ResultStore, args: Namespace) -> DataFrame:
     return first_reports(reports, getattr(args, "first_rows", None))
 
 
-def _boosting(args: Namespace) -> BoostingSettings:
-    return BoostingSettings(rounds=args.boost_rounds, max_depth=args.max_depth)
+def _settings(args: Namespace) -> JobSettings:
+    """The settings that a training command offers, and the defaults of the others."""
+    return JobSettings(
+        BoostingSettings(rounds=args.boost_rounds, max_depth=args.max_depth),
+        ForestSettings(max_rows=getattr(args, "forest_rows", ForestSettings.max_rows)),
+        args.test_share,
+        getattr(args, "top_list", JobSettings.top_list),
+        args.top_features,
+    )
 
 
 def _model(store: ResultStore, args: Namespace) -> tuple[BoostedModel, Sequence[str]]:
-    """A saved model, and the category values that it was trained with in the order of their codes."""
-    model = load_model(_read(store.spark, args.model, training.TREES))
+    """A saved model and its category values. A bare tree table is taken to use all the features."""
     source = ResultStore(store.spark, args.model)
-    if training.CODES not in source.tables():
-        return model, DAY_AND_NIGHT
-    return model, categories_in_order(source.read(training.CODES))
+    if source.commits:
+        return training.read_trained_model(source.latest)
+    return load_model(store.spark.read.parquet(args.model)), DAY_AND_NIGHT
 
 
 def _selections(store: ResultStore, args: Namespace) -> DataFrame:
@@ -115,22 +131,22 @@ def _selections(store: ResultStore, args: Namespace) -> DataFrame:
     return selection_table(store.spark, [Selection(**{"filter_id": n, **fields}) for n, fields in given])
 
 
-@_command("analysis", "csv", "store", "--first-rows", *_BOOSTING)
+@_command("analysis", "csv", "store", "--first-rows", "--top-list", *_TRAINING)
 def _analysis(store: ResultStore, args: Namespace) -> None:
     """From CSV files to panels, maps, a boosted model and its explanation."""
-    run_analysis(args.csv, store, _boosting(args), args.first_rows)
+    run_analysis(args.csv, store, _settings(args), args.first_rows)
 
 
-@_command("study", "reports", "store", "--first-rows", *_BOOSTING)
+@_command("study", "reports", "store", "--first-rows", "--top-list", *_TRAINING, "--forest-rows")
 def _study(store: ResultStore, args: Namespace) -> None:
     """Profile, clean, explore, cluster, compare three models and explain the boosted one."""
-    run_study(_reports(store, args), store, _boosting(args))
+    run_study(_reports(store, args), store, _settings(args))
 
 
-@_command("ingest", "csv", "store")
+@_command("ingest", "csv", "store", "--keep-row-ids")
 def _ingest(store: ResultStore, args: Namespace) -> None:
     """Load CSV files into one typed table and set malformed records aside."""
-    run_ingest(args.csv, store)
+    run_ingest(args.csv, store, args.keep_row_ids)
 
 
 @_command("clean", "reports", "store", "--first-rows", "--mainland")
@@ -139,10 +155,10 @@ def _clean(store: ResultStore, args: Namespace) -> None:
     run_cleaning(_reports(store, args), store, MAINLAND if args.mainland else None)
 
 
-@_command("explore", "reports", "store", "--first-rows")
+@_command("explore", "reports", "store", "--first-rows", "--top-list")
 def _explore(store: ResultStore, args: Namespace) -> None:
     """Clean, and write the table behind each exploration chart."""
-    run_exploration(_reports(store, args), store)
+    run_exploration(_reports(store, args), store, args.top_list)
 
 
 @_command("maps", "reports", "store", "--first-rows", "--map-points", *_CLUSTERING)
@@ -151,16 +167,16 @@ def _maps(store: ResultStore, args: Namespace) -> None:
     run_maps(_reports(store, args), store, args.map_points, args.radius_km, args.min_samples)
 
 
-@_command("train", "reports", "store", "--first-rows", *_BOOSTING)
+@_command("train", "reports", "store", "--first-rows", *_TRAINING)
 def _train(store: ResultStore, args: Namespace) -> None:
     """Clean, and train and evaluate the boosted severity model."""
-    training.run_training(_reports(store, args), store, _boosting(args))
+    training.run_training(_reports(store, args), store, _settings(args))
 
 
-@_command("compare", "reports", "store", "--first-rows", *_BOOSTING)
+@_command("compare", "reports", "store", "--first-rows", *_TRAINING, "--forest-rows")
 def _compare(store: ResultStore, args: Namespace) -> None:
     """Compare the linear, forest and boosted models on one split."""
-    training.run_comparison(_reports(store, args), store, _boosting(args))
+    training.run_comparison(_reports(store, args), store, _settings(args))
 
 
 @_command("score", "reports", "model", "store", "--first-rows")
@@ -170,11 +186,18 @@ def _score(store: ResultStore, args: Namespace) -> None:
     run_scoring(_reports(store, args), model, store, categories)
 
 
-@_command("explain", "reports", "model", "store", "--first-rows")
+@_command("explain", "reports", "model", "store", "--first-rows", "--top-features")
 def _explain(store: ResultStore, args: Namespace) -> None:
     """Write a saved model's Shapley values and feature ranking."""
     model, categories = _model(store, args)
-    run_explanation(_reports(store, args), model, store, categories)
+    run_explanation(_reports(store, args), model, store, categories, args.top_features)
+
+
+@_command("risk", "reports", "model", "store", "--first-rows", *_CLUSTERING)
+def _risk(store: ResultStore, args: Namespace) -> None:
+    """Set each black spot's accidents by severity against those that a saved model expects."""
+    model, categories = _model(store, args)
+    run_risk(_reports(store, args), model, store, categories, args.radius_km, args.min_samples)
 
 
 @_command("prepare", "reports", "store", "--first-rows")
@@ -205,9 +228,17 @@ def _refresh_counts(store: ResultStore, args: Namespace) -> None:
     merge.refresh_counts(store.spark.read.parquet(args.feed), store)
 
 
+@_command("refresh-hotspots", "reports", "feed", "store", *_CLUSTERING)
+def _refresh_hotspots(store: ResultStore, args: Namespace) -> None:
+    """Update stored black spots, which the first run finds in the reports by the given settings."""
+    if hotspots.SPOTS not in store.tables():
+        hotspots.load_black_spots(_reports(store, args), store, SpotRule(args.radius_km, args.min_samples))
+    hotspots.refresh_black_spots(nan_to_null(store.spark.read.parquet(args.feed)), store)
+
+
 @_command("stream-ingest", "csv", "store", "--every")
 def _stream_ingest(store: ResultStore, args: Namespace) -> StreamJob:
-    """Add the CSV files that arrive in a folder to a prepared table."""
+    """Add the CSV files that arrive in a folder to a prepared table, new or written by 'prepare'."""
     return ingest_deliveries(args.csv, store)
 
 
@@ -286,8 +317,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("wreckon").setLevel(logging.INFO)
     try:
         stream = args.command(ResultStore(build_session(f"wreckon {args.name}"), args.store), args)
-    except NotPublished as missing:
-        raise SystemExit(str(missing)) from missing
+    except (NotPublished, MalformedCsv) as problem:
+        raise SystemExit(str(problem)) from problem
     if stream and args.every:
         stream.start(args.every).awaitTermination()
     elif stream:

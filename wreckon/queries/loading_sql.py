@@ -5,7 +5,7 @@ from wreckon.schema import REPORT_COLUMNS
 
 _COLUMNS = ", ".join(REPORT_COLUMNS)
 
-_MERGED = f"""{REPORTS}, {NEWEST},
+MERGED = f"""{REPORTS}, {NEWEST},
 loaded AS (
     SELECT * FROM reports WHERE accident_id IS NOT NULL
     QUALIFY row_id = max(row_id) OVER (PARTITION BY accident_id)),
@@ -22,10 +22,10 @@ FIRST_ROWS = f"WITH {REPORTS} SELECT * FROM reports ORDER BY row_id LIMIT 5"
 
 PREPARED_TABLE = f"WITH {DATED} SELECT * EXCLUDE (started) REPLACE (started AS start_time) FROM dated"
 
-MERGE_FEED = f"WITH {_MERGED} SELECT * FROM merged"
+MERGE_FEED = f"WITH {MERGED} SELECT * FROM merged"
 
 REFRESH_DASHBOARD_COUNTS = f"""
-WITH {_MERGED},
+WITH {MERGED},
 both_versions AS (
     SELECT {_COLUMNS}, false AS is_after FROM loaded
     UNION ALL SELECT {_COLUMNS}, true FROM merged)

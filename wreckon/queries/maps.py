@@ -9,10 +9,13 @@ from wreckon.geo.dbscan import dbscan
 from wreckon.geo.heat import map_sample, smoothed_grid, tile_pyramid
 from wreckon.geo.neighborhoods import count_neighbors, same_day_pairs
 from wreckon.operators.features import with_calendar
+from wreckon.plans.hotspots import CHANGES, load_black_spots, refresh_black_spots
 from wreckon.plans.maps import MEMBERS, run_maps
+from wreckon.plans.risk import RISK, run_risk
+from wreckon.queries.models import saved_model
 from wreckon.schema import ROW_ID
 from wreckon.sources.store import ResultStore
-from wreckon.sources.tables import read_accidents, read_table
+from wreckon.sources.tables import read_accidents, read_feed, read_table
 
 
 def _as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +81,16 @@ def hotspots_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotspot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster, core, clustered and noise counts at the usual setting and five nearby ones."""
     return compare_settings(_as_stored(spark, data_dir))
+
+
+def hotspot_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each black spot's accidents by severity against the saved model's expectation, with the leading feature."""
+    store = ResultStore.scratch(spark, "risk")
+    return run_risk(read_accidents(spark, data_dir), saved_model(spark, data_dir), store).read(RISK)
+
+
+def refresh_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The black spots before and after the feed, with the links that tell new, merged, split and gone ones."""
+    store = ResultStore.scratch(spark, "black-spots")
+    load_black_spots(read_accidents(spark, data_dir), store)
+    return refresh_black_spots(read_feed(spark, data_dir), store).read(CHANGES)

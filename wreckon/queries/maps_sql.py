@@ -1,6 +1,7 @@
 """The results of ``queries.maps`` in DuckDB SQL, from haversine distances between pairs of points."""
 
 from wreckon.queries.common_sql import CLEANED, DATED
+from wreckon.queries.loading_sql import MERGED
 
 ON_GLOBE = "start_lat BETWEEN -90 AND 90 AND start_lng BETWEEN -180 AND 180"
 
@@ -102,3 +103,18 @@ SELECT layer AS year, cluster_id, count(*) AS n_points, count(*) FILTER (is_core
 FROM labelled WHERE cluster_id >= 0 GROUP BY layer, cluster_id"""
 
 HOTSPOT_SUMMARY = " UNION ALL ".join(_setting_counts(r, m) for r in (0.75, 1.5) for m in (25, 50, 100))
+
+
+def _members(version: str, table: str) -> str:
+    return f"""(
+    WITH RECURSIVE {clustered(f"(SELECT accident_id AS row_id, start_lat, start_lng FROM {table})")}
+    SELECT '{version}' AS version, row_id, is_core,
+        min(row_id) FILTER (is_core) OVER (PARTITION BY cluster_id) AS anchor_id
+    FROM labelled WHERE cluster_id >= 0)"""
+
+
+REFRESH_HOTSPOTS = f"""
+WITH {MERGED}, members AS MATERIALIZED ({_members("before", "loaded")} UNION ALL {_members("after", "merged")})
+SELECT a.version, a.anchor_id, count(*) AS n_points, count(*) FILTER (a.is_core) AS n_core,
+    count(DISTINCT b.anchor_id) FILTER (a.is_core AND b.is_core) AS n_linked
+FROM members a LEFT JOIN members b ON a.row_id = b.row_id AND a.version != b.version GROUP BY ALL"""
