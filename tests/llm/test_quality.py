@@ -21,8 +21,8 @@ def labels(spark, rows):
 
 
 def test_statistics_worked_out_by_hand(spark):
-    docs = texts(spark, ["Go go 42 ##\nGo go 42 ##\n\nÉtés fin.", None, LONG_TEXT])
-    short, empty, long = in_order(score_quality(docs, NO_RULES), "statistics")
+    docs = texts(spark, ["Go go 42 ##\nGo go 42 ##\n\nÉtés fin.", None, LONG_TEXT, "no " * 200_000])
+    short, empty, long, stutter = in_order(score_quality(docs, NO_RULES), "statistics")
     assert short.asDict() == pytest.approx(
         {
             "words": 10,
@@ -37,13 +37,14 @@ def test_statistics_worked_out_by_hand(spark):
             "letterless_word_share": 4 / 10,
             "distinct_word_share": 6 / 10,
             "commonest_word_share": 2 / 10,
+            "doubled_word_share": 0,
             "word_variety": math.log(7) / math.log(11),
             "repeated_line_share": 1 / 3,
             "repeated_line_text_share": 11 / 34,
             "unfinished_line_share": 2 / 3,
         }
     )
-    assert set(empty) == {0} and long.words == 150_000
+    assert set(empty) == {0} and long.words == 150_000 and stutter.doubled_word_share == 199_999 / 200_000
 
 
 def test_compiled_rules_add_up_to_the_log_odds(spark):

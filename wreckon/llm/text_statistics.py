@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import unicodedata
 from collections import Counter
 from enum import IntEnum
@@ -45,6 +46,7 @@ class Statistics(NamedTuple):
     letterless_word_share: float
     distinct_word_share: float
     commonest_word_share: float
+    doubled_word_share: float
     word_variety: float
     repeated_line_share: float
     repeated_line_text_share: float
@@ -64,7 +66,8 @@ def _kind(character: str) -> _Kind:
 
 def measure(text: str, kind_table: np.ndarray) -> Statistics:
     """The statistics of one text. ``word_variety`` is log distinct words over log words, which length barely moves."""
-    kinds, vocabulary, short, lettered = np.zeros(len(_Kind), np.int64), Counter(), 0, 0
+    kinds, vocabulary, short, lettered, doubled = np.zeros(len(_Kind), np.int64), Counter(), 0, 0, 0
+    previous = [""]
     for piece in pieces(text):
         classes = look_up(kind_table, f" {piece} ")
         kinds += np.bincount(classes, minlength=len(_Kind))
@@ -73,7 +76,10 @@ def measure(text: str, kind_table: np.ndarray) -> Statistics:
         has_letter = np.logical_or.reduceat((classes == _Kind.LOWER) | (classes == _Kind.UPPER), starts)
         short += np.count_nonzero(has_letter & (ends - starts <= SHORT_WORD_LENGTH))
         lettered += np.count_nonzero(has_letter)
-        vocabulary.update(piece.split())
+        in_order = piece.split()
+        vocabulary.update(in_order)
+        doubled += sum(map(operator.eq, in_order, previous + in_order))
+        previous = in_order[-1:] or previous
 
     _, lower, upper, digits, punctuation, symbols = kinds.tolist()
     visible, words = lower + upper + digits + punctuation + symbols, vocabulary.total()
@@ -93,6 +99,7 @@ def measure(text: str, kind_table: np.ndarray) -> Statistics:
         letterless_word_share=1 - lettered / words,
         distinct_word_share=len(vocabulary) / words,
         commonest_word_share=max(vocabulary.values()) / words,
+        doubled_word_share=doubled / words,
         word_variety=np.log1p(len(vocabulary)) / np.log1p(words),
         repeated_line_share=1 - len(lines) / lines.total(),
         repeated_line_text_share=sum(len(line) * (count - 1) for line, count in lines.items()) / len(text),
