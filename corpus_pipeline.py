@@ -8,6 +8,8 @@ Nulls in other columns, repeated rows and further columns are accepted, and no r
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckon.llm import presets
@@ -16,14 +18,15 @@ from wreckon.llm.frames import unused_name
 from wreckon.llm.mixing import mix
 from wreckon.llm.simhash import drop_near_duplicates
 from wreckon.llm.toxicity import drop_toxic, fit_toxicity
-from wreckon.runtime import materialize, use_all_cores
+from wreckon.runtime import build_session, scratch_path, scratch_scope, use_all_cores
+from wreckon.sources.store import ResultStore
 from wreckon.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon, learned from the ``labels`` table, rejects."""
-    docs = use_all_cores(docs)
-    return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
+    """Drop the documents that a lexicon, learned from the folder's labelled ``documents``, rejects."""
+    model = fit_toxicity(use_all_cores(read_table(spark, sf_dir, "documents")), read_table(spark, sf_dir, "labels"))
+    return drop_toxic(use_all_cores(docs), model)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,6 +62,23 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and reread."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_path(spark, name)
+        with scratch_scope(spark):
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(folder)
+        docs = spark.read.schema(kept.schema).parquet(folder)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to a tokenized training mixture.")
+    parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("store", help="the output folder, which gets the table training_tokens")
+    args, spark = parser.parse_args(), build_session("corpus pipeline")
+    with ResultStore(spark, args.store).run() as draft:
+        draft.write("training_tokens", run(spark, args.data_dir))
+
+
+if __name__ == "__main__":
+    main()
