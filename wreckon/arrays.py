@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import sys
 from collections.abc import Iterable, Sequence
 
@@ -20,6 +21,15 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def expect_many_tasks() -> None:
+    """Exempt what a Python worker has imported from the garbage collection that follows each task.
+
+    That collection takes longer than a short task does, and an iterative fit runs thousands of them.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def column_matrix(data: pa.RecordBatch | pa.Table, names: Sequence[str]) -> np.ndarray:
     """Non-null numeric columns as a matrix with one contiguous row per column."""
     return np.stack([np.asarray(data.column(name)) for name in names])
