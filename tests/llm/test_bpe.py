@@ -19,6 +19,7 @@ from tests.llm.corpora import AWKWARD_ROWS, awkward, no_documents, plan_text
 from wreckon.llm import queries
 from wreckon.llm.backtracking import BacktrackingEncoder
 from wreckon.llm.bpe import Codec
+from wreckon.llm.memo import Memo
 from wreckon.runtime import small_frame
 from wreckon.sources.tables import read_table
 
@@ -79,6 +80,18 @@ def test_any_text_matches_the_library(pair, text):
     assert codec.decoder.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [decoded]
 
 
+def test_every_pair_of_latin_characters(pair):
+    codec, library = pair
+    text = " ".join(f"{a:c}{b:c} s{a:c}{b:c}" for a in range(256) for b in range(256))
+    assert codec.encoder.encode(text.encode()) == packed(library_round_trip(library, text)[0])
+
+
+def test_a_memo_stays_within_its_bounds():
+    memo = Memo(len, max_entries=8)
+    assert [memo["x" * size] for size in [*range(30), 999]] == [*range(30), 999]
+    assert len(memo) <= 8 and "" in memo and "x" * 999 not in memo
+
+
 def test_one_endless_word(pair):
     codec, library = pair
     for word in "a" * 100_001, "thequick" * 20_000:

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 import ahocorasick
 
 from wreckon.arrays import ship_with_tasks
+from wreckon.llm.memo import Memo
 
 MAX_KNOWN_PAIRS = 200_000
 
@@ -25,13 +26,16 @@ def _at_word_end(letter: str) -> str:
 
 
 class BacktrackingEncoder:
-    """The tables for one vocabulary over a byte-level alphabet, with ``merges`` in the order learned."""
+    """The tables for one vocabulary over a byte-level alphabet, with ``merges`` in the order learned.
+
+    A pair of tokens is keyed as ``left * size + right``.
+    """
 
     def __init__(self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]], word_end: str = ""):
         self.marks_word_end = bool(word_end)
         self.size = max(vocabulary.values()) + 1
         self.merge_ranks: dict[int, int] = {}
-        self.known_pairs: dict[int, bool] = {}
+        self.compatibility = Memo(self._are_compatible, MAX_KNOWN_PAIRS)
         self.ranks, self.lefts, self.rights = ([_NO_TOKEN] * self.size for _ in range(3))
 
         spellings = {token: letter for letter, token in vocabulary.items() if len(letter) == 1}
@@ -68,20 +72,14 @@ class BacktrackingEncoder:
                 return True
         return False
 
-    def compatible(self, left: int, right: int) -> bool:
-        """Look a pair up in the compatibility table, which is filled on demand and bounded."""
-        pair = left * self.size + right
-        if (answer := self.known_pairs.get(pair)) is None:
-            if len(self.known_pairs) >= MAX_KNOWN_PAIRS:
-                self.known_pairs.clear()
-            answer = self.known_pairs[pair] = self._stay_apart(left, right)
-        return answer
+    def _are_compatible(self, pair: int) -> bool:
+        return self._stay_apart(*divmod(pair, self.size))
 
     def encode(self, word: str) -> list[int]:
         """The tokens of a non-empty word that is written in the vocabulary's alphabet."""
         if self.marks_word_end:
             word = word[:-1] + _at_word_end(word[-1])
-        lengths = self.lengths
+        lengths, next_shorter, compatibility, size = self.lengths, self.next_shorter, self.compatibility, self.size
         to_try = [_NO_TOKEN] * len(word)
         for last, token in self.automaton.iter(word):
             to_try[last + 1 - lengths[token]] = token
@@ -93,8 +91,8 @@ class BacktrackingEncoder:
             if token == _NO_TOKEN:
                 position -= lengths[tokens.pop()]
                 continue
-            to_try[position] = self.next_shorter[token]
-            if not tokens or self.compatible(tokens[-1], token):
+            to_try[position] = next_shorter[token]
+            if not tokens or compatibility[tokens[-1] * size + token]:
                 tokens.append(token)
                 position += lengths[token]
         return tokens

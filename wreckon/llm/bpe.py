@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -22,17 +23,23 @@ from tokenizers import Tokenizer
 from wreckon.arrays import Batches, ship_with_tasks
 from wreckon.llm.backtracking import BacktrackingEncoder
 from wreckon.llm.frames import unused_name
-from wreckon.llm.tasks import broadcast_model, pieces, text_or_empty
+from wreckon.llm.memo import Memo
+from wreckon.llm.tasks import PIECE_LENGTH, broadcast_model, pieces, text_or_empty
 from wreckon.operators.columns import named
 
-MAX_KNOWN_FIELDS = 400_000
-MAX_KNOWN_FIELD_BYTES = 48
+MAX_KNOWN_FIELDS = 150_000
+MAX_KNOWN_WORDS = 450_000
 SLICE_LENGTH = 1 << 20
 
 _ID = np.dtype("<u4")
 
 # The bytes that stand for themselves in a byte-level alphabet; the others follow from U+0100 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_HIDDEN_BYTES = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), 0x100))
+_STAND_INS = {byte: letter for letter, byte in _HIDDEN_BYTES.items()}
+
+# The commonest kind of field: Latin-1 letters, and perhaps some punctuation after them.
+_PLAIN_FIELD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@]*)")
 
 # Where spaces are part of tokens, a word still always ends between a visible letter and a space.
 _SPACED_FIELD = re.compile(rb".*?[!-~](?= )|.+", re.DOTALL)
@@ -53,8 +60,20 @@ def _require_supported(spec: dict) -> None:
         raise ValueError("Only plain byte-level BPE tokenizers are supported.")
 
 
+def _plain_words(field: str) -> list[str] | None:
+    """The words that a lower-casing tokenizer makes of a plain field, at a fraction of its cost; else ``None``."""
+    if not (match := _PLAIN_FIELD.fullmatch(field)):
+        return None
+    letters, signs = match[1].lower(), match[2]
+    word = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_STAND_INS)
+    return [word, signs] if signs else [word]
+
+
 class Encoder:
-    """Turns texts into ids, as little-endian 32-bit integers, and remembers those of short fields."""
+    """Turns texts into ids, as little-endian 32-bit integers.
+
+    A text is cut at white space into fields, and those by the tokenizer's rules into words. Both are remembered.
+    """
 
     def __init__(self, spec: dict):
         model = spec["model"]
@@ -66,34 +85,39 @@ class Encoder:
         self.added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
         longest_first = map(re.escape, sorted(self.added, key=len, reverse=True))
         self.added_pattern = re.compile(b"(%b)" % (b"|".join(longest_first) or b"(?!)"))
-        self.known_fields: dict[bytes, bytes] = {}
+        latin = [chr(code) for code in range(256) if _PLAIN_FIELD.fullmatch(f"a{chr(code)}")]
+        probe = "".join(sorted(latin, key=str.isalpha, reverse=True))
+        self.splits_plainly = self._split(probe) == _plain_words(probe)
+        self.field_ids = Memo(self._encode_field, MAX_KNOWN_FIELDS)
+        self.word_ids = Memo(self._encode_word, MAX_KNOWN_WORDS)
 
     def _split(self, text: str) -> list[str]:
         normal = self.normalizer.normalize_str(text) if self.normalizer is not None else text
         return [word for word, _ in self.splitter.pre_tokenize_str(normal)]
 
+    def _encode_word(self, word: str) -> bytes:
+        return np.array(self.words.encode(word), _ID).tobytes()
+
     def _encode_field(self, field: bytes) -> bytes:
-        tokens = [token for word in self._split(field.decode(errors="replace")) for token in self.words.encode(word)]
-        ids = np.array(tokens, _ID).tobytes()
-        if len(field) <= MAX_KNOWN_FIELD_BYTES:
-            if len(self.known_fields) >= MAX_KNOWN_FIELDS:
-                self.known_fields.clear()
-            self.known_fields[field] = ids
-        return ids
+        text = field.decode(errors="replace")
+        words = self.splits_plainly and _plain_words(text) or self._split(text)
+        return b"".join([self.word_ids[word] for word in words])
+
+    def _fields(self, text: bytes) -> Iterator[Iterable[bytes]]:
+        """The fields of a text, a bounded number at a time."""
+        if self.drops_blanks:
+            return map(bytes.split, pieces(text))
+        return batched(map(re.Match.group, _SPACED_FIELD.finditer(text)), PIECE_LENGTH)
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a whole text. Added tokens, such as an end-of-text mark, are matched first."""
-        ids, known = bytearray(), self.known_fields.get
+        ids = []
         for part in self.added_pattern.split(text):
             if part in self.added:
-                ids += self.added[part].to_bytes(_ID.itemsize, "little")
-            elif self.drops_blanks:
-                for piece in pieces(part):
-                    ids += b"".join([known(field) or self._encode_field(field) for field in piece.split()])
+                ids.append(self.added[part].to_bytes(_ID.itemsize, "little"))
             else:
-                for field in _SPACED_FIELD.finditer(part):
-                    ids += known(field[0]) or self._encode_field(field[0])
-        return bytes(ids)
+                ids += (b"".join(map(self.field_ids.__getitem__, fields)) for fields in self._fields(part))
+        return b"".join(ids)
 
 
 class Decoder:
@@ -102,8 +126,7 @@ class Decoder:
     def __init__(self, spec: dict):
         names = {token: name for name, token in spec["model"]["vocab"].items()}
         if spec["decoder"]:
-            hidden = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), 0x100))
-            spellings = {token: name.translate(hidden).encode("latin-1") for token, name in names.items()}
+            spellings = {token: name.translate(_HIDDEN_BYTES).encode("latin-1") for token, name in names.items()}
         else:
             spellings = {token: name.encode() for token, name in names.items()}
         spellings |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
