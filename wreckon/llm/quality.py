@@ -115,8 +115,8 @@ def fit_quality(
         texts = labelled_texts(docs, labels, label_column, max_labels, seed, id_column, text_column)
         examples = materialize(texts.select("label", text_statistics(spark, F.col("text")).alias("statistics")))
         good, bad = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-        # Trees draw rows by position, so the rows are laid out by their values.
-        examples = examples.repartition(1 + (good + bad) // ROWS_PER_TASK, "statistics")
+        # Copies count once. Trees draw rows by position, so the rows are laid out by their values.
+        examples = examples.distinct().repartition(1 + (good + bad) // ROWS_PER_TASK, "statistics")
         examples = materialize(examples.sortWithinPartitions("statistics", "label"))
         rules = _candidate_rules(examples, trees, depth, seed) if good and bad else []
         if not rules:
