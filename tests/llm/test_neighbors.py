@@ -53,7 +53,7 @@ def test_the_query_reaches_its_recall_with_exact_scores(spark, data_dir):
 
 def test_a_crowded_list_is_cut_into_blocks_and_searched_whole(spark, crowd):
     rows = table(spark, crowd.items())
-    index, asking = build_index(rows, sample_rows=1000, block_rows=64), rows.where("vec_id % 10 = 0")
+    index, asking = build_index(rows, sample_rows=1000, block_values=64 * 50), rows.where("vec_id % 10 = 0")
     block_sizes = [size for (size,) in index.blocks.select(F.length("ids") / 8).collect()]
     assert sum(block_sizes) == 3000 and max(block_sizes) < 100 < 1000 <= max(index.list_sizes.values())
     assert index.probes < len(index.layout.centroids) / 2

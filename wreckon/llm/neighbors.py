@@ -23,6 +23,7 @@ from wreckon.operators.ranking import top_ranked
 from wreckon.runtime import materialize
 
 MARGIN = 2.1
+QUERIES_AT_ONCE = 128
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": pa.float64()})
 
@@ -60,8 +61,12 @@ def _scan(visits: DataFrame, index: VectorIndex, neighbors: int, margin: float)
         layout = shared.value
         queries = layout.block(np.asarray(party["id"]), as_matrix(party["vector"], layout.dimensions))
         vectors = layout.stored_block(stored["ids"][0], stored["originals"][0], stored["rotated"][0])
-        found = nearest_in_block(queries, vectors, np.asarray(party["bound"]), neighbors, margin)
-        return pa.table(list(found), schema=_FOUND)
+        bounds, turns = np.asarray(party["bound"]), range(0, party.num_rows, QUERIES_AT_ONCE)
+        found = [
+            nearest_in_block(queries[some], vectors, bounds[some], neighbors, margin)
+            for some in (slice(start, start + QUERIES_AT_ONCE) for start in turns)
+        ]
+        return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)
 
     meeting = ["list_id", "shard", "party"]
     pairs = visits.groupBy(*meeting).cogroup(blocks.groupBy(*meeting))

@@ -18,9 +18,9 @@ from wreckon.llm.dimension_scan import Block, column_blocks
 from wreckon.llm.samples import bounded_sample
 from wreckon.llm.tasks import broadcast_model
 from wreckon.operators.columns import named
-from wreckon.runtime import materialize
+from wreckon.runtime import checkpoint, materialize
 
-BLOCK_ROWS = 1024
+BLOCK_VALUES = 1 << 18
 SAMPLE_ROWS_PER_LIST = 32
 MAX_SAMPLE_VALUES = 1 << 24
 TRIAL_QUERIES = 256
@@ -116,7 +116,7 @@ def build_index(
     sample_rows: int = 32_768,
     target_recall: float = 0.98,
     block_width: int = 16,
-    block_rows: int = BLOCK_ROWS,
+    block_values: int = BLOCK_VALUES,
     seed: int = 42,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -126,7 +126,7 @@ def build_index(
     Centroids are fitted on a sample of at most ``sample_rows`` vectors and ``MAX_SAMPLE_VALUES``
     numbers. ``lists`` defaults to half the root of the row count. The sample also shows how many
     lists a search must probe for ``target_recall``: few for clustered data, most for scattered data.
-    A list is stored in blocks of about ``block_rows`` rows, so a crowded one is shared by many tasks.
+    A list is stored in blocks of about ``block_values`` numbers, so many tasks share a crowded one.
     """
     spark = rows.sparkSession
     vectors = materialize(usable_vectors(rows, id_column, vector_column))
@@ -152,9 +152,9 @@ def build_index(
         return pa.table({key: members[key][:1] for key in ("list_id", "shard")} | binary_row(arrays).to_pydict())
 
     listed = materialize(vectors.withColumn("list_id", home("vector")))
-    sizes = dict(listed.groupBy("list_id").count().collect())
+    sizes, block_rows = dict(listed.groupBy("list_id").count().collect()), max(block_values // dimensions, 1)
     sharded = listed.withColumn("shard", F.pmod(F.hash("id"), shard_counts(sizes, len(centroids), block_rows)))
-    blocks = materialize(sharded.groupBy("list_id", "shard").applyInArrow(pack, _BLOCKS))
+    blocks = checkpoint(sharded.groupBy("list_id", "shard").applyInArrow(pack, _BLOCKS))
     return VectorIndex(blocks, layout, sizes, block_rows, probes)
 
 
