@@ -35,7 +35,7 @@ AWKWARD_ROWS = [
     (None, prose(4), "en", "src17", 1),
     (None, prose(3), "en", "src17", 1),
     (8, "12 345 !!! \x00 🙂", "en", "src12", 1),
-    (-9, "Ünïcödé ΣΟΦΟΣ İstanbul 中文 é", "en", "src12", 1),
+    (-9, "Ünïcödé\u00a0ΣΟΦΟΣ İstanbul 中文 e\u0301", "en", "src12", 1),
 ]
 
 

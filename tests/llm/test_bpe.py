@@ -24,7 +24,7 @@ from wreckon.runtime import small_frame
 from wreckon.sources.tables import read_table
 
 FRAGMENTS = [
-    *"aAsS'’ \t\n\x00\x1c\x85\xa0 ́KΣςİßéñ中🙂1٣½.,!<>/|_",
+    *"aAsS'’ \t\n\x00\x1c\x85\xa0\u2003\u0301\u212aΣςİßéñ中🙂1٣½.,!<>/|_",
     *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'ll", "'RE", "the", "ing", "aaaaaaa", "  "],
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(st.characters(codec="utf-8"), max_size=3)).map("".join)

@@ -32,7 +32,7 @@ def test_awkward_and_empty_tables_match_sql(spark):
 
 
 def test_only_runs_of_ascii_white_space_are_evened_out(spark):
-    docs = texts(spark, ["a b", "a \t\r\n b", "a\vb", " a b", "a b ", "A b", "a b", "\n\na b", None, ""])
+    docs = texts(spark, ["a b", "a \t\r\n b", "a\vb", " a b", "a b ", "A b", "a\u00a0b", "\n\na b", None, ""])
     assert in_order(exact_duplicates(docs), "keep_id") == [0, 0, 0, 3, 4, 5, 6, 3, 8, 8]
 
 

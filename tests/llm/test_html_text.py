@@ -70,7 +70,7 @@ def test_smoothing_and_threshold():
 def test_long_and_deep_pages():
     assert main_text(f"<p>{LONG_TEXT}</p><p>last</p>") == f"{LONG_TEXT}\nlast"
     assert main_text("<div><b>" * 20_000 + "deep" + "</i>" * 20_000) == "deep"
-    assert main_text("<p>a&#" + "9" * 5000 + ";") == "a�"
+    assert main_text("<p>a&#" + "9" * 5000 + ";") == "a\ufffd"
 
 
 TAGS = "p div article main nav h1 li a b td tr form script title br body".split()

@@ -53,7 +53,7 @@ def test_each_script_of_a_language_has_its_own_centroid(spark, model):
 
 
 def test_a_distant_text_is_rejected_but_has_a_nearest_language(model):
-    language, nearest, score = model.judge("Ταχίστη αλώπηξ βαφής ψημένη γη")
+    language, nearest, score = model.assess("Ταχίστη αλώπηξ βαφής ψημένη γη")
     assert language == "und" and nearest in model.languages and score < 0.3
 
 

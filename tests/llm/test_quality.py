@@ -66,7 +66,7 @@ def test_a_conjunction_is_learned_with_few_rules(spark):
     assert fit_quality(docs.repartition(7), known.repartition(2), max_labels=150) == model
 
 
-def test_held_out_documents_are_judged_well(spark, data_dir):
+def test_held_out_documents_are_classified_well(spark, data_dir):
     result = queries.quality_scores(spark, data_dir)
     rows = result.join(read_table(spark, data_dir, "labels"), "doc_id", "left").collect()
     assert len(rows) == 1000 and all(row.predicted == (row.score >= 0.7) for row in rows)

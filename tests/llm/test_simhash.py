@@ -106,7 +106,7 @@ def test_fingerprints_of_awkward_texts(spark, size):
 
 
 def test_only_ascii_case_and_white_space_are_ignored(spark):
-    docs = texts(spark, ["Two WORDS", "\ttwo\v\fwords ", "two words", "É a", "é a", None, " "])
+    docs = texts(spark, ["Two WORDS", "\ttwo\v\fwords ", "two\u00a0words", "É a", "é a", None, " "])
     assert in_order(near_duplicates(docs), "component_id") == [0, 0, 2, 3, 4, 5, 5]
 
 

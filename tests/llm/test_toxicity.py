@@ -27,7 +27,7 @@ def labels(spark, rows):
     ("text", "expected"),
     [
         ("You IDIOTS!!", ["idiot"]),
-        ("1d10t, id!ot, іdіоt, ｉｄｉｏｔ, id​iot, ídíöt, 𝐢𝐝𝐢𝐨𝐭", ["idiot"] * 7),
+        ("1d10t, id!ot, іdіоt, ｉｄｉｏｔ, id\u200biot, ídíöt, 𝐢𝐝𝐢𝐨𝐭", ["idiot"] * 7),
         ("$tup1d 1oser l0s3r", ["stupid", "loser", "loser"]),
         ("loser$$$ worthle$$", ["loser", "worthless"]),
         ("shut\n  up", ["shut up"]),
@@ -44,7 +44,7 @@ def test_disguises_are_matched_and_harmless_uses_are_not(folder, text, expected)
 
 def test_strict_terms_keep_their_accents_and_the_heaviest_term_wins(folder):
     terms = [Term("pé", 0.5, stem=True, strict=True), Term("péri", 0.9, strict=True)]
-    hits, words = Matcher(folder, terms).scan("peri PÉRI péril péri")
+    hits, words = Matcher(folder, terms).scan("peri PÉRI péril pe\u0301ri")
     assert ([term.weight for term in hits], words) == ([0.9, 0.5, 0.9], 4)
     assert Matcher(folder, []).scan("no terms") == ([], 2)
 
@@ -70,7 +70,7 @@ def test_stems_are_learned_and_the_rare_words_of_a_copied_text_are_not(spark):
     assert in_order(drop_toxic(texts(spark, unseen), model), "doc_id") == [1, 2]
 
 
-def test_held_out_documents_are_judged_well(spark, data_dir):
+def test_held_out_documents_are_classified_well(spark, data_dir):
     result = queries.toxicity_scores(spark, data_dir)
     rows = result.join(read_table(spark, data_dir, "labels"), "doc_id", "left").collect()
     assert len(rows) == 1000 and all(row.predicted == (row.score >= 0.7) for row in rows)

@@ -47,7 +47,7 @@ _SPACE, _NOTHING = ord(" "), 0
 
 def _plain(character: str) -> int:
     category = unicodedata.category(character)
-    if category == "Cf" or "̀" <= character <= "ͯ":
+    if category == "Cf" or "\u0300" <= character <= "\u036f":
         return _NOTHING
     return ord(_LATIN.get(character) or character.lower()[0]) if category[0] in "LMN" else _SPACE
 

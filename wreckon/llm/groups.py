@@ -51,12 +51,12 @@ def elect_keepers(rows: DataFrame, group: str) -> DataFrame:
     totals = shares.select(
         group, "salt", F.min("senior").over(whole).alias("keeper"), F.sum("size").over(whole).alias("group_size")
     )
-    verdict = {
+    outcome = {
         "doc_id": F.col("row_key.id"),
         "keep_id": F.col("keeper.row_key.id"),
         "kept": F.col("serial") == F.col("keeper.serial"),
     }
-    return salted.join(totals, [group, "salt"]).withColumns(verdict).drop("salt", "keeper")
+    return salted.join(totals, [group, "salt"]).withColumns(outcome).drop("salt", "keeper")
 
 
 def keep_elected(docs: DataFrame, elected: DataFrame, id_column: str, text_column: str) -> DataFrame:

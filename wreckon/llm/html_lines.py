@@ -152,7 +152,7 @@ def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     """The visible lines of a page in order, and its elements, each after its parent."""
     reader = _LineReader()
     for piece in pieces(html):
-        reader.feed(_OVERLONG_REFERENCE.sub("�", piece))
+        reader.feed(_OVERLONG_REFERENCE.sub("\ufffd", piece))
     reader.close()
     return reader.lines, reader.elements
 

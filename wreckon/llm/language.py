@@ -79,7 +79,7 @@ class LanguageModel:
     centroids: np.ndarray
     max_distances: dict[str, float]
 
-    def judge(self, text: str) -> tuple[str, str, float]:
+    def assess(self, text: str) -> tuple[str, str, float]:
         """The language after rejection, the nearest language, and the cosine to its centroid."""
         if not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, UNDETERMINED, 0.0
@@ -88,11 +88,11 @@ class LanguageModel:
         nearest, score = self.languages[cosines.argmax()], min(float(cosines.max()), 1.0)
         return nearest if 1 - score <= self.max_distances.get(nearest, 1.0) else UNDETERMINED, nearest, score
 
-    def verdict(self, spark: SparkSession, text: Column) -> Column:
-        """``judge`` as a struct column."""
+    def assessment(self, spark: SparkSession, text: Column) -> Column:
+        """``assess`` as a struct column."""
         shared = broadcast_model(spark, self)
         fields = "struct<language: string, nearest_language: string, score: double>"
-        return map_text(text, lambda value: shared.value.judge(value), fields)
+        return map_text(text, lambda value: shared.value.assess(value), fields)
 
 
 def _texts(rows: pa.RecordBatch | pa.Table) -> Iterator[str]:
@@ -133,11 +133,11 @@ def _fit_centroids(sample: DataFrame, vectorizer: Vectorizer, clusters: int, see
 
 def _fit_distances(examples: DataFrame, model: LanguageModel, rejected_share: float) -> dict[str, float]:
     """For each language, the distance beyond which ``rejected_share`` of its recognized texts lie, at most."""
-    judged = examples.select("language", model.verdict(examples.sparkSession, F.col("text")).alias("verdict"))
-    step = F.ceil((1 - F.col("verdict.score")) * DISTANCE_STEPS)
-    own_step = F.when(F.col("language") == F.col("verdict.nearest_language"), step)
+    assessed = examples.select("language", model.assessment(examples.sparkSession, F.col("text")).alias("assessment"))
+    step = F.ceil((1 - F.col("assessment.score")) * DISTANCE_STEPS)
+    own_step = F.when(F.col("language") == F.col("assessment.nearest_language"), step)
     histograms = {language: np.zeros(DISTANCE_STEPS + 1) for language in model.languages}
-    for language, at, texts in judged.groupBy("language", own_step).count().collect():
+    for language, at, texts in assessed.groupBy("language", own_step).count().collect():
         if at is not None:
             histograms[language][at] = texts
     return {
@@ -182,7 +182,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     Only the text is read, whole and with no shuffle. A text that is null or has no letter is ``und``
     in both columns and scores 0. Ties go to the language that sorts first. Other columns pass through.
     """
-    return with_fields(docs, model.verdict(docs.sparkSession, named(text_column)))
+    return with_fields(docs, model.assessment(docs.sparkSession, named(text_column)))
 
 
 ship_with_tasks(__name__)

@@ -28,7 +28,7 @@ def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def _held_out(fold: int, folds: int) -> Column:
-    """Whether a row is in the fold that is kept from training, so that the model can be judged on it."""
+    """Whether a row is in the fold that is kept from training, so that the model can be tested on it."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 

@@ -48,17 +48,17 @@ class ToxicityModel:
     threshold: float = 0.008
 
 
-def _verdict(docs: DataFrame, model: ToxicityModel, text_column: str, folder: Folder) -> Column:
+def _assessment(docs: DataFrame, model: ToxicityModel, text_column: str, folder: Folder) -> Column:
     """A struct of the ``score``, the ``density`` behind it and the distinct ``matches``."""
     matcher = broadcast_model(docs.sparkSession, Matcher(folder, model.terms, model.exceptions))
     threshold = model.threshold
 
-    def judge(text: str) -> tuple[float, float, list[str]]:
+    def assess(text: str) -> tuple[float, float, list[str]]:
         hits, words = matcher.value.scan(text)
         density = sum(term.weight for term in hits) / (words + PADDING_WORDS)
         return 1 - (1 - REJECTION_SCORE) ** (density / threshold), density, sorted({term.text for term in hits})
 
-    return map_text(named(text_column), judge, "struct<score: double, density: double, matches: array<string>>")
+    return map_text(named(text_column), assess, "struct<score: double, density: double, matches: array<string>>")
 
 
 def _word_counts(examples: DataFrame, folder: Folder) -> DataFrame:
@@ -128,10 +128,10 @@ def _elect_terms(toxic: DataFrame, candidates: dict[Term, float], folder: Folder
 
 
 def _best_threshold(examples: DataFrame, model: ToxicityModel, folder: Folder) -> float:
-    """The density, on a logarithmic grid, in the middle of those that misjudge the fewest examples."""
-    judged = examples.select("label", _verdict(examples, model, "text", folder).alias("verdict"))
-    step = F.floor(F.log2("verdict.density") * STEPS_PER_DOUBLING)
-    surplus = dict(judged.groupBy(step).agg(F.sum(2 * F.col("label") - 1)).collect())
+    """The density, on a logarithmic grid, in the middle of those that misclassify the fewest examples."""
+    assessed = examples.select("label", _assessment(examples, model, "text", folder).alias("assessment"))
+    step = F.floor(F.log2("assessment.density") * STEPS_PER_DOUBLING)
+    surplus = dict(assessed.groupBy(step).agg(F.sum(2 * F.col("label") - 1)).collect())
     surplus.pop(None, None)
     if not surplus:
         return model.threshold
@@ -172,12 +172,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel(), text
     Only the text is read, whole and with no shuffle. A text without a match, null and empty ones
     included, scores 0. Other columns pass through.
     """
-    return with_fields(docs, _verdict(docs, model, text_column, Folder()))
+    return with_fields(docs, _assessment(docs, model, text_column, Folder()))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel = ToxicityModel(), text_column: str = "text") -> DataFrame:
     """The rows that score below ``REJECTION_SCORE``, with all their columns unchanged."""
-    return docs.where(_verdict(docs, model, text_column, Folder())["score"] < REJECTION_SCORE)
+    return docs.where(_assessment(docs, model, text_column, Folder())["score"] < REJECTION_SCORE)
 
 
 ship_with_tasks(__name__)
