@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wreckon.operators.skew import broadcast_if_small
+from wreckon.operators.skew import MAX_BROADCAST_ROWS
 from wreckon.runtime import in_parallel, materialize, scratch_path, scratch_scope, small_frame
 from wreckon.sources.folders import Folder
 
@@ -84,6 +84,10 @@ def _schema_of(rows: DataFrame) -> dict:
     return rows.schema.toNullable().jsonValue()
 
 
+def _match_keys(rows: DataFrame, keys: DataFrame, key_count: int, how: str) -> DataFrame:
+    return rows.join(F.broadcast(keys) if key_count <= MAX_BROADCAST_ROWS else keys, keys.columns, how)
+
+
 class Commit:
     """The tables of a store as one run left them, or as the micro-batch number ``batch`` did."""
 
@@ -127,8 +131,9 @@ class Commit:
     def look_up(self, table: str, wanted: DataFrame) -> DataFrame:
         """The rows of a keyed table whose keys are in the stored table ``wanted``. Only their buckets are read."""
         state = self._state(table)
-        rows = self._scan(state.only(state.buckets_of(wanted)), table)
-        return rows.join(broadcast_if_small(wanted.select(*state.keys)), list(state.keys), "left_semi")
+        touched = state.buckets_of(wanted)
+        rows = self._scan(state.only(touched), table)
+        return _match_keys(rows, wanted.select(*state.keys), sum(touched.values()), "left_semi")
 
 
 class Draft(Commit):
@@ -195,7 +200,7 @@ class Draft(Commit):
         most_rows = sum(part.rows for part in state.parts) + sum(touched.values())
         is_outgrown = state.buckets < MAX_BUCKETS and most_rows > state.buckets * BUCKET_ROWS
         old = self._scan(state if is_outgrown else state.only(touched), table)
-        rows = old.join(broadcast_if_small(changes.select(*keys)), list(keys), "left_anti").unionByName(changes)
+        rows = _match_keys(old, changes.select(*keys), sum(touched.values()), "left_anti").unionByName(changes)
         if is_outgrown:
             self.write_keyed(table, rows.select(old.columns), keys, most_rows)
         else:
