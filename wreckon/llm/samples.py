@@ -34,7 +34,7 @@ def labelled_texts(
     """``doc_id``, ``text`` and ``label`` of the documents behind at most ``max_labels`` labels.
 
     Labels without an id, or with another value than 0 or 1, are ignored, and repeated ones count
-    once. The sample is broadcast, so no text is shuffled.
+    once. The sample is broadcast, so the corpus is not shuffled.
     """
     known = labels.select(named(id_column).alias("doc_id"), named(label).cast("int").alias("label"))
     known = known.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))

@@ -157,7 +157,9 @@ def fit_toxicity(
     Label 1 is toxic and 0 is clean. Without documents of both kinds, ``start`` is returned as it is.
     """
     with scratch_scope(docs.sparkSession):
-        examples = labelled_texts(docs, labels, label_column, max_labels, seed, id_column, text_column)
+        texts = labelled_texts(docs, labels, label_column, max_labels, seed, id_column, text_column)
+        # The sample is read three times, and the corpus around it only once.
+        examples = materialize(texts.hint("rebalance"))
         if examples.select("label").distinct().count() < 2:
             return start
         folder = Folder()
