@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import awkward, in_order, no_documents, plan_text, prose, texts
+from tests.llm.corpora import LONG_TEXT, awkward, in_order, no_documents, plan_text, prose, texts
 from wreckon.llm import queries
 from wreckon.llm.exact_dedup import Chunking, drop_exact_duplicates, exact_duplicates, recipes
 from wreckon.llm.queries_sql import EXACT_DEDUP
@@ -46,9 +46,9 @@ def test_colliding_digests_do_not_merge_different_texts(spark):
 
 @given(st.binary(max_size=600))
 def test_chunks_cover_the_text_within_their_bounds(data):
-    cuts = Chunking(min_bytes=8, mean_gap=16, max_bytes=64).cuts(data)
-    sizes = [end - start for start, end in zip(cuts, cuts[1:])]
-    assert (cuts[0], cuts[-1]) == (0, len(data))
+    chunks = Chunking(min_bytes=8, mean_gap=16, max_bytes=64).split(data)
+    sizes = list(map(len, chunks))
+    assert b"".join(chunks) == data
     assert all(8 <= size <= 64 for size in sizes[:-1]) and sizes[-1] <= 64
 
 
@@ -58,6 +58,11 @@ def test_a_passage_keeps_its_chunks_when_it_moves(spark):
     assert len(first) > 15 and len(first - second) <= 2
 
 
+def test_texts_of_many_megabytes_are_compared_to_their_last_byte(spark):
+    book = LONG_TEXT * 20
+    assert in_order(exact_duplicates(texts(spark, [f"{book} a", f"{book} b", f"{book}\na"])), "keep_id") == [0, 1, 0]
+
+
 def test_a_huge_group_is_spread_over_tasks(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("the same").alias("text"))

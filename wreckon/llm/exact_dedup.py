@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -53,13 +54,13 @@ class Chunking:
             found += (np.flatnonzero(is_rare) + start + _WINDOW_BYTES).tolist()
         return [*found, len(data)]
 
-    def cuts(self, data: bytes) -> list[int]:
-        """The borders of the chunks, from 0 to the length. An empty text is one empty chunk."""
+    def split(self, data: bytes) -> list[bytes]:
+        """The chunks in order. An empty text is one empty chunk."""
         landmarks, cuts = self._landmarks(data), [0]
         while len(cuts) == 1 or cuts[-1] < len(data):
             landmark = landmarks[bisect_left(landmarks, cuts[-1] + self.min_bytes, hi=len(landmarks) - 1)]
             cuts.append(min(landmark, cuts[-1] + self.max_bytes))
-        return cuts
+        return [data[start:end] for start, end in pairwise(cuts)]
 
 
 def normalize_blanks(text: Column) -> Column:
@@ -72,14 +73,9 @@ def _chunks(docs: DataFrame, chunking: Chunking, id_column: str, text_column: st
     texts = docs.select(
         row_key(id_column, text_column).alias("row_key"), normalize_blanks(named(text_column)).alias("text")
     )
-    cut = texts.select(
-        "row_key",
-        F.sha2("text", 256).alias("text_sha256"),
-        F.col("text").cast("binary").alias("data"),
-        map_bytes(F.col("text"), chunking.cuts, "array<int>").alias("cuts"),
-    )
-    between_cuts = "transform(slice(cuts, 2, size(cuts)), (cut, i) -> substring(data, cuts[i] + 1, cut - cuts[i]))"
-    chunks = cut.select("row_key", "text_sha256", F.posexplode_outer(F.expr(between_cuts)).alias("position", "chunk"))
+    in_chunks = map_bytes(F.col("text"), chunking.split, "array<binary>")
+    cut = texts.select("row_key", F.sha2("text", 256).alias("text_sha256"), in_chunks.alias("chunks"))
+    chunks = cut.select("row_key", "text_sha256", F.posexplode_outer("chunks").alias("position", "chunk"))
     return chunks.withColumn("digest", F.shiftrightunsigned(F.xxhash64("chunk"), 64 - chunking.digest_bits))
 
 
