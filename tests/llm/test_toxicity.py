@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpora import AWKWARD_ROWS, LONG_TEXT, awkward, in_order, no_documents, prose, texts
 from wreckon.llm import queries
-from wreckon.llm.folding import Folder
+from wreckon.llm.folding import Folding
 from wreckon.llm.lexicon import HARMLESS_PHRASES, INSULTS, Matcher, Term
 from wreckon.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from wreckon.runtime import small_frame
@@ -15,8 +15,8 @@ from wreckon.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
-def folder():
-    return Folder()
+def folding():
+    return Folding()
 
 
 def labels(spark, rows):
@@ -37,16 +37,16 @@ def labels(spark, rows):
         ("", []),
     ],
 )
-def test_disguises_are_matched_and_harmless_uses_are_not(folder, text, expected):
-    hits, _ = Matcher(folder, INSULTS, HARMLESS_PHRASES).scan(text)
+def test_disguises_are_matched_and_harmless_uses_are_not(folding, text, expected):
+    hits, _ = Matcher(folding, INSULTS, HARMLESS_PHRASES).scan(text)
     assert [term.text for term in hits] == expected
 
 
-def test_strict_terms_keep_their_accents_and_the_heaviest_term_wins(folder):
+def test_strict_terms_keep_their_accents_and_the_heaviest_term_wins(folding):
     terms = [Term("pé", 0.5, stem=True, strict=True), Term("péri", 0.9, strict=True)]
-    hits, words = Matcher(folder, terms).scan("peri PÉRI péril pe\u0301ri")
+    hits, words = Matcher(folding, terms).scan("peri PÉRI péril pe\u0301ri")
     assert ([term.weight for term in hits], words) == ([0.9, 0.5, 0.9], 4)
-    assert Matcher(folder, []).scan("no terms") == ([], 2)
+    assert Matcher(folding, []).scan("no terms") == ([], 2)
 
 
 def test_the_score_is_normalized_by_length(spark):

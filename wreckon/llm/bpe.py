@@ -85,6 +85,7 @@ class Encoder:
         self.added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
         longest_first = map(re.escape, sorted(self.added, key=len, reverse=True))
         self.added_pattern = re.compile(b"(%b)" % (b"|".join(longest_first) or b"(?!)"))
+        # The shortcut for plain fields is used only if the tokenizer agrees with it on all their characters.
         latin = [chr(code) for code in range(256) if _PLAIN_FIELD.fullmatch(f"a{chr(code)}")]
         probe = "".join(sorted(latin, key=str.isalpha, reverse=True))
         self.splits_plainly = self._split(probe) == _plain_words(probe)

@@ -70,7 +70,7 @@ def _as_text(code_points: np.ndarray) -> str:
     return code_points.tobytes().decode("utf-32-le")
 
 
-class Folder:
+class Folding:
     """The character tables for two degrees of folding."""
 
     def __init__(self):

@@ -25,7 +25,11 @@ UNDECLARED_WEIGHT = 0.01
 
 
 def _places(elements: list[Element]) -> tuple[list[str], list[Element], list[bool]]:
-    """For each element: the furniture it is in, the region it belongs to, and if it is declared content."""
+    """For each element: the furniture it is in, the region it belongs to, and if it is declared content.
+
+    Some sites put a whole page inside a form or a layout named like furniture. Such a wrapper is
+    recognized by the title or the ``main`` element within it, and does not count.
+    """
     wrappers = set()
     for element in reversed(elements):
         if element.tag in ("main", "h1") or element in wrappers:

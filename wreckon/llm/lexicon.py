@@ -9,7 +9,7 @@ from typing import NamedTuple
 import ahocorasick
 
 from wreckon.arrays import ship_with_tasks
-from wreckon.llm.folding import Folder
+from wreckon.llm.folding import Folding
 
 
 class Term(NamedTuple):
@@ -58,14 +58,14 @@ HARMLESS_PHRASES = (
 class Matcher:
     """One automaton over the outlines of all terms and exception phrases."""
 
-    def __init__(self, folder: Folder, terms: Iterable[Term], exceptions: Iterable[str] = ()):
-        self.folder = folder
+    def __init__(self, folding: Folding, terms: Iterable[Term], exceptions: Iterable[str] = ()):
+        self.folding = folding
         entries = defaultdict(list)
         for text, term in [*((term.text, term) for term in terms), *((phrase, None) for phrase in exceptions)]:
-            spelling = folder.fold(text)
+            spelling = folding.fold(text)
             if not spelling.isspace():
                 spelling = spelling.rstrip() if term and term.stem else spelling
-                entries[folder.outline(spelling)].append((spelling, term))
+                entries[folding.outline(spelling)].append((spelling, term))
         self.entries = list(entries.values())
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, outline in enumerate(entries):
@@ -74,9 +74,9 @@ class Matcher:
 
     def scan(self, text: str) -> tuple[list[Term], int]:
         """The heaviest term that starts at each word outside the exceptions, and the number of words."""
-        folded = self.folder.fold(text)
+        folded = self.folding.fold(text)
         hits, excused = {}, set()
-        for last, number in self.automaton.iter(self.folder.outline(folded)) if self.entries else ():
+        for last, number in self.automaton.iter(self.folding.outline(folded)) if self.entries else ():
             for spelling, term in self.entries[number]:
                 start = last + 1 - len(spelling)
                 if term is None:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wreckon.arrays import Batches, ship_with_tasks
-from wreckon.llm.folding import Folder
+from wreckon.llm.folding import Folding
 from wreckon.llm.frames import with_fields
 from wreckon.llm.lexicon import HARMLESS_PHRASES, INSULTS, Matcher, Term
 from wreckon.llm.samples import labelled_texts
@@ -48,9 +48,9 @@ class ToxicityModel:
     threshold: float = 0.008
 
 
-def _assessment(docs: DataFrame, model: ToxicityModel, text_column: str, folder: Folder) -> Column:
+def _assessment(docs: DataFrame, model: ToxicityModel, text_column: str, folding: Folding) -> Column:
     """A struct of the ``score``, the ``density`` behind it and the distinct ``matches``."""
-    matcher = broadcast_model(docs.sparkSession, Matcher(folder, model.terms, model.exceptions))
+    matcher = broadcast_model(docs.sparkSession, Matcher(folding, model.terms, model.exceptions))
     threshold = model.threshold
 
     def assess(text: str) -> tuple[float, float, list[str]]:
@@ -61,9 +61,9 @@ def _assessment(docs: DataFrame, model: ToxicityModel, text_column: str, folder:
     return map_text(named(text_column), assess, "struct<score: double, density: double, matches: array<string>>")
 
 
-def _word_counts(examples: DataFrame, folder: Folder) -> DataFrame:
+def _word_counts(examples: DataFrame, folding: Folding) -> DataFrame:
     """For each folded ``word``, the number of ``toxic`` texts and of all ``texts`` that have it."""
-    shared = broadcast_model(examples.sparkSession, folder)
+    shared = broadcast_model(examples.sparkSession, folding)
 
     def drain(counts: Counter, label: int) -> pa.RecordBatch:
         words, texts = pa.array(counts, pa.string()), np.fromiter(counts.values(), np.int64)
@@ -110,7 +110,7 @@ def _candidates(words: DataFrame, max_terms: int) -> dict[Term, float]:
     return {Term(row.text, row.weight, row.stem, strict=True): row.evidence for row in best.collect()}
 
 
-def _elect_terms(toxic: DataFrame, candidates: dict[Term, float], folder: Folder) -> list[Term]:
+def _elect_terms(toxic: DataFrame, candidates: dict[Term, float], folding: Folding) -> list[Term]:
     """The candidates behind the best few matches of some toxic text.
 
     Rare words of a text that is copied often look as toxic as its insults do. The vote lets only a
@@ -118,7 +118,7 @@ def _elect_terms(toxic: DataFrame, candidates: dict[Term, float], folder: Folder
     """
     ranked = list(candidates)
     by_rank = [term._replace(weight=-rank) for rank, term in enumerate(ranked)]
-    matcher = broadcast_model(toxic.sparkSession, Matcher(folder, by_rank))
+    matcher = broadcast_model(toxic.sparkSession, Matcher(folding, by_rank))
 
     def votes(text: str) -> list[int]:
         return sorted(-term.weight for term in matcher.value.scan(text)[0])[:VOTES_PER_TEXT]
@@ -127,9 +127,9 @@ def _elect_terms(toxic: DataFrame, candidates: dict[Term, float], folder: Folder
     return [ranked[rank] for rank in sorted(rank for (rank,) in elected if rank is not None)]
 
 
-def _best_threshold(examples: DataFrame, model: ToxicityModel, folder: Folder) -> float:
+def _best_threshold(examples: DataFrame, model: ToxicityModel, folding: Folding) -> float:
     """The density, on a logarithmic grid, in the middle of those that misclassify the fewest examples."""
-    assessed = examples.select("label", _assessment(examples, model, "text", folder).alias("assessment"))
+    assessed = examples.select("label", _assessment(examples, model, "text", folding).alias("assessment"))
     step = F.floor(F.log2("assessment.density") * STEPS_PER_DOUBLING)
     surplus = dict(assessed.groupBy(step).agg(F.sum(2 * F.col("label") - 1)).collect())
     surplus.pop(None, None)
@@ -162,10 +162,10 @@ def fit_toxicity(
         examples = materialize(texts.hint("rebalance"))
         if examples.select("label").distinct().count() < 2:
             return start
-        folder = Folder()
-        candidates = _candidates(materialize(_word_counts(examples, folder)), max_terms)
-        model = replace(start, terms=(*start.terms, *_elect_terms(examples.where("label = 1"), candidates, folder)))
-        return replace(model, threshold=_best_threshold(examples, model, folder))
+        folding = Folding()
+        candidates = _candidates(materialize(_word_counts(examples, folding)), max_terms)
+        model = replace(start, terms=(*start.terms, *_elect_terms(examples.where("label = 1"), candidates, folding)))
+        return replace(model, threshold=_best_threshold(examples, model, folding))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel(), text_column: str = "text") -> DataFrame:
@@ -174,12 +174,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel(), text
     Only the text is read, whole and with no shuffle. A text without a match, null and empty ones
     included, scores 0. Other columns pass through.
     """
-    return with_fields(docs, _assessment(docs, model, text_column, Folder()))
+    return with_fields(docs, _assessment(docs, model, text_column, Folding()))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel = ToxicityModel(), text_column: str = "text") -> DataFrame:
     """The rows that score below ``REJECTION_SCORE``, with all their columns unchanged."""
-    return docs.where(_assessment(docs, model, text_column, Folder())["score"] < REJECTION_SCORE)
+    return docs.where(_assessment(docs, model, text_column, Folding())["score"] < REJECTION_SCORE)
 
 
 ship_with_tasks(__name__)
