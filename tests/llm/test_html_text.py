@@ -18,6 +18,7 @@ from wreckon.sources.tables import read_table
 
 BLOCKS = ["A title", prose(1), "Short.", prose(2, 200), prose(3, 30), "End."]
 TITLE = f"<h1>{BLOCKS[0]}</h1>"
+HEADING = f"<h2>{BLOCKS[0]}</h2>"
 BODY = "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8)) + "</ul>"
 COMMENT = f"<p>{prose(4, 300)}</p>"
@@ -35,6 +36,17 @@ LAYOUTS = {
     "title apart": f"<div>{TITLE}</div><div>{BODY}</div><form><p>{prose(7)}</p></form>",
     "interrupted": f"<article><header>{TITLE}<p>Share</p></header><div class='ad'>{prose(8)}</div>{BODY}"
     f"<script>var a = '<p>no</p>';</script><p hidden>no</p><section id=comments>{COMMENT}</section></article>",
+    "layout named after its sidebar": f"<div class=content-sidebar-wrap><div>{TITLE}{BODY}</div>"
+    f"<div class=sidebar>{COMMENT}</div></div>",
+    "layout below the site's name": "<div class=site-header><h1>Site</h1><p>Our motto</p></div>"
+    f"<div class='layout sidebar-right'><article>{HEADING}{BODY}</article></div>",
+    "form without a title": f"<form><div>{HEADING}{BODY}</div><div id=footer>{prose(5)}</div></form>",
+    "topics as classes": f"<article class='post category-social tag-search'>{HEADING}{BODY}</article>",
+    "longer sidebar": f"<div>{TITLE}{BODY}</div><div class=left-sidebar><article>{COMMENT * 4}</article></div>",
+    "longer comments": f"<div>{HEADING}{BODY}</div><div class=comment-list><h3>Replies</h3>{COMMENT * 4}</div>",
+    "anchors": f"<article><h2 id=social-history>{BLOCKS[0]}</h2><section id=binary-search-trees>{BODY}</article>",
+    "inline adverts": f"<article>{TITLE}<span class=advert>Buy</span><ins class=adsbygoogle>now</ins>{BODY}</article>",
+    "site name as a link": f"<div><h1><a href=/>Site</a></h1></div><article><header>{HEADING}</header>{BODY}</article>",
     "unclosed": f"<title>Tab</title><nav>{MENU}</nav><article>{TITLE}{BODY.replace('</p>', '<b>')}",
 }
 
@@ -75,6 +87,7 @@ def test_long_and_deep_pages():
 
 TAGS = "p div article main nav h1 li a b td tr form script title br body".split()
 SOUP = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), "<", "<!", "<![", "&#", "x ", "<p hidden>"]
+SOUP += ["<div class=left-sidebar>", "<span class=ad>", "</span>"]
 
 
 @given(st.lists(st.sampled_from(SOUP)).map("".join))

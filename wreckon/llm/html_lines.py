@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -21,12 +22,14 @@ UNSEEN = frozenset("title script style noscript template iframe object svg canva
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ENDED_BY_A_SIBLING = frozenset("li dt dd td th tr a".split())
 
-# Words in a class, id or role that mark the furniture around an article.
-FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply search share sharing sidebar
-    social sponsor sponsored subscribe toolbar widget""".split()
+# Words in a class, id or role that mark adverts, readers' comments and the other furniture around an article.
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement advertising promo sponsored".split())
+COMMENT_WORDS = frozenset("comment comments replies reply".split())
+FURNITURE_WORDS = ADVERT_WORDS | COMMENT_WORDS
+FURNITURE_WORDS |= frozenset(
+    """alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog footer header
+    masthead menu modal nav navbar navigation newsletter notice pagination popup related search share sharing
+    sidebar social sponsor subscribe toolbar widget""".split()
 )
 # Words that make a class describe the layout instead, as in "has-sidebar".
 LAYOUT_WORDS = frozenset("has no with without".split())
@@ -38,7 +41,10 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element; those inside it have the ``number`` values after its own, up to ``last``."""
+    """An element; those inside it have the ``number`` values after its own, up to ``last``.
+
+    Its kind of ``furniture`` is ``doubtful`` if sites also use such an element to wrap their content.
+    """
 
     tag: str
     parent: Element | None
@@ -46,6 +52,7 @@ class Element:
     last: int = 0
     style: str = ""
     furniture: str = ""
+    doubtful: bool = False
     hidden: bool = False
     block: Element | None = None
 
@@ -60,19 +67,35 @@ class Line:
     element: Element
 
 
-def _furniture_kind(tag: str, attributes: dict[str, str | None]) -> str:
+def _names(tag: str, attributes: dict[str, str | None]) -> Iterator[set[str]]:
+    """The words of each class, role and id that says what an element is.
+
+    The id of a heading, and a longer one of a section, is an anchor made of the heading's own words.
+    """
+    for key in ("class", "role", "id"):
+        for name in (attributes.get(key) or "").split():
+            words = {word.lower() for word in _NAME_WORD.findall(name)}
+            is_anchor = key == "id" and (tag in HEADINGS or tag == "section" and len(words - FURNITURE_WORDS) > 1)
+            if not is_anchor and not words & LAYOUT_WORDS:
+                yield words
+
+
+def _furniture_kind(tag: str, attributes: dict[str, str | None]) -> tuple[str, bool]:
+    """The kind of furniture, if any, and whether it is doubtful: a form, or only a part of a longer name."""
     if tag in FURNITURE:
-        return tag
+        return tag, tag == "form"
     if tag in BLOCKS and tag not in ("html", "body", "main"):
-        for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
-            words = {word.lower() for word in _NAME_WORD.findall(name)}
-            if (marks := words & FURNITURE_WORDS) and not words & LAYOUT_WORDS:
-                return min(marks)
-    return ""
+        if names := [words for words in _names(tag, attributes) if words & FURNITURE_WORDS]:
+            is_certain = any(words <= FURNITURE_WORDS or words & COMMENT_WORDS for words in names)
+            return min(names[0] & FURNITURE_WORDS), not is_certain
+    return "", False
 
 
 def _is_hidden(tag: str, attributes: dict[str, str | None]) -> bool:
-    return tag in UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+    """Whether a browser shows nothing of an element, or it is an advert in the middle of a line."""
+    if tag in UNSEEN or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
+        return True
+    return tag not in BLOCKS and any(words and words <= ADVERT_WORDS for words in _names(tag, attributes))
 
 
 class _LineReader(HTMLParser):
@@ -114,7 +137,7 @@ class _LineReader(HTMLParser):
             self._close_through(tag)
         parent, attributes = self.current, dict(attrs)
         self.current = opened = Element(tag, parent, len(self.elements), style=attributes.get("class") or "")
-        opened.furniture = _furniture_kind(tag, attributes)
+        opened.furniture, opened.doubtful = _furniture_kind(tag, attributes)
         opened.hidden = parent.hidden or _is_hidden(tag, attributes)
         opened.block = opened if tag in BLOCKS else parent.block
         self.elements.append(opened)

@@ -23,25 +23,47 @@ MAX_LINK_SHARE = 0.5
 REGION_SHARE = 0.6
 UNDECLARED_WEIGHT = 0.01
 
+# How strongly an element suggests that the article is where it is.
+CONTENT_SIGNS = dict.fromkeys(HEADINGS, 1) | {"article": 2, "h1": 3}
 
-def _places(elements: list[Element]) -> tuple[list[str], list[Element], list[bool]]:
+
+def _wrappers(lines: list[Line], elements: list[Element]) -> set[Element]:
+    """The doubtful furniture that has most of the page's text and its strongest sign of content.
+
+    Some sites put a whole page inside a form, or a layout with a name like "content-sidebar-wrap".
+    """
+    lengths, signs, large = Counter(), Counter(), set()
+    for line in lines:
+        lengths[line.element] += len(line.text) - line.link_length
+    for element in reversed(elements[1:]):
+        if element.doubtful or not element.furniture:
+            lengths[element.parent] += lengths[element]
+    for element in reversed(elements[1:]):
+        signs[element] = max(signs[element], CONTENT_SIGNS.get(element.tag, 0))
+        if element.doubtful and lengths[element] > REGION_SHARE * lengths[elements[0]]:
+            large.add(element)
+        if element in large or not element.furniture:
+            signs[element.parent] = max(signs[element.parent], signs[element])
+    return {element for element in large if signs[element] == signs[elements[0]] > 0}
+
+
+def _places(lines: list[Line], elements: list[Element]) -> tuple[list[str], list[Element], list[bool]]:
     """For each element: the furniture it is in, the region it belongs to, and if it is declared content.
 
-    Some sites put a whole page inside a form or a layout named like furniture. Such a wrapper is
-    recognized by the title or the ``main`` element within it, and does not count.
+    Furniture around ``main`` or around an article with the title does not count, nor do ``_wrappers``.
     """
-    wrappers = set()
+    wrappers, titled = _wrappers(lines, elements), set()
     for element in reversed(elements):
-        if element.tag in ("main", "h1") or element in wrappers:
-            wrappers.add(element.parent)
+        if element.tag in ("main", "h1") or element in titled:
+            titled.add(element.parent)
 
     furniture, regions, declared = [""], [elements[0]], [False]
     for element in elements[1:]:
         above = element.parent.number
-        kind = furniture[above] or element.furniture
-        if element.tag == "main" or element.tag == "article" and element in wrappers:
+        kind = furniture[above] or ("" if element in wrappers else element.furniture)
+        if element.tag == "main" or element.tag == "article" and element in titled:
             kind = ""
-        elif kind == "form" and element in wrappers or kind == "header" and declared[above] and element.tag == "h1":
+        elif kind == "form" and element in titled or kind == "header" and declared[above] and element.tag in HEADINGS:
             kind = ""
         furniture.append(kind)
         regions.append(element if element.tag in REGIONS and regions[above].tag != "article" else regions[above])
@@ -78,10 +100,15 @@ def _is_link_list(line: Line) -> bool:
     return line.link_length > MAX_LINK_SHARE * len(line.text) and line.element.tag not in HEADINGS | {"p"}
 
 
+def _is_title(line: Line) -> bool:
+    """A top heading, unless it is one link, like the name of a site."""
+    return line.element.tag == "h1" and line.link_length < len(line.text)
+
+
 def main_text(html: str, sigma: float = SIGMA_LINES) -> str:
     """The article of one page, a block per line; empty if no line has text outside links and furniture."""
     lines, elements = read_lines(html)
-    furniture, regions, declared = _places(elements)
+    furniture, regions, declared = _places(lines, elements)
     places = [line.element.number for line in lines]
     trust = np.array([0 if furniture[place] else 1 if declared[place] else UNDECLARED_WEIGHT for place in places])
     lengths = trust * [len(line.text) - line.link_length for line in lines]
@@ -103,7 +130,7 @@ def main_text(html: str, sigma: float = SIGMA_LINES) -> str:
     firm = [at for at in kept if is_dense[at] or declared[places[at]] or lines[at].element.tag in PROSE]
     if not firm:
         return ""
-    titles = [at for at in range(firm[-1] + 1) if lines[at].element.tag == "h1" and trust[at]][-1:]
+    titles = [at for at in range(firm[-1] + 1) if _is_title(lines[at]) and trust[at]][-1:]
     chosen = {*titles, *(at for at in kept if firm[0] <= at <= firm[-1])}
     return "\n".join(lines[at].text for at in sorted(chosen))
 
