@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import ipaddress
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import LONG_TEXT, awkward, in_order, no_documents, plan_text, texts
-from wreckon.llm import queries
+from wreckon.llm import dates, queries
 from wreckon.llm.feistel import permute
 from wreckon.llm.pii import pseudonymize, restore
 from wreckon.llm.presets import PSEUDONYM_KEY_SETTING
@@ -39,6 +39,10 @@ VALUES = {
     "2020-02-29": "date",
     "02/29/2020": "date",
     "29.02.2020": "date",
+    "25/12/1990": "date",
+    "12-25-1990": "date",
+    "3/4/1985": "date",
+    "1.2.1990": "date",
 }
 NOT_PERSONAL = [
     "4111111111111112",
@@ -48,6 +52,10 @@ NOT_PERSONAL = [
     "192.168.0.256",
     "version 1.2.3.4.5",
     "2021-02-29",
+    "1900-02-29",
+    "13/13/1990",
+    "0/0/1990",
+    "31 avril 1990",
     "1492-10-12",
     "3.4111111111111111",
     "ab4111111111111111cd",
@@ -102,6 +110,41 @@ def test_a_value_stays_linked_across_layouts(spark, pseudonyms):
     assert written == [f"{day:%B} {day.day}, {day.year}", f"{day.day} {day:%B %Y}"]
 
 
+def spellings(day: date) -> list[str]:
+    english, short, german, french, spanish = (
+        names.split("|")[day.month - 1]
+        for names in (dates.ENGLISH, dates.ENGLISH_SHORT, dates.GERMAN, dates.FRENCH, dates.SPANISH)
+    )
+    return [
+        f"{day}",
+        f"{day.month}/{day.day}/{day.year}",
+        f"{day:%d/%m/%Y}" if day.day > 12 else f"{day:%m/%d/%Y}",
+        f"{day.day}.{day.month}.{day.year}",
+        f"{english} {day:%d, %Y}",
+        f"{short}. {day.day}, {day.year}",
+        f"{day:%d}-{short}-{day.year}",
+        f"{day.day}. {german} {day.year}",
+        f"{day.day} {french} {day.year}",
+        f"{day.day} de {spanish} de {day.year}",
+    ]
+
+
+def test_every_day_of_a_year_is_linked_across_languages_and_restored(spark):
+    written = ["; ".join(spellings(date(1996, 1, 1) + timedelta(days))) for days in range(366)]
+    hidden = in_order(pseudonymize(texts(spark, written), KEY), "text")
+    assert hidden == ["; ".join(spellings(date.fromisoformat(text[:10]))) for text in hidden]
+    assert len(set(hidden)) == 366 and len({text[:4] for text in hidden}) > 150
+    assert in_order(restore(texts(spark, hidden), KEY), "text") == written
+
+
+def test_a_short_month_is_restored_in_full_only_from_may(spark):
+    written = [f"Jan 5, {year}" for year in range(1950, 2000)]
+    hidden = in_order(pseudonymize(texts(spark, written), KEY), "text")
+    expected = [old.replace("Jan", "January") if "May" in new else old for old, new in zip(written, hidden)]
+    assert all(re.fullmatch(r"[A-Z][a-z]{2} \d, \d{4}", text) for text in hidden)
+    assert in_order(restore(texts(spark, hidden), KEY), "text") == expected != written
+
+
 def test_invalid_numbers_and_dates_are_left_alone(spark):
     result = pseudonymize(texts(spark, NOT_PERSONAL), KEY)
     assert in_order(result, "text") == NOT_PERSONAL

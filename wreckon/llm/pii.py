@@ -69,5 +69,8 @@ def pseudonymize(
 
 
 def restore(docs: DataFrame, key: str, text_column: str = "text", formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """Put the original values back into texts that ``pseudonymize`` rewrote under the same key."""
+    """Put the original values back into texts that ``pseudonymize`` rewrote under the same key.
+
+    Only one spelling can be lost: "Jan" comes back as "January" if its pseudonym fell in May.
+    """
     return docs.withColumn(text_column, _rewrite(named(text_column).cast("string"), formats, key, True)["text"])

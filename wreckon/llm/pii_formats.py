@@ -6,11 +6,14 @@ the symbols therefore gives a valid value again, and none has to be tried twice.
 
 from __future__ import annotations
 
+import calendar
 import string
+from collections import defaultdict
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wreckon.llm.dates import DATE_PATTERN, read_date, write_date
 from wreckon.llm.feistel import let
 
 # A number is not taken out of the middle of a longer dotted, dashed or decimal number.
@@ -166,41 +169,61 @@ class Ipv4Address(Format):
         return F.array_join(octets.cast("array<string>"), ".")
 
 
+def _days_by_shape() -> list[list[int]]:
+    """The days ``MMdd`` of a leap year, in groups that look alike in every layout."""
+    groups = defaultdict(list)
+    for month in range(1, 13):
+        for day in range(1, calendar.monthrange(2000, month)[1] + 1):
+            groups[month > 9, day > 9, day > 12, (month, day) == (2, 29)].append(100 * month + day)
+    return list(groups.values())
+
+
 class Date(Format):
-    """A real day from 1900 to 2099. A day gets the same pseudonym in whichever layout it is written."""
+    """A real day from 1900 to 2099. A day gets the same pseudonym in every layout and language.
+
+    Month and day keep their counts of digits, and a day past the 12th stays past it, so that it is
+    never read as a month. A leap day stays one.
+    """
 
     kind = "date"
-    _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-    _LAYOUTS = {
-        r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
-        r"\d{4}/\d\d/\d\d": "yyyy/MM/dd",
-        r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
-        r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
-        rf"{_MONTH} [1-9]\d?, \d{{4}}": "MMMM d, yyyy",
-        rf"[1-9]\d? {_MONTH} \d{{4}}": "d MMMM yyyy",
-    }
-    pattern = _BEFORE + f"(?:{'|'.join(_LAYOUTS)})" + rf"(?:{_AFTER}|(?=T\d))"
-    _FIRST_DAY = "1900-01-01"
-    # The 73,049 days of the two centuries, as a rectangle.
-    _ROWS, _COLUMNS = 17, 4297
-
-    def _day(self, value: Column) -> Column:
-        days = (F.when(value.rlike(shape), F.try_to_date(value, layout)) for shape, layout in self._LAYOUTS.items())
-        return F.datediff(F.coalesce(*days), F.lit(self._FIRST_DAY).cast("date"))
+    pattern = _BEFORE + DATE_PATTERN + rf"(?:{_AFTER}|(?=T\d))"
+    _GROUPS = ", ".join(f"array({', '.join(map(str, days))})" for days in _days_by_shape())
+
+    def _kin(self, value: Column) -> Column:
+        """The ``year`` and ``day``, the ``days`` like it, and their years: ``rows`` by ``columns`` of them."""
+
+        def describe(date: Column) -> Column:
+            year, day = (date / 10_000).cast("int"), date % 10_000
+            days = F.get(F.filter(F.expr(f"array({self._GROUPS})"), lambda group: F.array_contains(group, day)), 0)
+            leap_years = F.expr("struct(1904 AS first, 4 AS step, 7 AS rows, 7 AS columns)")
+            all_years = F.expr("struct(1900 AS first, 1 AS step, 20 AS rows, 10 AS columns)")
+            years = F.when(day == 229, leap_years).otherwise(all_years)
+            return F.struct(year.alias("year"), day.alias("day"), days.alias("days"), years.alias("years"))
+
+        return let(read_date(value), describe)
 
     def is_valid(self, value):
-        return self._day(value).between(0, self._ROWS * self._COLUMNS - 1)
+        def exists(kin: Column) -> Column:
+            return kin.days.isNotNull() & kin.year.between(kin.years.first, 2099) & (kin.year % kin.years.step == 0)
+
+        return let(self._kin(value), exists)
 
     def symbols(self, value):
-        return let(self._day(value), lambda day: F.array(day % self._ROWS, (day / self._ROWS).cast("int")))
+        def places(kin: Column) -> Column:
+            year = ((kin.year - kin.years.first) / kin.years.step).cast("int")
+            return F.array(F.array_position(kin.days, kin.day) - 1, year % kin.years.rows, year / kin.years.rows)
+
+        return let(self._kin(value), places).cast("array<int>")
 
     def radices(self, value):
-        return F.lit([self._ROWS, self._COLUMNS])
+        return let(self._kin(value), lambda kin: F.array(F.size(kin.days), kin.years.rows, kin.years.columns))
 
     def write(self, value, symbols):
-        day = F.date_add(F.lit(self._FIRST_DAY).cast("date"), symbols[1] * self._ROWS + symbols[0])
-        texts = (F.when(value.rlike(shape), F.date_format(day, layout)) for shape, layout in self._LAYOUTS.items())
-        return F.coalesce(*texts)
+        def date(kin: Column) -> Column:
+            year = kin.years.first + (symbols[2] * kin.years.rows + symbols[1]) * kin.years.step
+            return year * 10_000 + kin.days[symbols[0]]
+
+        return let(let(self._kin(value), date), lambda new: write_date(new, like=value))
 
 
 class EmailAddress(Format):
