@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +49,11 @@ class Vectorizer:
     alphabet: np.ndarray
     idf: np.ndarray
 
+    @classmethod
+    def with_idf(cls, idf: ArrayLike) -> Vectorizer:
+        """The vectorizer with these weights, one per feature."""
+        return cls(character_table(_fold, np.uint32), np.asarray(idf, np.float32))
+
     def counts(self, text: str) -> np.ndarray:
         """How often each feature occurs. The n-grams see one space around every word."""
         counts = np.zeros(FEATURES, np.int32)
@@ -100,7 +106,7 @@ def _texts(rows: pa.RecordBatch | pa.Table) -> Iterator[str]:
 
 
 def _fit_vectorizer(examples: DataFrame, count: int) -> Vectorizer:
-    plain = Vectorizer(character_table(_fold, np.uint32), np.ones(FEATURES, np.float32))
+    plain = Vectorizer.with_idf(np.ones(FEATURES))
     shared = broadcast_model(examples.sparkSession, plain)
 
     def frequencies(batches: Batches) -> Iterator[np.ndarray]:
