@@ -115,12 +115,15 @@ def spellings(day: date) -> list[str]:
         names.split("|")[day.month - 1]
         for names in (dates.ENGLISH, dates.ENGLISH_SHORT, dates.GERMAN, dates.FRENCH, dates.SPANISH)
     )
+    ending = "th" if 10 < day.day < 14 else {1: "st", 2: "nd", 3: "rd"}.get(day.day % 10, "th")
     return [
         f"{day}",
         f"{day.month}/{day.day}/{day.year}",
         f"{day:%d/%m/%Y}" if day.day > 12 else f"{day:%m/%d/%Y}",
         f"{day.day}.{day.month}.{day.year}",
         f"{english} {day:%d, %Y}",
+        f"{english} {day.day}{ending}, {day.year}",
+        f"the {day.day}{ending} of {english}, {day.year}",
         f"{short}. {day.day}, {day.year}",
         f"{day:%d}-{short}-{day.year}",
         f"{day.day}. {german} {day.year}",
@@ -145,6 +148,13 @@ def test_a_short_month_is_restored_in_full_only_from_may(spark):
     assert in_order(restore(texts(spark, hidden), KEY), "text") == expected != written
 
 
+def test_the_french_first_of_a_month_is_linked_and_keeps_its_ending_only_as_a_first(spark):
+    written = [f"1er mars {year}; 1 mars {year}" for year in range(1950, 2000)]
+    hidden = [text.split("; ") for text in in_order(pseudonymize(texts(spark, written), KEY), "text")]
+    assert all(ordinal == re.sub("^1 ", "1er ", plain) for ordinal, plain in hidden)
+    assert 0 < sum(ordinal.startswith("1er") for ordinal, _ in hidden) < 15
+
+
 def test_invalid_numbers_and_dates_are_left_alone(spark):
     result = pseudonymize(texts(spark, NOT_PERSONAL), KEY)
     assert in_order(result, "text") == NOT_PERSONAL

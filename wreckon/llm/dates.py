@@ -16,6 +16,7 @@ FRENCH = "janvier|février|mars|avril|mai|juin|juillet|août|septembre|octobre|n
 SPANISH = "enero|febrero|marzo|abril|mayo|junio|julio|agosto|septiembre|octubre|noviembre|diciembre"
 
 _FIELD = r"\d+|\p{L}{3,}"
+_ORDINAL = "(?:st|nd|rd|th)"
 
 
 class Layout(NamedTuple):
@@ -31,12 +32,12 @@ LAYOUTS = (
     Layout(r"\d{4}(?:-\d\d?-|/\d\d?/|\.\d\d\.)\d\d?", "ymd"),
     Layout(r"(?:0?\d|1[0-2])(?:-\d\d?-|/\d\d?/)\d{4}", "mdy"),
     Layout(r"\d\d?(?:-\d\d?-|/\d\d?/|\.\d\d?\.)\d{4}", "dmy"),
-    Layout(rf"(?:{ENGLISH}) \d\d?,? \d{{4}}", "mdy", ENGLISH),
-    Layout(rf"\d\d? (?:{ENGLISH}) \d{{4}}", "dmy", ENGLISH),
-    Layout(rf"(?:{ENGLISH_SHORT})\.? \d\d?,? \d{{4}}", "mdy", ENGLISH_SHORT),
-    Layout(rf"\d\d?[ -](?:{ENGLISH_SHORT})[ -]\d{{4}}", "dmy", ENGLISH_SHORT),
+    Layout(rf"(?:{ENGLISH}) \d\d?{_ORDINAL}?,? \d{{4}}", "mdy", ENGLISH),
+    Layout(rf"\d\d?{_ORDINAL}?(?: of)? (?:{ENGLISH}),? \d{{4}}", "dmy", ENGLISH),
+    Layout(rf"(?:{ENGLISH_SHORT})\.? \d\d?{_ORDINAL}?,? \d{{4}}", "mdy", ENGLISH_SHORT),
+    Layout(rf"\d\d?{_ORDINAL}?[ -](?:{ENGLISH_SHORT})[ -]\d{{4}}", "dmy", ENGLISH_SHORT),
     Layout(rf"\d\d?\. (?:{GERMAN}) \d{{4}}", "dmy", GERMAN),
-    Layout(rf"\d\d? (?:{FRENCH}) \d{{4}}", "dmy", FRENCH),
+    Layout(rf"(?:1er|\d\d?) (?:{FRENCH}) \d{{4}}", "dmy", FRENCH),
     Layout(rf"\d\d? de (?:{SPANISH}) de \d{{4}}", "dmy", SPANISH),
 )
 DATE_PATTERN = r"(?=[0-9A-Z])(?:" + "|".join(layout.pattern for layout in LAYOUTS) + ")"
@@ -69,6 +70,13 @@ def read_date(written: Column) -> Column:
     return F.aggregate(F.zip_with(_fields(written), _place_values(written), worth), F.lit(0), lambda a, b: a + b)
 
 
+def _with_ending_of(day: Column, written: Column) -> Column:
+    """Give an ordinal the ending that suits ``day``. In French only the first of a month has one."""
+    english = F.when(day.isin(1, 21, 31), "st").when(day.isin(2, 22), "nd").when(day.isin(3, 23), "rd").otherwise("th")
+    french = F.when(day == 1, "er").otherwise("")
+    return F.regexp_replace(F.regexp_replace(written, rf"(?<=\d){_ORDINAL}", english), r"(?<=\d)er", french)
+
+
 def write_date(date: Column, like: Column) -> Column:
     """The number ``yyyyMMdd`` in the layout and language of ``like``, whose fields must be wide enough for it."""
 
@@ -78,4 +86,5 @@ def write_date(date: Column, like: Column) -> Column:
         return F.when(old.rlike(r"^\d"), digits).otherwise(F.get(_months(like), number - 1))
 
     fields = F.zip_with(_fields(like), _place_values(like), spell)
-    return F.array_join(F.zip_with(F.split(like, _FIELD), fields, lambda gap, new: F.concat_ws("", gap, new)), "")
+    gaps = F.split(_with_ending_of(date % 100, like), _FIELD)
+    return F.array_join(F.zip_with(gaps, fields, lambda gap, new: F.concat_ws("", gap, new)), "")

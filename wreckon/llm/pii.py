@@ -57,9 +57,12 @@ def pseudonymize(
 ) -> DataFrame:
     """Rewrite the text, and add ``pseudonyms``: the ``kind`` and ``text`` of each one, in order.
 
-    No original value is returned. Each row is treated on its own, other columns pass through, and
-    a null text stays null with no pseudonyms. Whoever has ``key`` can undo the change. A digest of
-    it is part of the query plan, so guard plans and event logs as you guard the key.
+    Each row gives one row, repeated or not, and no rows give no rows. Texts are read whole; a null or
+    empty one stays as it is, with no pseudonyms. Other columns pass through, but for one that is
+    already named ``pseudonyms``, which is replaced.
+
+    No original value is returned. Whoever has ``key`` can undo the change. A digest of it is part of
+    the query plan, so guard plans and event logs as you guard the key.
     """
 
     def renamed(result: Column) -> Column:
@@ -71,6 +74,7 @@ def pseudonymize(
 def restore(docs: DataFrame, key: str, text_column: str = "text", formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Put the original values back into texts that ``pseudonymize`` rewrote under the same key.
 
-    Only one spelling can be lost: "Jan" comes back as "January" if its pseudonym fell in May.
+    Only spellings can be lost: "Jan" comes back as "January" if its pseudonym fell in May, the French
+    "1er" mostly as "1", and a wrong ordinal such as "2th" corrected.
     """
     return docs.withColumn(text_column, _rewrite(named(text_column).cast("string"), formats, key, True)["text"])
