@@ -44,6 +44,10 @@ LAYOUTS = {
     "topics as classes": f"<article class='post category-social tag-search'>{HEADING}{BODY}</article>",
     "longer sidebar": f"<div>{TITLE}{BODY}</div><div class=left-sidebar><article>{COMMENT * 4}</article></div>",
     "longer comments": f"<div>{HEADING}{BODY}</div><div class=comment-list><h3>Replies</h3>{COMMENT * 4}</div>",
+    "comments without a class": f"<div>{TITLE}{BODY}</div><div><h3>Comments</h3>{COMMENT * 4}</div>",
+    "counted comments": f"<article>{TITLE}{BODY}<section><h2>4 Kommentare</h2>{COMMENT * 4}</section></article>",
+    "Spanish classes": f"<div>{TITLE}<div class=publicidad>{prose(8)}</div>{BODY}</div>"
+    f"<div id=lista-comentarios>{COMMENT * 4}</div>",
     "anchors": f"<article><h2 id=social-history>{BLOCKS[0]}</h2><section id=binary-search-trees>{BODY}</article>",
     "inline adverts": f"<article>{TITLE}<span class=advert>Buy</span><ins class=adsbygoogle>now</ins>{BODY}</article>",
     "site name as a link": f"<div><h1><a href=/>Site</a></h1></div><article><header>{HEADING}</header>{BODY}</article>",
@@ -73,6 +77,20 @@ def test_small_pages(page, expected):
     assert main_text(page) == expected
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article>{TITLE}<section><h2>Comments</h2>{BODY}</section></article>",
+        f"<div>{TITLE}<div><h2>Comments on the draft</h2>{BODY}</div></div>",
+        f"<div>{TITLE}<h4>12 comments</h4>{BODY}</div>",
+        f"<div><h4>12 comments</h4>{TITLE}{BODY}</div>",
+    ],
+    ids=["the author's section", "a longer heading", "a count below the title", "a count above the title"],
+)
+def test_a_heading_about_comments_does_not_hide_the_article(page):
+    assert set(BLOCKS) <= set(main_text(page).split("\n"))
+
+
 def test_smoothing_and_threshold():
     smoothed = smooth(np.array([0, 0, 0, 0, 1.0, 0, 0, 0, 0]))
     assert smoothed.sum() == pytest.approx(1) and smoothed[3] / smoothed[4] == pytest.approx(np.exp(-0.5))

@@ -12,7 +12,8 @@ from wreckon.arrays import ship_with_tasks
 from wreckon.llm.tasks import pieces
 
 # HTML elements by the part that they play in a page's layout.
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+HEADINGS = SUBHEADINGS | {"h1"}
 PROSE = HEADINGS | frozenset("p li dt dd pre blockquote figcaption".split())
 REGIONS = frozenset("body main article div td center".split())
 FURNITURE = frozenset("nav menu header footer aside form dialog".split())
@@ -23,19 +24,26 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 ENDED_BY_A_SIBLING = frozenset("li dt dd td th tr a".split())
 
 # Words in a class, id or role that mark adverts, readers' comments and the other furniture around an article.
+# Each English list is followed by German, French and Spanish words.
 ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement advertising promo sponsored".split())
+ADVERT_WORDS |= frozenset("werbung publicite publicidad".split())
 COMMENT_WORDS = frozenset("comment comments replies reply".split())
+COMMENT_WORDS |= frozenset("kommentar kommentare commentaire commentaires comentario comentarios".split())
 FURNITURE_WORDS = ADVERT_WORDS | COMMENT_WORDS
 FURNITURE_WORDS |= frozenset(
     """alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog footer header
     masthead menu modal nav navbar navigation newsletter notice pagination popup related search share sharing
     sidebar social sponsor subscribe toolbar widget""".split()
 )
+FURNITURE_WORDS |= frozenset("fusszeile kopfzeile seitenleiste entete partager cabecera compartir".split())
 # Words that make a class describe the layout instead, as in "has-sidebar".
 LAYOUT_WORDS = frozenset("has no with without".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_COMMENT_HEADING = re.compile(
+    rf"(\d+ |readers?['’]? |user |leave a )?(?:{'|'.join(sorted(COMMENT_WORDS))})( ?\(\d+\))?:?", re.IGNORECASE
+)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -109,8 +117,21 @@ class _LineReader(HTMLParser):
         self.open_tags = Counter()
         self.parts, self.link_length, self.tags = [], 0, 0
 
+    def _mark_comments(self, heading: Element, text: str):
+        """An element that opens with a heading such as "12 comments" holds them, whatever its class.
+
+        Inside an article the bare word is not enough, since it may head one of the author's sections.
+        """
+        match, section = _COMMENT_HEADING.fullmatch(text), heading.parent
+        if match and (any(match.groups()) or not self.open_tags["article"]):
+            is_first = not self.lines or self.lines[-1].element.number < section.number
+            if is_first and section.tag in ("div", "section") and not section.furniture:
+                section.furniture, section.doubtful = "comments", True
+
     def _end_line(self):
         if self.parts and (text := " ".join("".join(self.parts).split())):
+            if self.current.block.tag in SUBHEADINGS:
+                self._mark_comments(self.current.block, text)
             self.lines.append(Line(text, min(self.link_length, len(text)), self.tags, self.current.block))
             self.tags = 0
         self.parts, self.link_length = [], 0

@@ -141,7 +141,8 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", sigma: float
     References are decoded, white space in a block becomes one space, and blocks are joined by a
     line break. ``sigma`` is the width of the smoothing, in lines. Pages are read whole and one by
     one, with no shuffle. A null or empty page gives the empty text, and broken markup is read as far
-    as it goes. Other columns pass through.
+    as it goes. Each row gives one row, repeated or not, and no rows give no rows. Other columns pass
+    through, but for one that is already named ``text``, which is replaced.
     """
     if sigma <= 0:
         raise ValueError("The smoothing needs a positive width.")
