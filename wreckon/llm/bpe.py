@@ -182,7 +182,8 @@ class Codec:
 
     Ids and texts equal those of the ``tokenizers`` library with no special tokens added or skipped,
     and without truncation or padding. Each row gives one row, repeated or not. A null text has no
-    ids, and null ids give the empty text. Other columns pass through.
+    ids, like an empty one, and null ids give the empty text. No rows give no rows. Other columns pass
+    through, but for those that are named like a result, which are replaced.
     """
 
     def __init__(self, path: str | Path):

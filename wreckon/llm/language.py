@@ -186,7 +186,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     """Add ``nearest_language``, its cosine ``score``, and ``language``, which is ``und`` if that is too far.
 
     Only the text is read, whole and with no shuffle. A text that is null or has no letter is ``und``
-    in both columns and scores 0. Ties go to the language that sorts first. Other columns pass through.
+    in both columns and scores 0. Ties go to the language that sorts first. Each row gives one row,
+    repeated or not, and no rows give no rows. Other columns pass through, but for those that are
+    named like a result, which are replaced.
     """
     return with_fields(docs, model.assessment(docs.sparkSession, named(text_column)))
 

@@ -158,7 +158,8 @@ def mix(
     A leaf takes the shortest run of whole documents that reaches its budget. ``tokens`` counts a
     document's tokens, by default its words. Documents without tokens, such as null and empty texts,
     are left out. A null name is a node of its own. Rows with the same id and text all count, and
-    are taken or left together. Other columns pass through, and no rows give no rows.
+    are taken or left together, and no rows give no rows. Other columns pass through, but for those
+    that are named like an annotation that is asked for, which are replaced.
     """
     tokens = (count_words(named(text_column)) if tokens is None else tokens).cast("bigint")
     path = F.array(*(named(level.column).cast("string") for level in mixture.levels))

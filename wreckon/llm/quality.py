@@ -131,7 +131,8 @@ def score_quality(docs: DataFrame, model: RuleEnsemble, text_column: str = "text
     """Add the text's ``statistics`` and its ``score``, the probability of good quality.
 
     Only the text is read, whole and with no shuffle. Null and blank texts are scored by the same
-    rules, with all statistics 0. Other columns pass through.
+    rules, with all statistics 0. Each row gives one row, repeated or not, and no rows give no rows.
+    Other columns pass through, but for those that are named like a result, which are replaced.
     """
     measured = docs.withColumn("statistics", text_statistics(docs.sparkSession, named(text_column)))
     return measured.withColumn("score", model.probability(F.col("statistics")))

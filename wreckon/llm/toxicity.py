@@ -172,7 +172,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel(), text
     """Add ``score`` from 0 to 1, the ``density`` of weight per word behind it, and the terms in ``matches``.
 
     Only the text is read, whole and with no shuffle. A text without a match, null and empty ones
-    included, scores 0. Other columns pass through.
+    included, scores 0. Each row gives one row, repeated or not, and no rows give no rows. Other columns
+    pass through, but for those that are named like a result, which are replaced.
     """
     return with_fields(docs, _assessment(docs, model, text_column, Folding()))
 
