@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import LONG_TEXT, awkward, in_order, no_documents, plan_text, prose, texts
-from wreckon.llm import queries
+from wreckon.llm import groups, queries
 from wreckon.llm.exact_dedup import Chunking, drop_exact_duplicates, exact_duplicates, recipes
 from wreckon.llm.queries_sql import EXACT_DEDUP
 from wreckon.sources.tables import read_table
@@ -71,12 +71,26 @@ def test_a_huge_group_is_spread_over_tasks(spark, settings):
     assert sum(row.kept for row in result) == 1 and len({row.task for row in result}) > 3
 
 
-def test_dropping_keeps_whole_rows_and_moves_them_once(spark, settings, data_dir):
-    docs = awkward(spark, "row_key", "place", "kept")
+def test_dropping_keeps_the_same_whole_rows_by_either_plan(spark, monkeypatch):
+    docs = awkward(spark, "row_key", "place", "kept", "keeps", "loses")
+    docs = docs.union(docs.where("doc_id = 4").withColumn("source", F.lit("another")))
     rows = drop_exact_duplicates(docs).collect()
     assert sorted((row.doc_id for row in rows), key=str) == [-9, 1, 3, 4, 5, 6, 7, 8, None]
     assert set(rows) <= set(docs.collect())
 
+    monkeypatch.setattr(groups, "MAX_BROADCAST_KEYS", 0)
+    assert sorted(drop_exact_duplicates(docs).collect(), key=str) == sorted(rows, key=str)
+
+
+def test_dropping_few_rows_leaves_the_others_in_their_files(spark, data_dir):
+    kept = drop_exact_duplicates(read_table(spark, data_dir, "documents"))
+    assert 900 < len(kept.collect()) < 1000
+    final_plan = plan_text(kept).partition("== Initial Plan ==")[0]
+    assert "hashpartitioning" not in final_plan and final_plan.count("FileScan parquet [doc_id") == 1
+
+
+def test_dropping_many_rows_moves_the_documents_once(spark, settings, monkeypatch, data_dir):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_KEYS", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_text(drop_exact_duplicates(read_table(spark, data_dir, "documents")))
     assert plan.count("Exchange") == 2

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from wreckon.llm.frames import unused_name
 from wreckon.operators.columns import named
 from wreckon.operators.ranking import top_ranked
+from wreckon.operators.skew import is_small
 from wreckon.runtime import materialize
 
+MAX_BROADCAST_KEYS = 500_000
+
 
 def row_key(id_column: str, text_column: str) -> Column:
     """What finds a document again even if ids are null or repeat: its id and a digest of its text."""
@@ -60,13 +63,26 @@ def elect_keepers(rows: DataFrame, group: str) -> DataFrame:
 
 
 def keep_elected(docs: DataFrame, elected: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """The rows of ``docs`` that ``elect_keepers`` kept, with all their columns, in one shuffle.
+    """The rows of ``docs`` that ``elect_keepers`` kept, with all their columns.
 
-    Of rows with the same id and text, a digest of the other columns decides which one stays.
+    If at most ``MAX_BROADCAST_KEYS`` keys lose a row, they are sent to the documents, which stay where
+    they lie. Beyond that the documents are shuffled once; the result is the same. Of rows with the
+    same id and text, a digest of the other columns decides which one stays.
     """
     key, place = unused_name(docs, "row_key"), unused_name(docs, "place")
     others = [named(name) for name in docs.columns if name != text_column]
     tie_break = F.xxhash64(F.struct(*others).cast("string"))
-    single = top_ranked(docs.withColumn(key, row_key(id_column, text_column)), [tie_break], 1, place, [key])
-    keepers = materialize(elected.where("kept").select(F.col("row_key").alias(key)))
-    return single.join(keepers, key, "left_semi").drop(key, place)
+
+    def one_per_key(rows: DataFrame) -> DataFrame:
+        return top_ranked(rows, [tie_break], 1, place, [key]).drop(place)
+
+    keyed = docs.withColumn(key, row_key(id_column, text_column))
+    by_key = elected.groupBy(F.col("row_key").alias(key))
+    fates = materialize(by_key.agg(F.bool_or("kept").alias("keeps"), F.bool_or(~F.col("kept")).alias("loses")))
+    losing, repeated = fates.where("loses").select(key), fates.where("keeps AND loses").select(key)
+    if not is_small(losing, MAX_BROADCAST_KEYS):
+        return one_per_key(keyed).join(fates.where("keeps"), key, "left_semi").drop(key)
+    kept = keyed.join(F.broadcast(losing), key, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.union(one_per_key(keyed.join(F.broadcast(repeated), key, "left_semi")))
+    return kept.drop(key)
