@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of Pa
 works on all the rows that the stage before it kept. All but the last return the columns they got.
 Null and empty texts are not toxic, count as copies of each other, and leave at the mixing stage.
 Nulls in other columns, repeated rows and further columns are accepted, and no rows give no rows.
+
+Executors live through all stages, so those that hand texts to Python ask the session for small batches.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from wreckon.llm.exact_dedup import drop_exact_duplicates
 from wreckon.llm.frames import unused_name
 from wreckon.llm.mixing import mix
 from wreckon.llm.simhash import drop_near_duplicates
+from wreckon.llm.tasks import use_small_batches
 from wreckon.llm.toxicity import drop_toxic, fit_toxicity
 from wreckon.runtime import build_session, scratch_path, scratch_scope, use_all_cores
 from wreckon.sources.store import ResultStore
@@ -25,17 +28,20 @@ from wreckon.sources.tables import read_table
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a lexicon, learned from the folder's labelled ``documents``, rejects."""
+    use_small_batches(spark)
     model = fit_toxicity(use_all_cores(read_table(spark, sf_dir, "documents")), read_table(spark, sf_dir, "labels"))
     return drop_toxic(use_all_cores(docs), model)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of those whose texts differ only in white space."""
+    use_small_batches(spark)
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group that close SimHash fingerprints connect."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -47,6 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, their count ``n_tokens``, and the text ``decoded`` from them."""
+    use_small_batches(spark)
     return presets.training_codec().encode(docs, round_trip=True)
 
 

@@ -17,6 +17,8 @@ from pyspark.sql.types import DataType
 from wreckon.arrays import ship_with_tasks
 
 PIECE_LENGTH = 1 << 18
+BATCH_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _BLANK = r"[\x20\x09-\x0D]"
 _NEXT_BLANK = {str: re.compile(_BLANK), bytes: re.compile(_BLANK.encode())}
@@ -37,6 +39,15 @@ def broadcast_model[Model](spark: SparkSession, model: Model) -> Broadcast[Model
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on send rows to Python ``BATCH_BYTES`` at a time, unless the session names its own size.
+
+    An executor holds several copies of each batch outside its heap, and keeps those buffers afterwards.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def text_or_empty(text: Column) -> Column:
     """The text, with null as the empty text."""
     return F.coalesce(text.cast("string"), F.lit(""))
