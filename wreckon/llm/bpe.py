@@ -173,6 +173,8 @@ def _recode(
             for start, count in zip(starts, counts, strict=True):
                 columns = [*others.slice(start, count).columns, *convert(values.slice(start, count))]
                 yield pa.record_batch(columns, [*others.column_names, *added.names])
+        # The worker goes on to other jobs, and Arrow's pool would keep these buffers through them.
+        pa.default_memory_pool().release_unused()
 
     return inputs.mapInArrow(in_slices, StructType([*inputs.drop(name).schema, *added]))
 
