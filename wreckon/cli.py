@@ -63,7 +63,7 @@ _OPTIONS = {
     "--min-samples": {"type": int, "default": MIN_SAMPLES, "help": "reports in reach that make a core point"},
     "--boost-rounds": {"type": int, "default": BoostingSettings.rounds, "help": "trees per severity class"},
     "--max-depth": {"type": int, "default": BoostingSettings.max_depth, "help": "depth of the boosted trees"},
-    "--forest-rows": {"type": int, "default": ForestSettings.max_rows, "help": "most rows to fit the forest on"},
+    "--forest-rows": {"type": int, "default": ForestSettings.max_rows, "help": "sample size; by default all rows"},
     "--test-share": {"type": float, "default": JobSettings.test_share, "help": "share of rows held out for testing"},
     "--top-list": {"type": int, "default": JobSettings.top_list, "help": "states, cities and conditions to list"},
     "--top-features": {"type": int, "default": JobSettings.top_features, "help": "features to rank"},
