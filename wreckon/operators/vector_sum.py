@@ -5,21 +5,27 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import DataFrame
 
-from wreckon.arrays import Batches, binary_row
+from wreckon.arrays import Batches
 
 FAN_IN = 32
 
+# Partial sums that are no larger than this together, before compression, are not worth a shuffle.
+MAX_COLLECTED_BYTES = 1 << 20
+
 
 def sum_vectors(rows: DataFrame | RDD, vectors: Callable[[Iterable], Iterable[np.ndarray]], length: int) -> np.ndarray:
     """The sum of all the vectors that ``vectors`` yields for the partitions of ``rows``.
 
     It is given a table's partition as Arrow batches, and an RDD's as its elements. Each task adds up
-    its own vectors. The partial sums are then combined ``FAN_IN`` at a time, so no task, and not the
-    application either, receives more than a few of them.
+    its own vectors. The partial sums are then combined ``FAN_IN`` at a time, so no task receives more
+    than a few of them. The application receives one sum, or ``MAX_COLLECTED_BYTES`` of short ones,
+    however many partitions there are.
     """
+    size = int(length) * np.dtype(np.float64).itemsize
 
     def add_up(addends: Iterable[np.ndarray]) -> np.ndarray:
         total = np.zeros(length)
@@ -27,15 +33,25 @@ def sum_vectors(rows: DataFrame | RDD, vectors: Callable[[Iterable], Iterable[np
             total += vector
         return total
 
+    def packed_sum(addends: Iterable[np.ndarray]) -> list[bytes]:
+        return [pa.compress(add_up(addends), "zstd", asbytes=True)]
+
+    def unpack(packed: bytes) -> np.ndarray:
+        return np.frombuffer(pa.decompress(packed, size, "zstd"))
+
     def total_row(batches: Batches) -> Batches:
-        yield binary_row({"total": add_up(vectors(batches))})
+        yield pa.RecordBatch.from_pydict({"total": packed_sum(vectors(batches))})
 
     if isinstance(rows, DataFrame):
-        totals = rows.mapInArrow(total_row, "total binary").rdd.map(lambda row: np.frombuffer(row.total))
+        totals = rows.mapInArrow(total_row, "total binary").rdd.map(lambda row: row.total)
     else:
-        totals = rows.mapPartitions(lambda elements: [add_up(vectors(elements))])
+        totals = rows.mapPartitions(lambda elements: packed_sum(vectors(elements)))
+
+    def combine(partial_sums: Iterable[bytes]) -> list[bytes]:
+        return packed_sum(map(unpack, partial_sums))
+
     partitions = totals.getNumPartitions()
-    while partitions > FAN_IN:
+    while partitions > FAN_IN or (partitions > 1 and partitions * size > MAX_COLLECTED_BYTES):
         partitions = -(-partitions // FAN_IN)
-        totals = totals.repartition(partitions).mapPartitions(lambda sums: [add_up(sums)])
-    return add_up(totals.collect())
+        totals = totals.repartition(partitions).mapPartitions(combine)
+    return add_up(map(unpack, totals.collect()))
