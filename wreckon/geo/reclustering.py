@@ -9,13 +9,14 @@ core and its anchor, so it is enough to see the part of it that reaches into a m
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wreckon.functions.sphere import position
 from wreckon.geo.dbscan import MIN_SAMPLES, dbscan
-from wreckon.geo.neighborhoods import RADIUS_KM, located
+from wreckon.geo.neighborhoods import RADIUS_KM, located, unlocated
 from wreckon.geo.radius_search import TILE, tiles_around, with_tile, within_tiles
 from wreckon.operators.skew import broadcast_if_small
 from wreckon.operators.versions import ACCIDENT
@@ -40,28 +41,36 @@ class SpotRule:
 
     def label(self, accidents: DataFrame, claim: Column | None = None) -> DataFrame:
         """The located accidents with their ``MEMBERSHIP``. A spot's anchor is the least ``claim`` of its core."""
-        seniority = F.struct((F.col(ACCIDENT) if claim is None else claim).alias("claim"), ACCIDENT)
+        claim = F.col(ACCIDENT) if claim is None else claim
+        seniority = F.struct(claim.alias("claim"), F.nullif(F.col(ACCIDENT), claim).alias("claimant"))
         clustering = dbscan(accidents.withColumn(ROW_ID, seniority).drop(*MEMBERSHIP), self.radius_km, self.min_samples)
-        anchors = materialize(clustering.core_spots().groupBy("cluster_id").agg(F.min("first_row.claim").alias(ANCHOR)))
+        anchors = materialize(clustering.first_rows().select("cluster_id", F.col("first_row.claim").alias(ANCHOR)))
         named = clustering.labelled_rows().join(broadcast_if_small(anchors), "cluster_id", "left")
         return named.drop("cluster_id", ROW_ID)
 
     def _tiled(self, accidents: DataFrame) -> DataFrame:
         return with_tile(located(accidents).withColumns(position(self.radius_km))).select(*accidents.columns, *TILE)
 
-    def relabel(self, before: DataFrame, after: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of ``after`` whose membership may have changed, labelled anew, and the anchors of the spots hit.
+    def relabel(
+        self, before: DataFrame, others: DataFrame, arrivals: DataFrame, moves: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The ``arrivals`` and those ``others`` whose membership may have changed, and the anchors of the spots hit.
 
-        ``before`` and ``after`` hold all accidents with their old membership, which is noise for
-        those that moved. ``moves`` has the coordinates that accidents left or arrived at.
+        ``arrivals`` and ``others`` together hold all accidents as they are now, and ``before`` as they were.
+        All have their old membership, which is noise for arrivals that moved; the result has the new one
+        and is stored. ``moves`` has the coordinates that accidents left or arrived at.
         """
+        after = others.unionByName(arrivals)
         stirred, old = materialize(self._tiled(moves.select(LAT, LNG)).select(*TILE).distinct()), self._tiled(before)
-        near = within_tiles(old.where("is_core"), materialize(tiles_around(stirred)))
+        near = within_tiles(old.where("is_core"), materialize(tiles_around(stirred, self.radius_km)))
         hit = materialize(near.select(ANCHOR, F.lit(True).alias("is_hit")).distinct())
         covered = old.join(broadcast_if_small(hit), ANCHOR, "left_semi").select(*TILE)
-        inner = materialize(tiles_around(covered.union(stirred).distinct()))
+        inner = materialize(tiles_around(covered.union(stirred).distinct(), self.radius_km))
 
-        region = within_tiles(self._tiled(after), materialize(tiles_around(inner)))
-        region = materialize(region.join(broadcast_if_small(hit), ANCHOR, "left"))
+        region = within_tiles(self._tiled(after), materialize(tiles_around(inner, self.radius_km)))
+        region = materialize(region.drop(*TILE).join(broadcast_if_small(hit), ANCHOR, "left"))
         claim = F.when(F.col("is_core") & F.col("is_hit").isNull(), F.col(ANCHOR)).otherwise(F.col(ACCIDENT))
-        return within_tiles(self.label(region, claim), inner).select(after.columns), hit.select(ANCHOR)
+        relabelled = within_tiles(self._tiled(self.label(region, claim)), inner)
+        elsewhere = self._tiled(arrivals).join(broadcast_if_small(inner), list(TILE), "left_anti")
+        parts = [rows.select(after.columns) for rows in (relabelled, elsewhere, unlocated(arrivals))]
+        return materialize(reduce(DataFrame.union, parts)), hit.select(ANCHOR)

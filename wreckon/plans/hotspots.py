@@ -7,6 +7,7 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wreckon.geo.neighborhoods import unlocated
 from wreckon.geo.reclustering import ANCHOR, MEMBERSHIP, SpotRule, as_noise
 from wreckon.operators.skew import broadcast_if_small
 from wreckon.operators.versions import ACCIDENT, VERSION, count_changes, last_loaded
@@ -27,10 +28,6 @@ def _sizes(counts: DataFrame) -> DataFrame:
     return spots.agg(F.sum("n").alias("n_points"), F.sum(F.col("n") * F.col("is_core").cast("int")).alias("n_core"))
 
 
-def _overlay(rows: DataFrame, newer: DataFrame) -> DataFrame:
-    return rows.join(broadcast_if_small(newer.select(ACCIDENT)), ACCIDENT, "left_anti").unionByName(newer)
-
-
 def load_black_spots(reports: DataFrame, store: ResultStore, rule: SpotRule = SpotRule()) -> Commit:
     """Publish ``black_spots`` among the last loaded report of each accident, and ``black_spot_members``.
 
@@ -38,7 +35,7 @@ def load_black_spots(reports: DataFrame, store: ResultStore, rule: SpotRule = Sp
     """
     with store.run() as run:
         accidents = materialize(last_loaded(reports.select(ROW_ID, ACCIDENT, LAT, LNG)))
-        members = _overlay(as_noise(accidents), materialize(rule.label(accidents)))
+        members = as_noise(unlocated(accidents)).unionByName(rule.label(accidents))
         members = run.write_keyed(MEMBERS, members, [ACCIDENT], accidents.count())
         settings = small_frame(store.spark, [astuple(rule)], "radius_km double, min_samples int")
         run.write_all({SPOTS: _sizes(members.withColumn("n", F.lit(1))), RULE: settings})
@@ -51,15 +48,15 @@ def _updates(store: ResultStore, messages: DataFrame) -> tuple[DataFrame, DataFr
     stays = F.struct(LAT, LNG) == F.struct(*[F.col("replaced")[name].alias(name) for name in (LAT, LNG)])
     moved = changes.where(~stays)
     unmoved = changes.where(stays).withColumns({name: F.col("replaced")[name] for name in MEMBERSHIP})
-    arrivals = as_noise(moved).unionByName(unmoved.fillna({"is_core": False})).drop("replaced")
+    old_row = F.struct(*[F.col("replaced")[name].alias(name) for name in (*VERSION, *MEMBERSHIP)])
+    arrivals = as_noise(moved).unionByName(unmoved.fillna({"is_core": False}))
+    arrivals = arrivals.withColumn("replaced", F.when(F.col("replaced").isNotNull(), old_row))
 
     before, rule = store.read(MEMBERS), SpotRule(*store.read(RULE).first())
     moves = moved.select(LAT, LNG).unionByName(moved.select(f"replaced.{LAT}", f"replaced.{LNG}"))
-    relabelled, hit = rule.relabel(before, _overlay(before, arrivals), moves)
-    updates = materialize(_overlay(arrivals, materialize(relabelled)))
-    old_row = F.struct(*VERSION, *MEMBERSHIP).alias("replaced")
-    replaced = store.latest.look_up(MEMBERS, updates).select(ACCIDENT, old_row)
-    return materialize(updates.join(replaced, ACCIDENT, "left")), hit
+    corrected = changes.where(F.col("replaced").isNotNull()).select(ACCIDENT)
+    others = before.join(broadcast_if_small(corrected), ACCIDENT, "left_anti")
+    return rule.relabel(before, others.withColumn("replaced", F.struct(*VERSION, *MEMBERSHIP)), arrivals, moves)
 
 
 def _with_links(spots: DataFrame, links: DataFrame, version: str) -> DataFrame:
