@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckon.operators.ranking import latest_per_key
+from wreckon.operators.skew import broadcast_if_small
+from wreckon.runtime import materialize_small
 from wreckon.schema import FEED_TYPES, ROW_ID
 
 ACCIDENT = "accident_id"
@@ -16,15 +18,32 @@ ACCIDENT = "accident_id"
 # message is newer than they are.
 VERSION = ("sent_at", "message_id")
 
+_MANY_REPORTS = 1_000
+
 
 def unidentified(reports: DataFrame) -> DataFrame:
     """The rows that name no accident, and so can be no version of one."""
     return reports.where(F.col(ACCIDENT).isNull())
 
 
-def last_loaded(reports: DataFrame) -> DataFrame:
-    """The last loaded report of each accident, with empty ``VERSION`` columns in place of ``row_id``."""
-    latest = latest_per_key(reports.where(F.col(ACCIDENT).isNotNull()), [ACCIDENT], [ROW_ID])
+def thin_out_repeats(reports: DataFrame) -> DataFrame:
+    """The identified reports, keeping only the last loaded of an accident that has very many.
+
+    What is left can be shuffled by accident without overloading a task.
+    """
+    reports = reports.where(F.col(ACCIDENT).isNotNull())
+    counts = reports.groupBy(ACCIDENT).agg(F.count("*").alias("n"), F.max(ROW_ID).alias("_last"))
+    frequent = materialize_small(counts.where(F.col("n") > _MANY_REPORTS).drop("n"))
+    marked = reports.join(broadcast_if_small(frequent), ACCIDENT, "left")
+    return marked.where(F.col("_last").isNull() | (F.col(ROW_ID) == F.col("_last"))).select(reports.columns)
+
+
+def last_loaded(reports: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The last loaded report of each accident, with empty ``VERSION`` columns in place of ``row_id``.
+
+    Reports that are partitioned by columns ``within``, which follow from the accident, are not shuffled again.
+    """
+    latest = latest_per_key(reports.where(F.col(ACCIDENT).isNotNull()), [*within, ACCIDENT], [ROW_ID])
     return latest.drop(ROW_ID).withColumns({name: F.lit(None).cast(FEED_TYPES[name]) for name in VERSION})
 
 

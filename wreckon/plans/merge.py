@@ -20,6 +20,7 @@ from wreckon.operators.versions import (
     last_loaded,
     newer_versions,
     newest_messages,
+    thin_out_repeats,
     unidentified,
 )
 from wreckon.runtime import in_parallel, materialize
@@ -42,11 +43,14 @@ def find_changes(store: ResultStore, table: str, messages: DataFrame, remember:
 
 def load_accidents(reports: DataFrame, store: ResultStore) -> Commit:
     """Publish ``accidents``, the last loaded report of each, and quarantine reports without an id."""
-    starting = last_loaded(reports).withColumn("outcome", F.lit("kept"))
+
+    def starting(bucketed: DataFrame, bucket: str) -> DataFrame:
+        return last_loaded(bucketed, [bucket]).withColumn("outcome", F.lit("kept"))
+
     with store.run() as run:
         in_parallel(
             store.spark,
-            lambda: run.write_keyed(ACCIDENTS, starting, [ACCIDENT], reports.count()),
+            lambda: run.write_keyed(ACCIDENTS, thin_out_repeats(reports), [ACCIDENT], reports.count(), starting),
             lambda: run.write(STRAY_REPORTS, unidentified(reports)),
         )
     return run

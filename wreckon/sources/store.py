@@ -12,13 +12,14 @@ object stores. A store has one writer at a time.
 A commit's manifest lists the folders that make up each table, so it can reuse those of earlier
 commits. An appended table is a few segments, of which the small ones are merged as they pile up.
 A keyed table is hashed into buckets, and an upsert reads and rewrites only the buckets it touches.
+Unless those hold few rows, each is rewritten where it lies, and only the changes are shuffled.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property, partial, reduce
 from typing import NamedTuple
@@ -40,6 +41,7 @@ BUCKET_ROWS = 500_000
 MIN_BUCKETS = 8
 MAX_BUCKETS = 1 << 16
 
+_MAX_MERGES_AT_ONCE = 256
 _MARKERS = "_commits"
 _MANIFEST = "_tables.json"
 _BUCKET = "key_bucket"
@@ -84,6 +86,10 @@ def _schema_of(rows: DataFrame) -> dict:
     return rows.schema.toNullable().jsonValue()
 
 
+def _in_buckets(rows: DataFrame, state: TableState) -> DataFrame:
+    return rows.withColumn(_BUCKET, state.bucket_of_row()).hint("rebalance", _BUCKET)
+
+
 def _match_keys(rows: DataFrame, keys: DataFrame, key_count: int, how: str) -> DataFrame:
     return rows.join(F.broadcast(keys) if key_count <= MAX_BROADCAST_ROWS else keys, keys.columns, how)
 
@@ -173,18 +179,53 @@ class Draft(Commit):
         self._save(table, rows, state.partition_by)
         self.tables[table] = state._replace(parts=[*kept, Part(self.name, tier)])
 
-    def _add_buckets(self, table: str, state: TableState, rows: DataFrame) -> None:
-        """Make the table the parts of ``state`` plus ``rows``, which belong to other buckets."""
-        rows = rows.withColumn(_BUCKET, state.bucket_of_row())
-        path = self._save(table, rows.hint("rebalance", _BUCKET), [_BUCKET])
-        sizes = self.store.spark.read.schema(rows.schema).parquet(path).groupBy(_BUCKET).count().collect()
+    def _list_buckets(self, table: str, state: TableState) -> None:
+        """Make the table the parts of ``state`` plus the other buckets that this draft has written."""
+        schema = StructType.fromJson(state.schema).add(_BUCKET, "long")
+        stored = self.store.spark.read.schema(schema).parquet(self._path(table, Part(self.name)))
+        sizes = stored.groupBy(_BUCKET).count().collect()
         written = [Part(self.name, bucket=bucket, rows=size) for bucket, size in sizes]
         self.tables[table] = state._replace(parts=[*state.parts, *written])
 
-    def write_keyed(self, table: str, rows: DataFrame, keys: Sequence[str], about_rows: int) -> DataFrame:
-        """Write a whole table in buckets by ``keys``, as many as suit ``about_rows``, and return it as read back."""
+    def _merge_buckets(self, table: str, state: TableState, changes: DataFrame, buckets: Collection[int]) -> None:
+        """Write each of the ``buckets`` anew with its ``changes``, in a task of its own."""
+        spark = self.store.spark
+        staged = scratch_path(spark, "changes")
+        _in_buckets(changes, state).write.parquet(staged, partitionBy=_BUCKET)
+
+        def merge(bucket: int) -> None:
+            old = self._scan(state.only([bucket]), table).coalesce(1)
+            new = spark.read.schema(changes.schema).parquet(f"{staged}/{_BUCKET}={bucket}").coalesce(1)
+            # Two single partitions join without a shuffle. An anti join would be moved ahead of the coalescing.
+            marks = new.select(*state.keys, F.lit(True).alias("_changed")).hint("shuffle_hash")
+            kept = old.join(marks, list(state.keys), "left").where(F.col("_changed").isNull()).select(old.columns)
+            kept.unionByName(new).coalesce(1).write.parquet(self._path(table, Part(self.name, bucket=bucket)))
+
+        at_once = min(spark.sparkContext.defaultParallelism, _MAX_MERGES_AT_ONCE)
+        in_parallel(spark, *[partial(merge, bucket) for bucket in buckets], at_once=at_once)
+
+    def write_keyed(
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        about_rows: int,
+        per_bucket: Callable[[DataFrame, str], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Write a whole table in buckets by ``keys``, as many as suit ``about_rows``, and return it as read back.
+
+        ``per_bucket`` is a last step that shares the shuffle into buckets. It is given the shuffled
+        rows and the name of their bucket column, which it must keep.
+        """
         buckets = min(max(2 * about_rows // BUCKET_ROWS + 1, MIN_BUCKETS), MAX_BUCKETS)
-        self._add_buckets(table, TableState(_schema_of(rows), [], keys=keys, buckets=buckets), rows)
+        state = TableState(_schema_of(rows), [], keys=keys, buckets=buckets)
+        if per_bucket is None:
+            rows = _in_buckets(rows, state)
+        else:
+            numbered = rows.withColumn(_BUCKET, state.bucket_of_row().cast("int"))
+            rows = per_bucket(numbered.repartitionById(buckets, _BUCKET), _BUCKET)
+        self._save(table, rows, [_BUCKET])
+        self._list_buckets(table, state._replace(schema=_schema_of(rows.drop(_BUCKET))))
         return self.read(table)
 
     def upsert(self, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
@@ -203,8 +244,12 @@ class Draft(Commit):
         rows = _match_keys(old, changes.select(*keys), sum(touched.values()), "left_anti").unionByName(changes)
         if is_outgrown:
             self.write_keyed(table, rows.select(old.columns), keys, most_rows)
+            return
+        if sum(part.rows for part in state.only(touched).parts) > BUCKET_ROWS:
+            self._merge_buckets(table, state, changes, touched)
         else:
-            self._add_buckets(table, state.only(range(state.buckets) - touched.keys()), rows)
+            self._save(table, _in_buckets(rows, state), [_BUCKET])
+        self._list_buckets(table, state.only(range(state.buckets) - touched.keys()))
 
     def add_up(self, table: str, amounts: DataFrame, keys: Sequence[str]) -> None:
         """Add each row of ``amounts`` to the sums that a keyed table holds for its ``keys``."""
